@@ -101,3 +101,235 @@ def store(folder: str) -> dict[int, dict]:
 def utc(ts) -> datetime:
     return pd.Timestamp(ts).tz_convert("UTC").to_pydatetime() if pd.Timestamp(ts).tzinfo else \
         pd.Timestamp(ts).tz_localize("UTC").to_pydatetime().astimezone(timezone.utc)
+
+
+# ---------------------------------------------------------------- expected rows per query
+
+def _once(rows, key="delivery_id"):
+    seen, out = set(), []
+    for r in rows:
+        if r[key] not in seen:
+            seen.add(r[key])
+            out.append(r)
+    return out
+
+
+def q_clean_raw_records(f):
+    return [{k: d[k] for k in ("delivery_id", "run_id", "arrived_at", "value")} for d in deliveries(f)]
+
+
+def q_track_phrases(f):
+    ph = terms(f, "track")
+    out = []
+    for d in deliveries(f):
+        o = parse_object(d["value"])
+        if o is None or not isinstance(o.get("text"), str):
+            continue
+        hits = sorted(p for p in ph if p in fold(o["text"]))
+        if hits:
+            out.append({"delivery_id": d["delivery_id"], "text": o["text"], "phrases": hits})
+    return out
+
+
+def q_land_tracked_feed(f):
+    return [{k: d[k] for k in ("delivery_id", "run_id", "arrived_at", "minute", "value")} for d in landed(f)]
+
+
+def q_parse_posts_with_rejects(f):
+    out = []
+    for d in deliveries(f):
+        line = d["value"]
+        o = parse_object(line) if line else None
+        idv = o.get("id") if o is not None else None
+        tx = o.get("text") if o is not None else None
+        if line == "":
+            reason = "missing_id"
+        elif o is None:
+            reason = "malformed"
+        elif idv is None:
+            reason = "missing_id"
+        elif not is_int64(idv):
+            reason = "malformed"
+        elif tx is None:
+            reason = "missing_text"
+        elif isinstance(tx, (dict, list, bool)):
+            reason = "malformed"
+        else:
+            reason = None
+        text = tx if isinstance(tx, str) else (json.dumps(tx) if isinstance(tx, (int, float)) and not isinstance(tx, bool) else None)
+        out.append({"delivery_id": d["delivery_id"], "id": idv if is_int64(idv) else None, "text": text, "reason": reason})
+    return out
+
+
+def q_exclude_keywords(f):
+    kw = terms(f, "exclude")
+    return [{"delivery_id": d["delivery_id"], "id": d["obj"].get("id") if is_int64(d["obj"].get("id")) else None,
+             "text": d["text"]} for d in landed(f) if not any(k in fold(d["text"]) for k in kw)]
+
+
+STORE_COLS = ("id", "text", "user_id", "screen_name", "lang", "delivery_id", "arrived_at", "value")
+
+
+def q_store(f):
+    return [{k: d[k] for k in STORE_COLS} for d in store(f).values()]
+
+
+def q_quarantine_rejects(f):
+    return [{k: d[k] for k in ("delivery_id", "run_id", "arrived_at", "value", "reason")} for d in judged(f) if d["reason"]]
+
+
+def q_excluded_posts(f):
+    return [{"delivery_id": d["delivery_id"], "id": d["id"], "text": d["text"], "keywords": d["keywords"]}
+            for d in judged(f) if d["excluded"]]
+
+
+def q_latest_post_per_id(f):
+    by_del = {d["delivery_id"]: d for d in deliveries(f)}
+    best, versions = {}, {}
+    for p in q_parse_posts_with_rejects(f):
+        if p["reason"] is not None:
+            continue
+        d = by_del[p["delivery_id"]]
+        versions[p["id"]] = versions.get(p["id"], 0) + 1
+        cur = best.get(p["id"])
+        if cur is None or (d["arrived_at"], d["delivery_id"]) > (cur["arrived_at"], cur["delivery_id"]):
+            best[p["id"]] = {"id": p["id"], "delivery_id": d["delivery_id"], "arrived_at": d["arrived_at"], "text": p["text"]}
+    return [dict(v, versions=versions[k]) for k, v in best.items()]
+
+
+def q_total_received(f):
+    return [{"total_received": len(landed(f))}]
+
+
+def q_session_received(f):
+    runs = load(f, "collector_runs")
+    lan = landed(f)
+    return [{"run_id": int(r), "received": sum(1 for d in lan if d["run_id"] == r)} for r in runs["run_id"]]
+
+
+def q_unique_stored(f):
+    return [{"unique_stored": len(store(f))}]
+
+
+def q_store_reconcile(f):
+    agg = {}
+    for d in judged(f):
+        if d["reason"]:
+            continue
+        a = agg.setdefault(d["id"], {"id": d["id"], "landed": 0, "excluded": 0, "best": None})
+        a["landed"] += 1
+        a["excluded"] += d["excluded"]
+        if d["kept"] and (a["best"] is None or (d["arrived_at"], d["delivery_id"]) > a["best"]):
+            a["best"] = (d["arrived_at"], d["delivery_id"])
+    return [{"id": a["id"], "landed": a["landed"], "excluded": a["excluded"], "stored": a["best"] is not None,
+             "stored_delivery_id": a["best"][1] if a["best"] else None} for a in agg.values()]
+
+
+def q_reject_summary(f):
+    agg = {}
+    for d in judged(f):
+        if d["reason"]:
+            a = agg.setdefault((d["minute"], d["reason"]), [0, d["delivery_id"]])
+            a[0] += 1
+            a[1] = min(a[1], d["delivery_id"])
+    return [{"minute": m, "reason": r, "rejected": n, "sample_delivery_id": s} for (m, r), (n, s) in agg.items()]
+
+
+def q_raw_log_search(f, needle="kv_fanfeed_bot"):
+    return [{"delivery_id": d["delivery_id"], "id": d["obj"].get("id") if is_int64(d["obj"].get("id")) else None,
+             "minute": d["minute"]} for d in landed(f) if needle in d["value"]]
+
+
+def q_duplicate_deliveries(f):
+    fe = load(f, "post_feed")
+    groups = {}
+    for row in zip(fe["delivery_id"], fe["run_id"], fe["arrived_at"], fe["value"]):
+        groups.setdefault(row[0], []).append(row)
+    return [{"delivery_id": int(k), "copies": len(v), "identical": len(set(v)) == 1} for k, v in groups.items() if len(v) > 1]
+
+
+def q_top_redelivered_posts(f, k=20):
+    st = store(f)
+    cnt = {}
+    for d in judged(f):
+        if not d["reason"]:
+            cnt[d["id"]] = cnt.get(d["id"], 0) + 1
+    top = sorted(cnt.items(), key=lambda x: (-x[1], x[0]))[:k]
+    return [{"rank": i + 1, "id": a, "deliveries": n, "stored": a in st} for i, (a, n) in enumerate(top)]
+
+
+def q_top_authors_stored(f, k=10):
+    agg = {}
+    for d in store(f).values():
+        if d["user_id"] is None:
+            continue
+        a = agg.setdefault(d["user_id"], {"posts": 0, "last": None})
+        a["posts"] += 1
+        key = (d["arrived_at"], d["delivery_id"])
+        if a["last"] is None or key > a["last"][0]:
+            a["last"] = (key, d["screen_name"])
+    top = sorted(agg.items(), key=lambda x: (-x[1]["posts"], x[0]))[:k]
+    return [{"rank": i + 1, "user_id": u, "screen_name": a["last"][1], "posts": a["posts"]} for i, (u, a) in enumerate(top)]
+
+
+def q_language_breakdown(f):
+    agg = {}
+    for d in judged(f):
+        if d["reason"]:
+            continue
+        a = agg.setdefault(d["lang"], [0, 0, 0])
+        a[0] += 1
+        a[1] += d["excluded"]
+    for d in store(f).values():
+        agg.setdefault(d["lang"], [0, 0, 0])[2] += 1
+    return [{"lang": k, "landed": a, "excluded": b, "stored": c} for k, (a, b, c) in agg.items()]
+
+
+def q_keyword_hit_counts(f):
+    kw = terms(f, "exclude")
+    agg = {k: [0, 0, set()] for k in kw}
+    for d in judged(f):
+        if d["reason"]:
+            continue
+        for k in d["keywords"]:
+            agg[k][0] += 1
+            agg[k][1] += len(d["keywords"]) == 1
+            agg[k][2].add(d["id"])
+    return [{"keyword": k, "deliveries": a, "only_match": b, "distinct_ids": len(c)} for k, (a, b, c) in agg.items()]
+
+
+def q_landing_minute_inventory(f):
+    agg = {}
+    for d in landed(f):
+        a = agg.setdefault(d["minute"], {"lines": 0, "ids": set(), "first": d["arrived_at"], "last": d["arrived_at"], "bytes": 0})
+        a["lines"] += 1
+        if is_int64(d["obj"].get("id")):
+            a["ids"].add(d["obj"]["id"])
+        a["first"] = min(a["first"], d["arrived_at"])
+        a["last"] = max(a["last"], d["arrived_at"])
+        a["bytes"] += len(d["value"].encode("utf-8")) + 1
+    return [{"minute": m, "lines": a["lines"], "distinct_ids": len(a["ids"]), "first_arrival": a["first"],
+             "last_arrival": a["last"], "bytes": a["bytes"]} for m, a in agg.items()]
+
+
+def q_raw_line_kinds_by_run(f):
+    fe = load(f, "post_feed")
+    seen, agg = set(), {}
+    for d, r, v in zip(fe["delivery_id"], fe["run_id"], fe["value"]):
+        if d in seen:
+            continue
+        seen.add(d)
+        if v is None:
+            k = "null"
+        else:
+            s = v.strip(CTRL)
+            if s == "":
+                k = "blank"
+            else:
+                try:
+                    o = json.loads(s)
+                    k = "post" if isinstance(o, dict) and ("id" in o or "text" in o) else ("notice" if isinstance(o, dict) else "not_object")
+                except Exception:
+                    k = "malformed"
+        agg[(int(r), k)] = agg.get((int(r), k), 0) + 1
+    return [{"run_id": r, "kind": k, "deliveries": n} for (r, k), n in agg.items()]

@@ -333,3 +333,38 @@ def q_raw_line_kinds_by_run(f):
                     k = "malformed"
         agg[(int(r), k)] = agg.get((int(r), k), 0) + 1
     return [{"run_id": r, "kind": k, "deliveries": n} for (r, k), n in agg.items()]
+
+
+def q_kept_per_minute(f):
+    agg = {}
+    for d in judged(f):
+        if d["kept"]:
+            a = agg.setdefault(d["minute"], [0, set()])
+            a[0] += 1
+            a[1].add(d["id"])
+    return [{"minute": m, "kept": a, "distinct_ids": len(b)} for m, (a, b) in agg.items()]
+
+
+def q_author_windows(f):
+    agg = {}
+    for d in judged(f):
+        if d["kept"]:
+            ts = d["arrived_at"]
+            w = ts.floor("300s")
+            a = agg.setdefault((w, d["user_id"]), [0, set()])
+            a[0] += 1
+            a[1].add(d["id"])
+    return [{"window_start": w, "user_id": u, "deliveries": a, "distinct_ids": len(b)} for (w, u), (a, b) in agg.items()]
+
+
+def q_session_counts(f):
+    agg = {}
+    for d in landed(f):
+        a = agg.setdefault(d["run_id"], [0, d["arrived_at"]])
+        a[0] += 1
+        a[1] = max(a[1], d["arrived_at"])
+    return [{"run_id": r, "received": a, "last_arrival": b} for r, (a, b) in agg.items()]
+
+
+def q_read_landing(f):
+    return [{"minute": d["minute"], "value": d["value"]} for d in landed(f)]

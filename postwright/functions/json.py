@@ -11,6 +11,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def materialize(df, name: str, expr: Column):
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    Filters are pushed below projections by substituting column definitions
+    into the predicate, so an expensive expression referenced by several
+    predicates would be evaluated once per reference.  A one-element explode
+    is a plan node the optimizer cannot see through: the value is computed
+    once, and later expressions read the resulting column.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def parse_variant(line: Column) -> Column:
     """VARIANT of the line, or null when the line is not valid JSON."""
     return F.try_parse_json(line)

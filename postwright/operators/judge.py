@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from postwright.functions.json import json_long, json_string, member, variant_type
 from postwright.functions.text import contains_any, fold_case, matching_terms
-from postwright.operators.tracking import VARIANT, with_post_text
+from postwright.operators.tracking import FOLDED, VARIANT, with_post_text
 
 MISSING_ID = "missing_id"
 MALFORMED = "malformed"
@@ -37,7 +37,7 @@ def judge_landed(landed: DataFrame, keywords: Sequence[str], with_keywords: bool
     """
     df = with_post_text(landed)
     v = F.col(VARIANT)
-    folded = fold_case(F.col("text"))
+    folded = F.col(FOLDED)
     reason = id_reject_reason(v)
     df = (
         df.withColumn("id", json_long(v, "$.id"))
@@ -49,7 +49,7 @@ def judge_landed(landed: DataFrame, keywords: Sequence[str], with_keywords: bool
         .withColumn("kept", F.col("reason").isNull() & ~F.col("excluded"))
     )
     if with_keywords:
-        df = df.withColumn("keywords", matching_terms(fold_case(F.col("text")), keywords))
+        df = df.withColumn("keywords", matching_terms(folded, keywords))
     return df
 
 

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postwright.functions.json import is_single_object, json_string, parse_variant
+from postwright.functions.json import json_string, materialize, parse_variant
 from postwright.functions.text import contains_any, fold_case, matching_terms
 from postwright.functions.time import utc_minute
 from postwright.operators.cleanup import clean_raw
 
 VARIANT = "_v"
+FOLDED = "_folded"
 
 
 def with_variant(df: DataFrame, line: str = "value") -> DataFrame:
@@ -20,14 +21,19 @@ def with_variant(df: DataFrame, line: str = "value") -> DataFrame:
     one JSON object).  Later fields are read from it without parsing again."""
     if VARIANT in df.columns:
         return df
-    v = parse_variant(F.col(line))
-    return df.withColumn(VARIANT, F.when(is_single_object(F.col(line), v), v))
+    df = materialize(df, "_parsed", parse_variant(F.col(line)))
+    p, ln = F.col("_parsed"), F.col(line)
+    single = p.isNotNull() & ln.startswith("{") & ln.endswith("}")
+    return materialize(df, VARIANT, F.when(single, p)).drop("_parsed")
 
 
 def with_post_text(df: DataFrame, line: str = "value") -> DataFrame:
     """Add ``text``: the top-level text when the line is one JSON object and text is a string."""
     df = with_variant(df, line)
-    return df.withColumn("text", json_string(F.col(VARIANT), "$.text"))
+    if "text" in df.columns:
+        return df
+    df = materialize(df, "text", json_string(F.col(VARIANT), "$.text"))
+    return materialize(df, FOLDED, fold_case(F.col("text")))
 
 
 def track_phrases(df: DataFrame, phrases: Sequence[str], with_matches: bool = False) -> DataFrame:
@@ -36,10 +42,10 @@ def track_phrases(df: DataFrame, phrases: Sequence[str], with_matches: bool = Fa
     ``phrases`` are already trimmed and folded.  An empty list keeps nothing.
     With ``with_matches`` the distinct matching phrases are added, sorted.
     """
-    folded = fold_case(F.col("text"))
+    folded = F.col(FOLDED) if FOLDED in df.columns else fold_case(F.col("text"))
     out = df.where(F.col("text").isNotNull() & contains_any(folded, phrases))
     if with_matches:
-        out = out.withColumn("phrases", matching_terms(fold_case(F.col("text")), phrases))
+        out = out.withColumn("phrases", matching_terms(folded, phrases))
     return out
 
 
@@ -53,5 +59,5 @@ def land_tracked(feed: DataFrame, phrases: Sequence[str], keep_variant: bool = F
     tracked = track_phrases(with_post_text(clean_raw(feed)), phrases)
     cols = ["delivery_id", "run_id", "arrived_at", utc_minute("arrived_at").alias("minute"), "value"]
     if keep_variant:
-        cols.append(VARIANT)
+        cols += [VARIANT, "text", FOLDED]
     return tracked.select(*cols)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwright.functions.json import json_kind, json_long, member, parse_variant
+from postwright.functions.json import json_kind, json_long, materialize, member, parse_variant
 from postwright.functions.text import trim_controls
 from postwright.functions.time import bucket_start, seconds_between, utc_minute
 from postwright.operators.ordered import max_before
@@ -48,10 +48,9 @@ def out_of_order_arrivals(spark: SparkSession, folder: str, block_size: int = OR
     return late.select("delivery_id", "run_id", "arrived_at", seconds_between(F.col("prev_max"), F.col("arrived_at")).alias("behind_s"))
 
 
-def line_kind(value) -> F.Column:
-    """null, blank, malformed, not_object, notice or post for one raw value."""
+def line_kind(value, v) -> F.Column:
+    """null, blank, malformed, not_object, notice or post for one raw value and its parse ``v``."""
     line = trim_controls(value)
-    v = parse_variant(line)
     obj = line.startswith("{")
     has_id = member(v, "$.id").isNotNull()
     has_text = member(v, "$.text").isNotNull()
@@ -63,7 +62,9 @@ def line_kind(value) -> F.Column:
 def raw_line_kinds_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries per collector session and kind of line: post, notice or junk."""
     once = fd.feed(spark, folder).dropDuplicates(["delivery_id"])
-    return once.groupBy("run_id", line_kind(F.col("value")).alias("kind")).agg(F.count(F.lit(1)).alias("deliveries"))
+    parsed = materialize(once, "_p", parse_variant(trim_controls(F.col("value"))))
+    kind = line_kind(F.col("value"), F.col("_p"))
+    return parsed.groupBy("run_id", kind.alias("kind")).agg(F.count(F.lit(1)).alias("deliveries"))
 
 
 def silent_minutes(spark: SparkSession, folder: str) -> DataFrame:

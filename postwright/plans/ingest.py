@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwright.functions.json import json_long, member, parse_variant, variant_type
+from postwright.functions.json import json_long, member, variant_type
 from postwright.operators.cleanup import clean_raw, one_per_delivery
 from postwright.operators.documents import merge_documents, partition_by_key, to_documents
 from postwright.operators.judge import MALFORMED, MISSING_ID, MISSING_TEXT, exclude_keywords
 from postwright.operators.latest import latest_by_key
-from postwright.operators.tracking import VARIANT, track_phrases, with_post_text
+from postwright.operators.tracking import VARIANT, track_phrases, with_post_text, with_variant
 from postwright.plans import feed as fd
 from postwright.session import job_dir
 from postwright.sources.landing import read_landing, write_landing
@@ -45,10 +45,7 @@ def parse_posts_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
     'malformed'; text absent or null 'missing_text'; text an object, array or
     boolean 'malformed'.  A numeric text is kept as its literal.
     """
-    df = clean_raw(fd.feed(spark, folder)).select("delivery_id", "value")
-    v = parse_variant(F.col("value"))
-    is_obj = v.isNotNull() & F.col("value").startswith("{") & F.col("value").endswith("}")
-    df = df.withColumn(VARIANT, F.when(is_obj, v))
+    df = with_variant(clean_raw(fd.feed(spark, folder)).select("delivery_id", "value"))
     vv = F.col(VARIANT)
     id_t = variant_type(member(vv, "$.id"))
     tx = member(vv, "$.text")

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from postwright.sources.tables import LABELS, read_table
 
 FOLDS = 5
 SEED = 42
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 15
 
 
 def majority_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,29 +63,26 @@ def keyword_rule_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_pipeline() -> Pipeline:
-    """Words and word pairs of the folded post text, hashed, IDF-weighted, logistic regression."""
+    """Words of the folded post text as hashed binary features, then logistic regression."""
     doc = SQLTransformer(statement="SELECT *, lower(coalesce(text, '')) AS doc FROM __THIS__")
     tok = RegexTokenizer(inputCol="doc", outputCol="words", pattern=r"[^\p{L}\p{N}#@']+", gaps=True, toLowercase=False)
-    pairs = NGram(n=2, inputCol="words", outputCol="pairs")
-    tf_w = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=NUM_FEATURES)
-    tf_p = HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=NUM_FEATURES)
-    idf_w = IDF(inputCol="tf_words", outputCol="idf_words")
-    idf_p = IDF(inputCol="tf_pairs", outputCol="idf_pairs")
-    from pyspark.ml.feature import VectorAssembler
-
-    feats = VectorAssembler(inputCols=["idf_words", "idf_pairs"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=200, regParam=0.02, elasticNetParam=0.0)
-    return Pipeline(stages=[doc, tok, pairs, tf_w, tf_p, idf_w, idf_p, feats, lr])
+    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES, binary=True)
+    lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=30, regParam=0.03)
+    return Pipeline(stages=[doc, tok, tf, lr])
 
 
 def _score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    p = model.transform(df).select("id", vector_to_array("probability")[1].alias("music_score"))
-    return p
+    return model.transform(df).select("id", vector_to_array("probability")[1].alias("music_score"))
 
 
 def music_topic_classifier(spark: SparkSession, folder: str, model_path: str | None = None,
                            folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """A music score in [0, 1] and a judgement for every valid landed post id."""
+    """A music score in [0, 1] and a judgement for every valid landed post id.
+
+    One model is trained per fold, on the labels of the other folds, and
+    saved under ``model_path/fold=k``.  A labelled post is scored by the model
+    of its own fold; an unlabelled post by the mean of all fold models.
+    """
     posts = latest_posts(spark, folder).select("id", "text")
     labels = majority_labels(spark, folder)
     fold = F.abs(F.xxhash64(F.col("id"), F.lit(seed))) % F.lit(folds)
@@ -93,19 +90,23 @@ def music_topic_classifier(spark: SparkSession, folder: str, model_path: str | N
                 .select("id", "text", F.col("label").cast("double").alias("y"), fold.alias("fold")))
     shared_dir(spark)
     labelled = labelled.checkpoint(eager=True)
-    pipe = topic_pipeline()
-    full = pipe.fit(labelled)
     path = model_path or job_dir(spark, "music_model")
-    full.write().overwrite().save(path)
-    scored = []
+    models = []
     for k in range(folds):
-        m = pipe.fit(labelled.where(F.col("fold") != k))
-        scored.append(_score(m, labelled.where(F.col("fold") == k).select("id", "text")))
-    cross = scored[0]
-    for s in scored[1:]:
-        cross = cross.unionByName(s)
+        m = topic_pipeline().fit(labelled.where(F.col("fold") != k))
+        m.write().overwrite().save(f"{path}/fold={k}")
+        models.append(PipelineModel.load(f"{path}/fold={k}"))
+    cross = None
+    for k, m in enumerate(models):
+        s = _score(m, labelled.where(F.col("fold") == k).select("id", "text"))
+        cross = s if cross is None else cross.unionByName(s)
     unlabelled = posts.join(labelled.select("id"), "id", "left_anti")
-    out = cross.unionByName(_score(PipelineModel.load(path), unlabelled))
+    mean = None
+    for k, m in enumerate(models):
+        s = _score(m, unlabelled).withColumnRenamed("music_score", f"s{k}")
+        mean = s if mean is None else mean.join(s, "id")
+    mean = mean.select("id", (sum(F.col(f"s{k}") for k in range(folds)) / F.lit(folds)).alias("music_score"))
+    out = cross.unionByName(mean)
     return out.select("id", F.col("music_score").cast("double").alias("music_score"),
                       (F.col("music_score") >= 0.5).alias("is_music"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from postwright.functions.json import json_long, json_string, member, variant_type
 from postwright.functions.text import contains_any, fold_case, matching_terms
-from postwright.operators.tracking import FOLDED, VARIANT, with_post_text
+from postwright.operators.tracking import FOLDED, VARIANT, with_post_text, with_variant
 
 MISSING_ID = "missing_id"
 MALFORMED = "malformed"
@@ -59,3 +59,31 @@ def exclude_keywords(df: DataFrame, keywords: Sequence[str], text: str = "text")
     Rows with a null text are not decided here: callers split them off first.
     """
     return df.where(~contains_any(fold_case(F.col(text)), keywords))
+
+
+def parse_with_rejects(lines: DataFrame, line: str = "value") -> DataFrame:
+    """Parse cleaned lines into id, text and a reject reason (null for a valid post).
+
+    Reasons, first that applies: empty line 'missing_id'; not exactly one JSON
+    object 'malformed'; id absent or null 'missing_id'; id not a JSON integer
+    within signed 64 bits (quoted numbers included) 'malformed'; text absent or
+    null 'missing_text'; text an object, array or boolean 'malformed'.  A
+    numeric text is kept as its literal.  Other columns pass through.
+    """
+    df = with_variant(lines, line)
+    vv = F.col(VARIANT)
+    id_t = variant_type(member(vv, "$.id"))
+    tx = member(vv, "$.text")
+    tx_t = variant_type(tx)
+    is_num = (tx_t == "BIGINT") | (tx_t == "DOUBLE") | tx_t.startswith("DECIMAL")
+    reason = (
+        F.when(F.col(line) == "", F.lit(MISSING_ID))
+        .when(vv.isNull(), F.lit(MALFORMED))
+        .when(id_t.isNull() | (id_t == "VOID"), F.lit(MISSING_ID))
+        .when(id_t != "BIGINT", F.lit(MALFORMED))
+        .when(tx_t.isNull() | (tx_t == "VOID"), F.lit(MISSING_TEXT))
+        .when((tx_t != "STRING") & ~is_num, F.lit(MALFORMED))
+    )
+    text = F.when((tx_t == "STRING") | is_num, F.try_variant_get(tx, "$", "string"))
+    keep = [c for c in lines.columns if c != line]
+    return df.select(*keep, json_long(vv, "$.id").alias("id"), text.alias("text"), reason.alias("reason"))

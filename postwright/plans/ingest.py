@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwright.functions.json import json_long, member, variant_type
+from postwright.functions.json import json_long
 from postwright.operators.cleanup import clean_raw, one_per_delivery
 from postwright.operators.documents import merge_documents, partition_by_key, to_documents
-from postwright.operators.judge import MALFORMED, MISSING_ID, MISSING_TEXT, exclude_keywords
+from postwright.operators.judge import exclude_keywords, parse_with_rejects
 from postwright.operators.latest import latest_by_key
-from postwright.operators.tracking import VARIANT, track_phrases, with_post_text, with_variant
+from postwright.operators.tracking import VARIANT, track_phrases, with_post_text
 from postwright.plans import feed as fd
 from postwright.session import job_dir
 from postwright.sources.landing import read_landing, write_landing
@@ -38,30 +38,8 @@ def land_tracked_feed(spark: SparkSession, folder: str, landing_path: str | None
 
 
 def parse_posts_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse every cleaned line: id and text for valid posts, a reject reason for the rest.
-
-    Reasons, first that applies: empty line 'missing_id'; not one JSON object
-    'malformed'; id absent or null 'missing_id'; id not a 64-bit JSON integer
-    'malformed'; text absent or null 'missing_text'; text an object, array or
-    boolean 'malformed'.  A numeric text is kept as its literal.
-    """
-    df = with_variant(clean_raw(fd.feed(spark, folder)).select("delivery_id", "value"))
-    vv = F.col(VARIANT)
-    id_t = variant_type(member(vv, "$.id"))
-    tx = member(vv, "$.text")
-    tx_t = variant_type(tx)
-    is_num = (tx_t == "BIGINT") | (tx_t == "DOUBLE") | tx_t.startswith("DECIMAL")
-    reason = (
-        F.when(F.col("value") == "", F.lit(MISSING_ID))
-        .when(vv.isNull(), F.lit(MALFORMED))
-        .when(id_t.isNull() | (id_t == "VOID"), F.lit(MISSING_ID))
-        .when(id_t != "BIGINT", F.lit(MALFORMED))
-        .when(tx_t.isNull() | (tx_t == "VOID"), F.lit(MISSING_TEXT))
-        .when((tx_t != "STRING") & ~is_num, F.lit(MALFORMED))
-    )
-    text = F.when((tx_t == "STRING") | is_num, F.try_variant_get(tx, "$", "string"))
-    out = df.select("delivery_id", json_long(vv, "$.id").alias("id"), text.alias("text"), reason.alias("reason"))
-    return one_per_delivery(out)
+    """Parse every cleaned line: id and text for valid posts, a reject reason for the rest."""
+    return one_per_delivery(parse_with_rejects(clean_raw(fd.feed(spark, folder)).select("delivery_id", "value")))
 
 
 def excluded_keyword_filter(spark: SparkSession, folder: str) -> DataFrame:

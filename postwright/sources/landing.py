@@ -23,8 +23,15 @@ JSON_OPTIONS = {
 
 
 def write_landing(landed: DataFrame, path: str, mode: str = "append") -> None:
-    """Write landed deliveries (delivery_id, run_id, arrived_at, minute, value) per minute."""
+    """Write landed deliveries (delivery_id, run_id, arrived_at, minute, value) per minute.
+
+    Rows are range-partitioned on (minute, delivery_id) first, so each task
+    writes a contiguous run of minutes: about one file per minute plus one per
+    task, instead of one per task and minute.  A minute too large for one task
+    is split by delivery id across several.
+    """
     (landed.select("delivery_id", "run_id", "arrived_at", "value", "minute")
+     .repartitionByRange("minute", "delivery_id")
      .write.mode(mode).options(**JSON_OPTIONS).partitionBy("minute").json(path))
 
 

@@ -104,3 +104,14 @@ def excluded_posts(spark: SparkSession, folder: str) -> DataFrame:
     return fd.once(j, "delivery_id", "id", "text", "keywords")
 
 
+
+
+def infer_feed_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """One merged nested schema of all landed lines, to declare before streaming.
+
+    The per-line schemas are merged by an aggregate, combined map-side, so
+    inference is one distributed pass.  Returns the merged schema and the
+    number of lines it covers.
+    """
+    landed = fd.once(fd.landed(spark, folder, keep_variant=True), "delivery_id", VARIANT)
+    return landed.agg(F.schema_of_variant_agg(F.col(VARIANT)).alias("schema"), F.count(F.lit(1)).alias("lines"))

@@ -15,6 +15,7 @@ from postwright.functions.time import bucket_start
 from postwright.operators.ordered import running_sums
 from postwright.plans import feed as fd
 from postwright.plans.ingest import merged_store
+from postwright.session import job_dir
 from postwright.sources.tables import RUNS, STORE, read_table
 
 COUNTER_KEY = "received_counter"
@@ -97,10 +98,9 @@ def progress_monitor(spark: SparkSession, folder: str, every_seconds: int = 30,
                      F.col("total_received").cast("bigint").alias("total_received"),
                      F.col("session_received").cast("bigint").alias("session_received"),
                      F.col("unique_stored").cast("bigint").alias("unique_stored"))
-    if table_path:
-        res.write.mode("overwrite").parquet(table_path)
-        return spark.read.parquet(table_path)
-    return res
+    path = table_path or job_dir(spark, "progress_report")
+    res.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def delivery_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ def tracked_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def land_tracked_feed(spark: SparkSession, folder: str, landing_path: str | None = None) -> DataFrame:
     """Land each tracked delivery once, in a folder per UTC arrival minute, and read it back."""
     path = landing_path or job_dir(spark, "landing")
-    write_landing(one_per_delivery(fd.landed(spark, folder)), path)
+    write_landing(fd.landed(spark, folder), path)
     return read_landing(spark, path).select("delivery_id", "run_id", "arrived_at", "minute", "value")
 
 

@@ -28,10 +28,13 @@ def write_landing(landed: DataFrame, path: str, mode: str = "append") -> None:
     Rows are range-partitioned on (minute, delivery_id) first, so each task
     writes a contiguous run of minutes: about one file per minute plus one per
     task, instead of one per task and minute.  A minute too large for one task
-    is split by delivery id across several.
+    is split by delivery id across several.  Repeated rows of one delivery
+    share its minute, so they are dropped right after that exchange, which
+    already clusters them: landing costs one shuffle.
     """
     (landed.select("delivery_id", "run_id", "arrived_at", "value", "minute")
      .repartitionByRange("minute", "delivery_id")
+     .dropDuplicates(["minute", "delivery_id"])
      .write.mode(mode).options(**JSON_OPTIONS).partitionBy("minute").json(path))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwright.functions.time import bucket_start
-from postwright.operators.cleanup import one_per_delivery
 from postwright.operators.judge import judge_landed
 from postwright.plans import feed as fd
 from postwright.session import job_dir
@@ -39,7 +38,7 @@ def ingest_landing_to_store(spark: SparkSession, folder: str, work: str | None =
     """Land the feed, then stream the landing folders into the keyed store, polling every 2 seconds."""
     work = work or job_dir(spark, "ingest")
     landing = f"{work}/landing"
-    write_landing(one_per_delivery(fd.landed(spark, folder)), landing)
+    write_landing(fd.landed(spark, folder), landing)
     q = start_ingest(spark, landing, f"{work}/ingest", fd.keywords(spark, folder), trigger=POLL_INTERVAL)
     _drain(q)
     return read_store(spark, f"{work}/ingest")
@@ -70,7 +69,7 @@ def read_landing_stream_job(spark: SparkSession, folder: str, work: str | None =
     """
     work = work or job_dir(spark, "read_landing")
     landing = f"{work}/landing"
-    write_landing(one_per_delivery(fd.landed(spark, folder)), landing)
+    write_landing(fd.landed(spark, folder), landing)
     out, ckpt = f"{work}/lines", f"{work}/_checkpoint"
     for _ in range(2):
         q = (read_landing_stream(spark, landing).select("minute", "value").writeStream.format("parquet")

@@ -98,8 +98,13 @@ def landing_stream(raw: DataFrame, phrases: Sequence[str]) -> DataFrame:
 
 def start_landing(raw: DataFrame, phrases: Sequence[str], landing_path: str, checkpoint: str,
                   trigger: str | None = None) -> StreamingQuery:
-    """Append landed lines to per-minute folders with the exactly-once file sink."""
-    w = (landing_stream(raw, phrases).writeStream.format("json").options(**{k: v for k, v in JSON_OPTIONS.items() if k != "mode"})
+    """Append landed lines to per-minute folders with the exactly-once file sink.
+
+    Each micro-batch is hash-partitioned on the minute first, so it writes one
+    file per minute it touches; a batch is bounded by the source's per-trigger
+    limit, which also bounds a hot minute.
+    """
+    w = (landing_stream(raw, phrases).repartition("minute").writeStream.format("json").options(**{k: v for k, v in JSON_OPTIONS.items() if k != "mode"})
          .partitionBy("minute").option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(w, trigger).start(landing_path)
 

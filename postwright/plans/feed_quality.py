@@ -115,3 +115,31 @@ def landing_minute_inventory(spark: SparkSession, folder: str) -> DataFrame:
         F.min("arrived_at").alias("first_arrival"), F.max("arrived_at").alias("last_arrival"),
         F.sum(F.octet_length("value") + F.lit(1)).cast("bigint").alias("bytes"))
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the checks above that need no JSON parsing.
+DUPLICATE_DELIVERIES_SQL = """
+SELECT delivery_id, count(*) AS copies,
+       min(hash(run_id, arrived_at, value)) = max(hash(run_id, arrived_at, value)) AS identical
+FROM post_feed GROUP BY delivery_id HAVING count(*) > 1
+"""
+
+FEED_RUN_VALIDATION_SQL = """
+SELECT * FROM (
+  SELECT d.delivery_id, d.run_id,
+         CASE WHEN r.run_id IS NULL THEN 'unknown_run'
+              WHEN d.arrived_at < r.started_at THEN 'before_start'
+              WHEN r.stopped_at IS NOT NULL AND d.arrived_at >= r.stopped_at THEN 'after_stop' END AS problem
+  FROM (SELECT DISTINCT delivery_id, run_id, arrived_at FROM post_feed) d
+  LEFT JOIN collector_runs r ON r.run_id = d.run_id) t
+WHERE problem IS NOT NULL
+"""
+
+OUT_OF_ORDER_ARRIVALS_SQL = """
+SELECT delivery_id, run_id, arrived_at, (epoch_us(prev) - epoch_us(arrived_at)) / 1e6 AS behind_s
+FROM (SELECT *, max(arrived_at) OVER (PARTITION BY run_id ORDER BY delivery_id
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM (SELECT DISTINCT delivery_id, run_id, arrived_at FROM post_feed) d) m
+WHERE prev > arrived_at
+"""

@@ -36,7 +36,7 @@ from postwright.functions.time import utc_minute
 from postwright.plans.feed import ARRIVAL_ORDER, STORE_COLUMNS
 from postwright.sources.landing import JSON_OPTIONS, read_landing_stream
 
-# The reference interval at which the landing folder is polled.
+# Interval at which the ingest polls the landing folder for new files.
 POLL_INTERVAL = "2 seconds"
 
 

@@ -1,4 +1,7 @@
-"""Rules of each operator on small rows built by the tests, odd rows included."""
+"""Rules of each operator on small rows built by the tests, odd rows included.
+
+All post texts and JSON lines here are made up for the tests.
+"""
 
 import json
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -14,20 +15,22 @@ def rename(df: DataFrame, **columns: str) -> DataFrame:
     return df.select(*[df[source].alias(name) for name, source in columns.items()])
 
 
-def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[dict]], schema: str) -> DataFrame:
-    """Apply ``work`` to each batch of rows; it gives any number of dictionaries of columns for ``schema``."""
-    from pyspark.sql.pandas.types import to_arrow_schema
-
+def map_partitions(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str) -> DataFrame:
+    """Apply ``work`` to each partition's batches; it gives any number of dictionaries of columns for ``schema``."""
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for columns in work(batch):
-                yield record_batch(columns, target)
+        for columns in work(batches):
+            yield record_batch(columns, target)
 
     return df.mapInArrow(run, schema)
 
 
+def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[dict]], schema: str) -> DataFrame:
+    """Apply ``work`` to each batch of rows, as ``map_partitions`` does to whole partitions."""
+    return map_partitions(df, lambda batches: (columns for batch in batches for columns in work(batch)), schema)
+
+
 def record_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
     """A batch of ``schema`` from columns given as lists, numpy arrays or Arrow arrays."""
     def array(name: str, kind: pa.DataType) -> pa.Array:

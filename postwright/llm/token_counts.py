@@ -31,7 +31,7 @@ def count_tokens(texts: DataFrame, vocabulary: str, key: str = "doc_id", text: s
     kind = dict(texts.dtypes)[key]
 
     def work(batch):
-        lengths = [len(ids) // 4 for ids in encoder(vocabulary).encode(s.as_py() for s in batch["text"])]
+        lengths = [len(ids) // 4 for ids in encoder(vocabulary).encode_column(batch["text"])]
         yield {"key": batch["key"], "n_bytes": pc.fill_null(pc.binary_length(batch["text"]), 0), "n_tokens": lengths}
 
     return (map_batches(rename(texts, key=key, text=text), work, f"key {kind}, n_bytes bigint, n_tokens bigint")

@@ -18,22 +18,27 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
+import pyarrow as pa
 
 # Pieces remembered by one worker process (about 200 MB).  The first ones met stay, and with
 # them the frequent ones; later pieces are forgotten after their batch.
 MAX_PIECES = 1_000_000
-# Characters of one text that are cut into pieces at a time.
-BLOCK_CHARS = 1_000_000
+# Bytes of one text that are cut into pieces at a time.
+BLOCK_BYTES = 1_000_000
 # Bytes of text whose new pieces go to the library in one call.
 BATCH_BYTES = 4_000_000
 
-_SPACED_PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-_OTHER_SPACE = re.compile(r"[^\S \n]")
-_SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
+# White space other than spaces and line breaks, and the mark of verbatim pieces (see _attached_pieces).
+_OTHER_SPACE = re.compile(rb"[\0\t\r\x0b\x0c\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+_SPACED_PIECE = re.compile(rb"[ \n]*[^ \n]+|[ \n]+")
+# A stop or comma behind anything but an ASCII letter or digit or a Latin-1 letter.
+_MIXED_MARKS = re.compile(rb"(?:[^a-zA-Z0-9\x80-\xbf ]|(?<!\xc3)[\x80-\xbf]|\xc3[\x97\xb7])[.,] ")
+_SAFE_CUT = re.compile(rb"(?<=[!-~\x80-\xff])[ \n]")
+_VERBATIM = b"\0"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -41,8 +46,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def text_blocks(text: str, size: int = BLOCK_CHARS) -> Iterator[str]:
-    """Cut a long text after about ``size`` characters, between a visible character and white space."""
+def text_blocks(text: bytes, size: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """Cut a long text after about ``size`` bytes, between a visible character and white space."""
     start = 0
     while len(text) - start > size:
         cut = _SAFE_CUT.search(text, start + size)
@@ -53,30 +58,56 @@ def text_blocks(text: str, size: int = BLOCK_CHARS) -> Iterator[str]:
     yield text[start:] if start else text
 
 
-def _splitter(spec: dict):
-    """The piece splitter that is safe for a tokenizer file, or None."""
+def _separate_pieces(text: bytes) -> list[bytes]:
+    """Pieces for a tokenizer that drops white space; a lone stop or comma behind a word is one of its own."""
+    text = text.replace(b"\n", b" ")
+    if not _MIXED_MARKS.search(text):
+        text = text.replace(b". ", b" . ").replace(b", ", b" , ")
+    return text.split(b" ")
+
+
+def _attached_pieces(text: bytes) -> list[bytes] | None:
+    """Pieces for a tokenizer that attaches white space to what follows it.
+
+    A piece stands for itself behind a space.  One that begins with a line
+    break, or behind the verbatim mark, stands for itself alone.
+    """
+    if _OTHER_SPACE.search(text):
+        return None
+    spaced = text.replace(b"\n", b" \n")
+    if b"  " in spaced or b"\n " in spaced or text[-1:] in b" \n":
+        return [_VERBATIM + piece for piece in _SPACED_PIECE.findall(text)]
+    pieces = spaced.split(b" ")
+    pieces[0] = _VERBATIM + pieces[0]
+    return pieces
+
+
+def _attached_text(piece: bytes) -> bytes:
+    return piece[1:] if piece[:1] == _VERBATIM else piece if piece[:1] == b"\n" else b" " + piece
+
+
+def _rules(spec: dict) -> tuple:
+    """How to cut texts for a tokenizer file, and the text of a piece; (None, None) if no cut is known to be safe."""
     pre = spec.get("pre_tokenizer") or {}
     parts = pre.get("pretokenizers", [pre])
     kinds = [p.get("type") for p in parts]
-    plain = all(not (t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]))
+    plain = all(not (t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"[\s.,]", t["content"]))
                 for t in spec.get("added_tokens", []))
-    if not plain or spec.get("truncation") or spec.get("padding"):
-        return None
-    if kinds == ["ByteLevel"] and parts[0]["use_regex"] and not parts[0]["add_prefix_space"] and not spec["normalizer"]:
-        return lambda t: None if _OTHER_SPACE.search(t) else _SPACED_PIECE.findall(t)
+    if plain and kinds == ["ByteLevel"] and parts[0]["use_regex"] and not parts[0]["add_prefix_space"] and not spec["normalizer"]:
+        return _attached_pieces, _attached_text
     norms = {n.get("type") for n in (spec.get("normalizer") or {}).get("normalizers", [])}
-    if (kinds[:1] == ["Split"] and parts[0]["behavior"] == "Removed" and parts[0]["invert"]
-            and r"[^\s" in parts[0]["pattern"].get("Regex", "") and norms <= {"NFC", "Lowercase", "Replace"}):
-        return lambda t: t.replace("\n", " ").split(" ")
-    return None
+    if (plain and kinds[:1] == ["Split"] and parts[0]["behavior"] == "Removed" and parts[0]["invert"]
+            and parts[0]["pattern"].get("Regex", "").endswith(r"|[^\s\p{L}\p{N}]+") and norms <= {"NFC", "Lowercase", "Replace"}):
+        return _separate_pieces, lambda piece: piece
+    return None, None
 
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with one vocabulary file."""
 
     def __init__(self, path: str):
-        self._ids: dict[str, bytes] = {}
-        self._split = None
+        self._ids: dict[bytes, bytes] = {}
+        self._pieces = self._text_of = None
         if path.endswith(".model"):
             import sentencepiece
 
@@ -91,40 +122,46 @@ class TextEncoder:
             model.no_padding()
             self._library = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
             with open(path, encoding="utf-8") as f:
-                self._split = _splitter(json.load(f))
-
-    def _fresh(self, texts: list[str]) -> Iterator[bytes]:
-        return (np.asarray(ids, "<u4").tobytes() for ids in self._library(texts))
-
-    def _encode_batch(self, texts: list[str]) -> list[bytes]:
-        if self._split is None:
-            return list(self._fresh(texts))
-        whole, pieces, added = [], [], []
-        for t in texts:
-            cut = [self._split(b) for b in text_blocks(t)]
-            if None in cut:
-                whole.append(t)
-                cut = None
-            else:
-                new = set().union(*cut).difference(self._ids)
-                if new:
-                    new = list(new)
-                    self._ids.update(zip(new, self._fresh(new), strict=True))
-                    added += new
-            pieces.append(cut)
-        encoded = iter(self._fresh(whole) if whole else ())
-        get = self._ids.__getitem__
-        out = [next(encoded) if cut is None else b"".join([b"".join(map(get, c)) for c in cut]) for cut in pieces]
-        if len(self._ids) > MAX_PIECES:
-            for piece in added:
-                del self._ids[piece]
+                self._pieces, self._text_of = _rules(json.load(f))
+
+    def _fresh(self, texts: list[bytes]) -> list[bytes]:
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in self._library([t.decode() for t in texts])]
+
+    def _encode_batch(self, texts: list[bytes]) -> list[bytes]:
+        if self._pieces is None:
+            return self._fresh(texts)
+        get, whole, found = self._ids.get, [], []
+        new: dict[bytes, bytes] = {}
+        for i, t in enumerate(texts):
+            if not t:
+                continue
+            cuts = [self._pieces(block) for block in text_blocks(t)]
+            if None in cuts:
+                whole.append(i)
+                continue
+            for pieces in cuts:
+                ids = list(map(get, pieces))
+                gaps = [at for at, x in enumerate(ids) if x is None]
+                missing = [pieces[at] for at in gaps]
+                new.update(dict.fromkeys(missing))
+                found.append((i, ids, gaps, missing))
+        new.update(zip(new, self._fresh(list(map(self._text_of, new))), strict=True))
+        out = [b""] * len(texts)
+        for i, ids, gaps, missing in found:
+            for at, piece in zip(gaps, missing):
+                ids[at] = new[piece]
+            out[i] += b"".join(ids)
+        for i, ids in zip(whole, self._fresh([texts[i] for i in whole]), strict=True):
+            out[i] = ids
+        if len(self._ids) < MAX_PIECES:
+            self._ids.update(new)
         return out
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Ids of each text in turn; null counts as empty.  Texts are encoded in batches of about equal bytes."""
+    def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
+        """Ids of each UTF-8 text in turn; null counts as empty.  Texts are encoded in batches of about equal bytes."""
         batch, size = [], 0
         for t in texts:
-            batch.append(t or "")
+            batch.append(t or b"")
             size += len(batch[-1])
             if size >= BATCH_BYTES:
                 yield from self._encode_batch(batch)
@@ -132,6 +169,10 @@ class TextEncoder:
         if batch:
             yield from self._encode_batch(batch)
 
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text of an Arrow string column."""
+        return self.encode(t.as_py() for t in texts.cast(pa.binary()))
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:

@@ -24,13 +24,14 @@ from functools import lru_cache
 
 import pyarrow as pa
 
-# Pieces remembered by one worker process (about 200 MB).  The first ones met stay, and with
-# them the frequent ones; later pieces are forgotten after their batch.
-MAX_PIECES = 1_000_000
+# Pieces remembered by one worker process (about 150 MB in all).  A new piece is on trial first;
+# it stays for good when it comes again before so many others have come that the trials start afresh.
+MAX_PIECES = 500_000
+MAX_TRIALS = 400_000
 # Bytes of one text that are cut into pieces at a time.
 BLOCK_BYTES = 1_000_000
 # Bytes of text whose new pieces go to the library in one call.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 
 # White space other than spaces and line breaks, and the mark of verbatim pieces (see _attached_pieces).
 _OTHER_SPACE = re.compile(rb"[\0\t\r\x0b\x0c\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
@@ -107,6 +108,7 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self._ids: dict[bytes, bytes] = {}
+        self._trials: dict[bytes, bytes] = {}
         self._pieces = self._text_of = None
         if path.endswith(".model"):
             import sentencepiece
@@ -145,7 +147,10 @@ class TextEncoder:
                 missing = [pieces[at] for at in gaps]
                 new.update(dict.fromkeys(missing))
                 found.append((i, ids, gaps, missing))
-        new.update(zip(new, self._fresh(list(map(self._text_of, new))), strict=True))
+        again = {piece: self._trials[piece] for piece in new if piece in self._trials}
+        unseen = [piece for piece in new if piece not in again]
+        unseen = dict(zip(unseen, self._fresh(list(map(self._text_of, unseen))), strict=True))
+        new = again | unseen
         out = [b""] * len(texts)
         for i, ids, gaps, missing in found:
             for at, piece in zip(gaps, missing):
@@ -154,7 +159,10 @@ class TextEncoder:
         for i, ids in zip(whole, self._fresh([texts[i] for i in whole]), strict=True):
             out[i] = ids
         if len(self._ids) < MAX_PIECES:
-            self._ids.update(new)
+            self._ids.update(again)
+        if len(self._trials) > MAX_TRIALS:
+            self._trials.clear()
+        self._trials.update(unseen)
         return out
 
     def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from postwright.llm.arrow import map_batches, map_partitions, rename
 from postwright.llm.tables import read_documents, staged
+from postwright.llm.words import words_of
 from postwright.sources.tables import read_table
 
 PHRASE_WORDS = 10
@@ -36,13 +37,6 @@ NEAR_SPAN = 15
 SEGMENT_BYTES = 4_000_000
 BLOCK_PHRASES = 100_000
 
-# Lower-cases A-Z and blanks every ASCII character but letters and digits; other characters belong to words.
-WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
-
-
-def words_of(text: bytes | None) -> list[bytes]:
-    return (text or b"").translate(WORD_BYTES).split()
-
 
 def build_index(texts: DataFrame) -> DataFrame:
     """Segments of the positional index of ``texts`` (key, text), with the keys and word counts of their texts.

@@ -22,7 +22,7 @@ Fingerprints are 64-bit polynomial hashes; a run needs two equal ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwright.llm.arrow import map_batches, map_partitions, rename
+from postwright.llm.arrow import map_batches, map_partitions
 from postwright.llm.tables import read_documents, staged
 
 LENGTH = 400
@@ -236,15 +236,16 @@ def covered(runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return begin[new], end[np.append(new[1:], True)] if len(runs) else end
 
 
-def remove_repeats(texts: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_bytes, n_removed, n_spans, kept) for each row.
+def remove_repeats(texts: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text",
+                   carry: Sequence[str] = ()) -> DataFrame:
+    """(key, n_bytes, n_removed, n_spans, kept) for each row, and the columns of ``carry`` as they are.
 
     ``kept`` holds the bytes of the UTF-8 text outside every string of
     ``length`` bytes that also starts anywhere else; all copies go, the first
     too.  ``n_spans`` counts the maximal runs of removed bytes.
 
-    Strings never cross texts.  Null texts count as empty; texts shorter than
-    ``length`` stay whole.  Repeated rows are copies of each other and lose
+    Strings never cross texts.  A null text counts as empty and keeps null;
+    texts shorter than ``length`` stay whole.  Repeated rows are copies of each other and lose
     their text when it is long enough.  Null keys are kept, and rows that share
     a key are told apart by their texts.  Other columns are ignored; an empty
     table gives an empty result.
@@ -252,30 +253,32 @@ def remove_repeats(texts: DataFrame, length: int = LENGTH, key: str = "doc_id",
     if length <= WINDOW + GRAM:
         raise ValueError(f"length must exceed {WINDOW + GRAM} bytes")
     # The tag tells apart different texts under one key.
-    source = rename(texts, key=key, text=text).withColumn("tag", F.xxhash64("text").bitwiseAND(0x7FFF).cast("smallint"))
-    suffixes = staged(sorted_suffixes(source, length), "repeated-runs")
+    source = texts.select(texts[key].alias("key"), texts[text].alias("text"),
+                          F.struct(F.lit(0).alias("_"), *[texts[c] for c in carry]).alias("carried")).withColumn("tag", F.xxhash64("text").bitwiseAND(0x7FFF).cast("smallint"))
+    suffixes = staged(sorted_suffixes(source.drop("carried"), length), "repeated-runs")
     compared = suffixes.where("not repeated").groupBy("key", "tag").agg(F.collect_list("run").alias("runs"))
     strings = repeated_strings(source, compared, length)
     runs = (suffixes.where("repeated").select("key", "tag", "run").unionAll(strings)
             .groupBy("key", "tag").agg(F.collect_list("run").alias("runs")))
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
-        out = {"key": batch["key"], "n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
+        out = {"key": batch["key"], "n_bytes": [], "n_removed": [], "n_spans": [], "kept": [], "carried": batch["carried"]}
         for t, found in zip(batch["text"].cast(pa.binary()), batch["runs"], strict=True):
             data = t.as_py() or b""
             begin, end = covered(found.values.to_numpy(), length) if found.is_valid else (np.array([], int),) * 2
             kept = b"".join(data[a:b] for a, b in zip([0, *end.tolist()], [*begin.tolist(), len(data)], strict=True))
             for name, value in zip(("n_bytes", "n_removed", "n_spans", "kept"),
-                                   (len(data), len(data) - len(kept), len(begin), kept), strict=True):
+                                   (len(data), len(data) - len(kept), len(begin), kept if t.is_valid else None), strict=True):
                 out[name].append(value)
         yield out
 
-    kind = dict(source.dtypes)["key"]
-    return map_batches(joined(source, runs, "left"), cut, f"key {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-                       ).withColumnRenamed("key", key)
+    kinds = dict(source.dtypes)
+    schema = f"key {kinds['key']}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, carried {kinds['carried']}"
+    out = map_batches(joined(source, runs, "left"), cut, schema)
+    return out.select(F.col("key").alias(key), "n_bytes", "n_removed", "n_spans", "kept", *[F.col("carried")[c].alias(c) for c in carry])
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once, as a digest."""
     out = remove_repeats(read_documents(spark, folder))
-    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"))

@@ -23,6 +23,7 @@ other, and no word has more than 65 of them.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -68,20 +69,24 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 @lru_cache(maxsize=1)
 def _golay_tables() -> tuple[np.ndarray, np.ndarray]:
-    """For each 23-bit word's remainder by the generator: the error pattern of at most three bits that causes it."""
-    remainders = np.arange(1 << GOLAY_BITS, dtype=np.uint32)
+    """Remainders by the generator of the words' upper 12 bits, and the error of at most three bits behind each remainder."""
+    upper = np.arange(1 << GOLAY_BITS - GOLAY_CHECK_BITS, dtype=np.uint32) << GOLAY_CHECK_BITS
     for bit in range(GOLAY_BITS - 1, GOLAY_CHECK_BITS - 1, -1):
-        remainders ^= (remainders >> bit & 1) * np.uint32(GOLAY_GENERATOR << (bit - GOLAY_CHECK_BITS))
-    words = np.flatnonzero(np.bitwise_count(np.arange(1 << GOLAY_BITS, dtype=np.uint32)) <= 3).astype(np.uint32)
+        upper ^= (upper >> bit & 1) * np.uint32(GOLAY_GENERATOR << (bit - GOLAY_CHECK_BITS))
+    patterns = np.array([sum(1 << b for b in bits) for n in range(4) for bits in combinations(range(GOLAY_BITS), n)], np.uint32)
     errors = np.zeros(1 << GOLAY_CHECK_BITS, np.uint32)
-    errors[remainders[words]] = words
-    return remainders, errors
+    errors[_remainders(patterns, upper)] = patterns
+    return upper, errors
+
+
+def _remainders(words: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    return upper[words >> GOLAY_CHECK_BITS] ^ words & (1 << GOLAY_CHECK_BITS) - 1
 
 
 def golay_index(words: np.ndarray) -> np.ndarray:
     """12-bit index of the codeword nearest to each 23-bit word."""
-    remainders, errors = _golay_tables()
-    return (words ^ errors[remainders[words]]) >> GOLAY_CHECK_BITS
+    upper, errors = _golay_tables()
+    return (words ^ errors[_remainders(words, upper)]) >> GOLAY_CHECK_BITS
 
 
 def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

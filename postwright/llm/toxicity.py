@@ -48,7 +48,7 @@ COUNTERFACTUAL_WEIGHT = 1.0
 # Toxic texts together weigh at least this share of what the others do.
 TOXIC_SHARE = 0.7
 # Words whose weights one worker process remembers.
-MAX_WORDS = 500_000
+MAX_WORDS = 150_000
 
 
 def word_features(word: bytes) -> list[int]:

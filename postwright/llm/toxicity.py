@@ -48,7 +48,7 @@ COUNTERFACTUAL_WEIGHT = 1.0
 # Toxic texts together weigh at least this share of what the others do.
 TOXIC_SHARE = 0.7
 # Words whose weights one worker process remembers.
-MAX_WORDS = 150_000
+MAX_WORDS = 200_000
 
 
 def word_features(word: bytes) -> list[int]:
@@ -125,13 +125,16 @@ def toxicity_scorer(texts: DataFrame, labels: DataFrame, per_class: int = TRAINI
         sums = np.zeros(len(column))
         for i, t in enumerate(column.cast(pa.binary())):
             words = set(words_of(t.as_py()))
-            new = {w: float(weights[word_features(w)].sum()) for w in words.difference(known)}
-            if len(known) < MAX_WORDS:
-                known.update(new)
-                new = known
-            else:
-                new.update((w, known[w]) for w in words.intersection(known))
-            sums[i] = sum(map(new.__getitem__, words)) * text_scale(len(words))
+            new = list(words.difference(known))
+            features = [word_features(w) for w in new]
+            total = sum(map(known.__getitem__, words.difference(new)))
+            if new:
+                sizes = np.cumsum([0, *map(len, features)])
+                values = np.add.reduceat(weights[np.array([f for of_word in features for f in of_word])], sizes[:-1]).tolist()
+                total += sum(values)
+                if len(known) < MAX_WORDS:
+                    known.update(zip(new, values, strict=True))
+            sums[i] = total * text_scale(len(words))
         return pa.array(1 / (1 + np.exp(-np.clip(sums + bias, -30, 30))))
 
     return score

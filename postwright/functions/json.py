@@ -7,11 +7,11 @@ an integer and ids above 2^53 stay exact (no trip through a double).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def materialize(df, name: str, expr: Column):
+def materialize(df: DataFrame, name: str, expr: Column) -> DataFrame:
     """Add ``expr`` as column ``name``, evaluated exactly once per row.
 
     Filters are pushed below projections by substituting column definitions
@@ -24,17 +24,33 @@ def materialize(df, name: str, expr: Column):
 
 
 def parse_variant(line: Column) -> Column:
-    """VARIANT of the line, or null when the line is not valid JSON."""
+    """VARIANT of a line known to be one JSON value; null when it is not valid JSON."""
     return F.try_parse_json(line)
 
 
-def is_single_object(line: Column, v: Column) -> Column:
-    """The trimmed line is exactly one valid JSON object.
+def with_single_value(df: DataFrame, name: str, line: Column) -> DataFrame:
+    """Add ``name``: the VARIANT of a line that is exactly one JSON value, else null.
 
-    The parser stops after the first complete value, so an object followed by
-    other characters is caught by also requiring the line to end with '}'.
+    The parser stops after the first complete value and ignores the rest.  So
+    the line is parsed as the first element of an array that ends in the line's
+    own hash: unless that hash is the second and last element, the line was
+    something else than one value.
     """
-    return v.isNotNull() & line.startswith("{") & line.endswith("}")
+    mark = F.xxhash64(line)
+    df = materialize(df, "_array", F.try_parse_json(F.concat(F.lit("["), line, F.lit("\n,"), mark.cast("string"), F.lit("]"))))
+    array = F.col("_array")
+    alone = (F.try_variant_get(array, "$[1]", "bigint") == mark) & F.try_variant_get(array, "$[2]", "variant").isNull()
+    return materialize(df, name, F.when(alone, F.try_variant_get(array, "$[0]", "variant"))).drop("_array")
+
+
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let objects repeat a member name, as JSON does; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def is_object(v: Column) -> Column:
+    """The parsed value is a JSON object; false for an absent one."""
+    return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))
 
 
 def member(v: Column, path: str) -> Column:
@@ -64,9 +80,20 @@ def json_string(v: Column, path: str) -> Column:
     return F.when(variant_type(x) == "STRING", F.try_variant_get(x, "$", "string"))
 
 
-def json_kind(x: Column) -> Column:
-    """JSON type name of a VARIANT member: array, boolean, integer, null, number,
-    object or string.  Integers beyond 64 bits are still 'integer'."""
+def number_text(line: Column, name: str, v: Column) -> Column:
+    """The characters of the number that the member ``name`` of the object ``v`` holds, as the line writes them."""
+    value = F.try_variant_get(v, f"$.{name}", "double")
+    written = F.regexp_extract_all(line, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    same = F.filter(written, lambda x: x.try_cast("double") == value)
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), F.try_variant_get(v, f"$.{name}", "string"))
+
+
+def json_kind(x: Column, line: Column, name: Column) -> Column:
+    """JSON type name of the member ``name`` of the object in ``line``, whose VARIANT is ``x``.
+
+    One of array, boolean, integer, null, number, object and string.  A number
+    written without fraction or exponent is an 'integer', whatever its size.
+    """
     t = variant_type(x)
     return (
         F.when(t.isNull(), F.lit(None))
@@ -76,7 +103,7 @@ def json_kind(x: Column) -> Column:
         .when(t == "BOOLEAN", "boolean")
         .when(t.startswith("OBJECT"), "object")
         .when(t.startswith("ARRAY"), "array")
-        .when(t.rlike(r"^DECIMAL\(\d+,0\)$") & ~F.to_json(x).contains("."), "integer")
+        .when(F.from_json(line, "map<string,string>")[name].rlike("^-?[0-9]+$"), "integer")
         .otherwise("number")
     )
 
@@ -88,5 +115,5 @@ def epoch_millis(v: Column, path: str) -> Column:
     s = F.try_variant_get(x, "$", "string")
     return (
         F.when(t == "BIGINT", F.try_variant_get(x, "$", "bigint"))
-        .when((t == "STRING") & s.rlike(r"^[0-9]{1,18}$"), s.cast("bigint"))
+        .when((t == "STRING") & s.rlike("^[0-9]+$"), s.try_cast("bigint"))
     )

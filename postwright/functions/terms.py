@@ -3,7 +3,7 @@
 The terms table is a small dimension: it holds entries typed by operators and
 does not grow with the feed.  Its distinct folded terms are read once on the
 driver and compiled into literal predicates, which keeps the per-row test in
-generated code.  The size is checked, never assumed.
+generated code.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from postwright.functions.text import fold_case, trim_controls
 TRACK = "track"
 EXCLUDE = "exclude"
 
-# Upper bound on distinct terms compiled into one predicate.
-MAX_TERMS = 10_000
-
 
 def normalise_terms(terms) -> list[str]:
     """Trim, fold case and de-duplicate a list of terms given in code."""
@@ -45,8 +42,5 @@ def terms_frame(watch_terms: DataFrame, role: str) -> DataFrame:
 
 
 def load_terms(watch_terms: DataFrame, role: str) -> list[str]:
-    """Distinct folded terms of ``role``, sorted by code point, size-checked."""
-    rows = terms_frame(watch_terms, role).select("term").limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"more than {MAX_TERMS} distinct '{role}' terms; refusing to compile them")
-    return sorted(r["term"] for r in rows)
+    """Distinct folded terms of ``role``, sorted by code point."""
+    return sorted(r["term"] for r in terms_frame(watch_terms, role).select("term").collect())

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
 
+# Terms joined into one OR of generated code.
+MAX_CHAINED_TERMS = 200
+
+
 def trim_controls(col: Column | str) -> Column:
     """Remove leading and trailing U+0000..U+0020, keep everything else.
 
@@ -35,10 +39,13 @@ def contains_any(folded: Column, terms: Sequence[str]) -> Column:
     """True when the already folded text contains any of ``terms`` as a substring.
 
     An empty term list matches nothing.  The terms are literals, never patterns,
-    and the OR short-circuits at the first hit.
+    and the OR short-circuits at the first hit.  Very many terms are looped over
+    instead, since generated code has a size limit.
     """
     if not terms:
         return F.lit(False)
+    if len(terms) > MAX_CHAINED_TERMS:
+        return F.exists(F.array(*map(F.lit, terms)), lambda t: folded.contains(t))
     cond = None
     for t in terms:
         hit = folded.contains(F.lit(t))

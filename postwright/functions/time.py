@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MINUTE_FORMAT = "yyyy-MM-dd-HHmm"
-
-
-def utc_wall_clock(ts: Column) -> Column:
-    """TIMESTAMP_NTZ holding the UTC wall-clock time of an instant."""
-    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
-
-
 def utc_minute(ts: Column | str) -> Column:
-    """Arrival minute as 'yyyy-MM-dd-HHmm' in UTC."""
+    """Arrival minute as 'yyyy-MM-dd-HHmm' in UTC.
+
+    Counted from the epoch: local times are ambiguous when clocks change.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(utc_wall_clock(c), MINUTE_FORMAT)
+    minutes = F.floor(F.unix_micros(c) / F.lit(60_000_000))
+    day = F.date_from_unix_date(F.floor(minutes / F.lit(1440)).cast("int")).cast("string")
+    of_day = F.pmod(minutes, F.lit(1440))
+    two_digits = [F.lpad(x.cast("int").cast("string"), 2, "0") for x in (F.floor(of_day / F.lit(60)), of_day % F.lit(60))]
+    return F.concat(day, F.lit("-"), *two_digits)
 
 
 def bucket_start(ts: Column | str, seconds: int) -> Column:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from postwright.functions.text import trim_controls
 
 
-def clean_raw(feed: DataFrame, value: str = "value") -> DataFrame:
+def clean_raw(feed: DataFrame, value: str = "value", keep_null: bool = False) -> DataFrame:
     """Drop null values and strip U+0000..U+0020 from both ends of each line.
 
     Characters inside the line stay; a line that becomes empty stays as ''.
-    Works on batch and streaming frames alike.
+    ``keep_null`` keeps null values too.  Works on batch and streaming frames alike.
     """
-    return feed.where(F.col(value).isNotNull()).withColumn(value, trim_controls(F.col(value)))
+    present = feed if keep_null else feed.where(F.col(value).isNotNull())
+    return present.withColumn(value, trim_controls(F.col(value)))
 
 
 def one_per_delivery(df: DataFrame, key: str = "delivery_id") -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postwright.functions.json import json_long, json_string, member, variant_type
+from postwright.functions.json import json_long, json_string, member, number_text, variant_type
 from postwright.functions.text import contains_any, fold_case, matching_terms
 from postwright.operators.tracking import FOLDED, VARIANT, with_post_text, with_variant
 
@@ -24,9 +24,10 @@ MISSING_TEXT = "missing_text"
 
 
 def id_reject_reason(v) -> F.Column:
-    """'missing_id' / 'malformed' / null for the top-level id of a JSON object."""
+    """'missing_id' / 'malformed' / null for the top-level id of a JSON object; 'malformed' when there is no object."""
     t = variant_type(member(v, "$.id"))
-    return F.when(t.isNull() | (t == "VOID"), F.lit(MISSING_ID)).when(t != "BIGINT", F.lit(MALFORMED))
+    return (F.when(v.isNull(), F.lit(MALFORMED)).when(t.isNull() | (t == "VOID"), F.lit(MISSING_ID))
+            .when(t != "BIGINT", F.lit(MALFORMED)))
 
 
 def judge_landed(landed: DataFrame, keywords: Sequence[str], with_keywords: bool = False) -> DataFrame:
@@ -84,6 +85,6 @@ def parse_with_rejects(lines: DataFrame, line: str = "value") -> DataFrame:
         .when(tx_t.isNull() | (tx_t == "VOID"), F.lit(MISSING_TEXT))
         .when((tx_t != "STRING") & ~is_num, F.lit(MALFORMED))
     )
-    text = F.when((tx_t == "STRING") | is_num, F.try_variant_get(tx, "$", "string"))
+    text = F.when(tx_t == "STRING", F.try_variant_get(tx, "$", "string")).when(is_num, number_text(F.col(line), "text", vv))
     keep = [c for c in lines.columns if c != line]
     return df.select(*keep, json_long(vv, "$.id").alias("id"), text.alias("text"), reason.alias("reason"))

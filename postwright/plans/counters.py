@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwright.functions.json import is_single_object, parse_variant
-from postwright.functions.text import trim_controls
+from postwright.functions.json import accept_repeated_members, is_object, with_single_value
+from postwright.functions.text import contains_any, trim_controls
 from postwright.functions.time import bucket_start
+from postwright.operators.cleanup import clean_raw
+from postwright.operators.judge import judge_landed
 from postwright.operators.ordered import running_sums
+from postwright.operators.tracking import FOLDED, with_post_text
 from postwright.plans import feed as fd
 from postwright.plans.ingest import merged_store
 from postwright.session import job_dir
@@ -50,16 +53,16 @@ def lifetime_counters(spark: SparkSession, folder: str) -> DataFrame:
     one row, so no join is needed.
     """
     store = read_table(spark, folder, STORE)
+    accept_repeated_members(spark)
     body = trim_controls(F.col("body"))
     prior = store.where(F.col("doc_key") == COUNTER_KEY).select(
-        F.when(body.rlike(r"^[+-]?[0-9]{1,18}$"), body.cast("bigint")).alias("prior"),
+        F.when(body.rlike(r"^[+-]?[0-9]+$"), body.try_cast("bigint")).alias("prior"),
         F.lit(None).cast("bigint").alias("total"), F.lit(None).cast("bigint").alias("posts"))
     total = total_received(spark, folder).select(
         F.lit(None).cast("bigint").alias("prior"), F.col("total_received").alias("total"),
         F.lit(None).cast("bigint").alias("posts"))
-    merged = merged_store(spark, folder)
-    mb = trim_controls(F.col("body"))
-    is_post = F.col("doc_key").rlike(r"^-?[0-9]+$") & is_single_object(mb, parse_variant(mb))
+    merged = with_single_value(merged_store(spark, folder), "_value", trim_controls(F.col("body")))
+    is_post = F.col("doc_key").rlike(r"^-?[0-9]+$") & is_object(F.col("_value"))
     posts = merged.agg(F.count(F.when(is_post, 1)).alias("posts")).select(
         F.lit(None).cast("bigint").alias("prior"), F.lit(None).cast("bigint").alias("total"), "posts")
     u = prior.unionByName(total).unionByName(posts)
@@ -77,9 +80,11 @@ def progress_monitor(spark: SparkSession, folder: str, every_seconds: int = 30,
     aggregated per window first; the running sums then see one row per window
     (per run for the session count), split into daily blocks.
     """
-    j = fd.judged(spark, folder)
-    w = bucket_start(F.col("arrived_at"), every_seconds)
-    landed = fd.once(j, "delivery_id", "run_id", "arrived_at", "kept", "id").withColumn("w", w)
+    path = table_path or job_dir(spark, "progress_report")
+    # The feed is parsed once; every count comes from these few columns.
+    status = fd.once(fd.judged(spark, folder), "delivery_id", "run_id", "arrived_at", "kept", "id")
+    status.write.parquet(f"{path}-deliveries")
+    landed = spark.read.parquet(f"{path}-deliveries").withColumn("w", bucket_start(F.col("arrived_at"), every_seconds))
     day = F.date_trunc("day", F.col("w"))
     per_run = landed.groupBy("run_id", "w").agg(F.count(F.lit(1)).alias("n"))
     per_run = running_sums(per_run, "w", ["n"], day, partition_cols=["run_id"])
@@ -98,33 +103,25 @@ def progress_monitor(spark: SparkSession, folder: str, every_seconds: int = 30,
                      F.col("total_received").cast("bigint").alias("total_received"),
                      F.col("session_received").cast("bigint").alias("session_received"),
                      F.col("unique_stored").cast("bigint").alias("unique_stored"))
-    path = table_path or job_dir(spark, "progress_report")
     res.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def delivery_status(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per delivery_id over the raw feed with its stage flags.
-
-    cleaned, landed, rejected, excluded and kept, plus run_id, arrived_at and id.
-    """
-    feed = fd.feed(spark, folder)
-    j = fd.judged(spark, folder)
-    flags = j.select("delivery_id", F.lit(True).alias("landed"), F.col("reason").isNotNull().alias("rejected"),
-                     "excluded", "kept", "id")
-    base = feed.select("delivery_id", "run_id", "arrived_at", F.col("value").isNotNull().alias("cleaned"))
-    base = base.groupBy("delivery_id").agg(F.first("run_id").alias("run_id"), F.first("arrived_at").alias("arrived_at"),
-                                           F.max("cleaned").alias("cleaned"))
-    flags = flags.dropDuplicates(["delivery_id"])
-    out = base.join(flags, "delivery_id", "left")
-    return out.select("delivery_id", "run_id", "arrived_at", "cleaned",
-                      *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("landed", "rejected", "excluded", "kept")],
-                      "id")
+    """Each delivery of the raw feed once, with how far it came: cleaned, landed, rejected, excluded, kept; and its id."""
+    judged = judge_landed(with_post_text(clean_raw(fd.feed(spark, folder), keep_null=True)), fd.keywords(spark, folder))
+    landed = F.coalesce(F.col("text").isNotNull() & contains_any(F.col(FOLDED), fd.phrases(spark, folder)), F.lit(False))
+    flags = {"cleaned": F.col("value").isNotNull(), "landed": landed, "rejected": landed & F.col("reason").isNotNull(),
+             "excluded": landed & F.coalesce("excluded", F.lit(False)), "kept": landed & F.coalesce("kept", F.lit(False))}
+    return fd.once(judged.select("delivery_id", "run_id", "arrived_at", "id", *[c.alias(n) for n, c in flags.items()]),
+                   "delivery_id", "run_id", "arrived_at", "id", *flags)
 
 
 def ingest_funnel_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per collector session: deliveries, cleaned, landed, rejected, excluded, kept and new ids."""
-    st = delivery_status(spark, folder)
+    path = job_dir(spark, "delivery_status")
+    delivery_status(spark, folder).write.parquet(path)
+    st = spark.read.parquet(path)
     counts = st.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         *[F.count(F.when(F.col(c), 1)).alias(c) for c in ("cleaned", "landed", "rejected", "excluded", "kept")])

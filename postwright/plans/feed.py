@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postwright.functions.json import accept_repeated_members
 from postwright.functions.terms import EXCLUDE, TRACK, load_terms
 from postwright.operators.judge import judge_landed
 from postwright.operators.latest import latest_by_key
@@ -22,6 +23,7 @@ ARRIVAL_ORDER = ["arrived_at", "delivery_id"]
 
 
 def feed(spark: SparkSession, folder: str) -> DataFrame:
+    accept_repeated_members(spark)
     return read_table(spark, folder, FEED)
 
 

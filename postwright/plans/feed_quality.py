@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwright.functions.json import json_kind, json_long, materialize, member, parse_variant
+from postwright.functions.json import is_object, json_kind, json_long, member, with_single_value
 from postwright.functions.text import trim_controls
 from postwright.functions.time import bucket_start, seconds_between, utc_minute
 from postwright.operators.ordered import max_before
@@ -18,24 +18,10 @@ from postwright.sources.tables import RUNS, read_table
 # out-of-order arrivals within a run.
 ORDER_BLOCK = 1 << 20
 
-_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
-
-
-def is_single_value(line, v):
-    """The line is exactly one valid JSON value (the parser ignores what follows a value)."""
-    first = F.substring(line, 1, 1)
-    last = F.substring(line, -1, 1)
-    return v.isNotNull() & (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', (last == '"') & (F.length(line) >= 2))
-        .otherwise(line.rlike(_SCALAR)))
-
-
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery ids written more than once, with the number of copies and whether they are identical."""
     feed = fd.feed(spark, folder)
-    row = F.struct("delivery_id", "run_id", "arrived_at", "value")
+    row = F.struct("run_id", "arrived_at", F.sha2("value", 256))
     agg = feed.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("lo"), F.max(row).alias("hi"))
     return agg.where(F.col("copies") > 1).select("delivery_id", "copies", F.col("lo").eqNullSafe(F.col("hi")).alias("identical"))
 
@@ -49,22 +35,20 @@ def out_of_order_arrivals(spark: SparkSession, folder: str, block_size: int = OR
 
 
 def line_kind(value, v) -> F.Column:
-    """null, blank, malformed, not_object, notice or post for one raw value and its parse ``v``."""
+    """null, blank, malformed, not_object, notice or post for one raw value and ``v``, the one JSON value it holds."""
     line = trim_controls(value)
-    obj = line.startswith("{")
     has_id = member(v, "$.id").isNotNull()
     has_text = member(v, "$.text").isNotNull()
     return (F.when(value.isNull(), "null").when(line == "", "blank")
-            .when(~is_single_value(line, v), "malformed").when(~obj, "not_object")
+            .when(v.isNull(), "malformed").when(~is_object(v), "not_object")
             .when(~has_id & ~has_text, "notice").otherwise("post"))
 
 
 def raw_line_kinds_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries per collector session and kind of line: post, notice or junk."""
-    once = fd.feed(spark, folder).dropDuplicates(["delivery_id"])
-    parsed = materialize(once, "_p", parse_variant(trim_controls(F.col("value"))))
-    kind = line_kind(F.col("value"), F.col("_p"))
-    return parsed.groupBy("run_id", kind.alias("kind")).agg(F.count(F.lit(1)).alias("deliveries"))
+    parsed = with_single_value(fd.feed(spark, folder), "_p", trim_controls(F.col("value")))
+    kinds = parsed.select("delivery_id", "run_id", line_kind(F.col("value"), F.col("_p")).alias("kind")).dropDuplicates(["delivery_id"])
+    return kinds.groupBy("run_id", "kind").agg(F.count(F.lit(1)).alias("deliveries"))
 
 
 def silent_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,10 +81,12 @@ def feed_run_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each top-level member of landed posts: lines carrying it, its JSON types, first and last seen."""
-    landed = fd.once(fd.landed(spark, folder, keep_variant=True), "delivery_id", "arrived_at", VARIANT)
-    members = landed.select("delivery_id", "arrived_at",
+    landed = fd.landed(spark, folder, keep_variant=True)
+    members = landed.select("delivery_id", "arrived_at", "value",
                             F.explode(F.try_variant_get(F.col(VARIANT), "$", "map<string,variant>")).alias("field", "x"))
-    members = members.select("field", "delivery_id", "arrived_at", json_kind(F.col("x")).alias("t"))
+    # Copies of a delivery have the same members, so they are dropped per member, without their lines.
+    members = members.select("field", "delivery_id", "arrived_at", json_kind(F.col("x"), F.col("value"), F.col("field")).alias("t")
+                             ).dropDuplicates(["field", "delivery_id"])
     return members.groupBy("field").agg(
         F.count(F.lit(1)).alias("lines"), F.min("arrived_at").alias("first_seen"),
         F.max("arrived_at").alias("last_seen"), F.array_sort(F.collect_set("t")).alias("json_types"))
@@ -108,13 +94,12 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_minute_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing minute: lines, distinct valid ids, first and last arrival, and bytes with line ends."""
-    landed = fd.once(fd.landed(spark, folder, keep_variant=True), "delivery_id", "arrived_at", "minute", "value", VARIANT)
-    landed = landed.withColumn("id", json_long(F.col(VARIANT), "$.id"))
-    return landed.groupBy("minute").agg(
+    landed = fd.landed(spark, folder, keep_variant=True)
+    landed = landed.withColumn("id", json_long(F.col(VARIANT), "$.id")).withColumn("size", F.octet_length("value") + F.lit(1))
+    return fd.once(landed, "delivery_id", "arrived_at", "minute", "id", "size").groupBy("minute").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("id").alias("distinct_ids"),
         F.min("arrived_at").alias("first_arrival"), F.max("arrived_at").alias("last_arrival"),
-        F.sum(F.octet_length("value") + F.lit(1)).cast("bigint").alias("bytes"))
-
+        F.sum("size").cast("bigint").alias("bytes"))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) for

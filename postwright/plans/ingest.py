@@ -62,12 +62,9 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_post_per_id(spark: SparkSession, folder: str) -> DataFrame:
     """Latest valid delivery of each post id over the whole cleaned feed, tracked or not."""
-    parsed = parse_posts_with_rejects(spark, folder).where(F.col("reason").isNull())
-    times = clean_raw(fd.feed(spark, folder)).select("delivery_id", "arrived_at")
-    # Parsing keeps one row per delivery; arrival times come from the same
-    # cleaned rows, collapsed the same way, so the join is one-to-one.
-    valid = parsed.join(one_per_delivery(times), "delivery_id")
-    return latest_by_key(valid, "id", fd.ARRIVAL_ORDER, ["delivery_id", "arrived_at", "text"], count_as="versions")
+    parsed = parse_with_rejects(clean_raw(fd.feed(spark, folder)).select("delivery_id", "arrived_at", "value"))
+    return latest_by_key(parsed.where(F.col("reason").isNull()), "id", fd.ARRIVAL_ORDER, ["delivery_id", "arrived_at", "text"],
+                         count_as="versions")
 
 
 def keyed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,13 +102,14 @@ def excluded_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-
 def infer_feed_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """One merged nested schema of all landed lines, to declare before streaming.
+    """One merged nested schema of all landed lines, in the form that readers and streams are declared with.
 
     The per-line schemas are merged by an aggregate, combined map-side, so
-    inference is one distributed pass.  Returns the merged schema and the
-    number of lines it covers.
+    inference is one distributed pass.  Returns the schema and the number of
+    deliveries it covers.  A member that is only ever null is a string.
     """
-    landed = fd.once(fd.landed(spark, folder, keep_variant=True), "delivery_id", VARIANT)
-    return landed.agg(F.schema_of_variant_agg(F.col(VARIANT)).alias("schema"), F.count(F.lit(1)).alias("lines"))
+    landed = fd.landed(spark, folder, keep_variant=True)
+    merged = landed.agg(F.schema_of_variant_agg(F.col(VARIANT)).alias("s"), F.count_distinct("delivery_id").alias("lines"))
+    declared = F.regexp_replace(F.regexp_replace("s", r"\bOBJECT<", "STRUCT<"), r"\bVOID\b", "STRING")
+    return merged.select(declared.alias("schema"), "lines")

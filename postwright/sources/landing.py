@@ -1,51 +1,66 @@
-"""The landing area: one folder per UTC arrival minute of JSON-lines files.
-
-Each landed line is written as a small JSON envelope whose ``value`` member
-holds the raw post line exactly as received (after trimming its ends), next to
-the delivery id, collector run and receipt time that a plain log line loses.
-Readers declare the envelope schema, so no inference pass is needed and the
-landed line comes back unchanged.  Folders are ``minute=yyyy-MM-dd-HHmm``, so
-a filter on ``minute`` prunes whole folders.
+"""The landing area: one folder per UTC arrival minute of plain text files.
+
+A record is the delivery id, collector run and receipt time (microseconds
+since the epoch), each followed by a tab, and then the raw line exactly as
+received (after trimming its ends).  Plain text tools can search the files.
+Records end with a control character and a line feed: JSON may contain line
+feeds between its members, but never that character.
+
+Folders are ``minute=yyyy-MM-dd-HHmm``, so a filter on ``minute`` prunes whole
+folders.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-LANDING_SCHEMA = "delivery_id BIGINT, run_id BIGINT, arrived_at TIMESTAMP, value STRING, minute STRING"
+LANDING_COLUMNS = ["delivery_id", "run_id", "arrived_at", "value", "minute"]
+FILE_SCHEMA = "value STRING, minute STRING"
+RECORD_END = "\x1e\n"
 
-# Receipt times keep their microseconds and are written in UTC.
-JSON_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timeZone": "UTC",
-    "mode": "FAILFAST",
-}
+# Parts that share a minute's deliveries, so that a busy minute is not one task.
+MINUTE_PARTS = 4
 
 
-def write_landing(landed: DataFrame, path: str, mode: str = "append") -> None:
-    """Write landed deliveries (delivery_id, run_id, arrived_at, minute, value) per minute.
+def to_records(landed: DataFrame) -> DataFrame:
+    """(value, minute): each landed delivery as one text record."""
+    prefix = [F.col("delivery_id"), F.col("run_id"), F.unix_micros("arrived_at")]
+    fields = [F.coalesce(c.cast("string"), F.lit("")) for c in prefix]
+    return landed.select(F.concat_ws("\t", *fields, "value").alias("value"), "minute")
+
+
+def from_records(records: DataFrame) -> DataFrame:
+    """Landed deliveries from text records.  A damaged record keeps its text as the line and has no delivery id."""
+    parts = F.split("value", "\t", 4)
+    numbers = [F.try_element_at(parts, F.lit(i)).try_cast("bigint") for i in (1, 2, 3)]
+    line = F.try_element_at(parts, F.lit(4))
+    whole = line.isNotNull() & numbers[0].isNotNull()
+    return records.select(
+        F.when(whole, numbers[0]).alias("delivery_id"), F.when(whole, numbers[1]).alias("run_id"),
+        F.when(whole, F.timestamp_micros(numbers[2])).alias("arrived_at"),
+        F.when(whole, line).otherwise(F.col("value")).alias("value"), "minute")
 
-    Rows are range-partitioned on (minute, delivery_id) first, so each task
-    writes a contiguous run of minutes: about one file per minute plus one per
-    task, instead of one per task and minute.  A minute too large for one task
-    is split by delivery id across several.  Repeated rows of one delivery
-    share its minute, so they are dropped right after that exchange, which
-    already clusters them: landing costs one shuffle.
-    """
-    (landed.select("delivery_id", "run_id", "arrived_at", "value", "minute")
-     .repartitionByRange("minute", "delivery_id")
-     .dropDuplicates(["minute", "delivery_id"])
-     .write.mode(mode).options(**JSON_OPTIONS).partitionBy("minute").json(path))
+
+def spread_minutes(landed: DataFrame, parts: int = MINUTE_PARTS) -> DataFrame:
+    """Partition by minute, with the deliveries of each spread over ``parts``; copies of a delivery stay together."""
+    return landed.withColumn("_part", F.pmod("delivery_id", F.lit(parts))).repartition("minute", "_part")
+
+
+def write_landing(landed: DataFrame, path: str, mode: str = "append") -> None:
+    """Write landed deliveries per minute, each once: copies are dropped where the one shuffle has put them together."""
+    once = spread_minutes(landed.select(*LANDING_COLUMNS)).dropDuplicates(["minute", "_part", "delivery_id"])
+    to_records(once).write.mode(mode).partitionBy("minute").option("lineSep", RECORD_END).text(path)
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of the landing area with its declared schema."""
-    return spark.read.schema(LANDING_SCHEMA).options(**JSON_OPTIONS).json(path)
+    """Batch read of the landing area."""
+    return from_records(spark.read.schema(FILE_SCHEMA).option("lineSep", RECORD_END).text(path))
 
 
 def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Watch the landing area; each new file is read once, when its write commits."""
-    reader = spark.readStream.schema(LANDING_SCHEMA).options(**JSON_OPTIONS)
+    reader = spark.readStream.schema(FILE_SCHEMA).option("lineSep", RECORD_END)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.json(path)
+    return from_records(reader.text(path))

@@ -28,15 +28,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw feed of ``folder`` as a streaming frame with its declared schema.
 
-    A feed table may be one Parquet file or a directory of them; the folder is
-    watched and only files matching the table name are read.
+    The table may be one Parquet file or a directory of them, on any file
+    system: the path is given as a pattern, which Spark resolves to either.
     """
-    import os
-
-    path = table_path(folder, FEED)
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{FEED}.parquet").parquet(folder)
+    return reader.parquet(table_path(folder, FEED).removesuffix("t") + "[t]")

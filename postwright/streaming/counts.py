@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postwright.streaming.ingest import disk_state
+
 
 def start_keyed_counts(events: DataFrame, keys: Sequence[str], aggs: Sequence[Column], sink: str, checkpoint: str,
                        trigger: str | None = None) -> StreamingQuery:
@@ -31,7 +33,8 @@ def start_keyed_counts(events: DataFrame, keys: Sequence[str], aggs: Sequence[Co
 
     w = counted.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
-    return w.start()
+    with disk_state(events.sparkSession):
+        return w.start()
 
 
 def read_keyed_counts(spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

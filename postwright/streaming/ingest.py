@@ -1,44 +1,54 @@
 """The streaming ingest: landing folders in, a keyed store and a quarantine out.
 
-Two Structured Streaming queries joined by the landing folder:
+Two Structured Streaming queries joined by the landing folder, which may run
+side by side:
 
 * ``start_landing`` reads raw deliveries, cleans and tracks them, keeps one row
   per delivery id (state keyed by delivery id) and appends each landed line to
   the folder of its arrival minute through the file sink, which commits files
   exactly once.
-* ``start_ingest`` watches the landing folder with a declared schema and, for
-  every micro-batch, judges the lines, writes rejected lines to the
-  quarantine, and upserts the latest kept version of each id into the store.
+* ``start_ingest`` watches the landing folder and, for every micro-batch,
+  judges the lines, writes rejected lines to the quarantine, and upserts the
+  latest kept version of each id into the store.
 
 The store is a change table: each micro-batch writes its own ``batch_id=N``
 folder (overwritten when a batch is replayed, so a replay has no double
 effect), and ``read_store`` keeps the latest version of every id across all
 folders by (arrived_at, delivery_id).  The result therefore does not depend on
 how input was split into batches or files, and an older version picked up
-later never replaces a newer one.  ``compact_store`` rewrites the reduced
-store into a new folder when history grows.
+later never replaces a newer one.  ``compact_store`` gathers the changes so far
+in one folder when history grows; the ingest goes on beside it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postwright.operators.cleanup import clean_raw
+from postwright.functions.json import accept_repeated_members
+from postwright.functions.text import contains_any
 from postwright.operators.judge import judge_landed
 from postwright.operators.latest import latest_by_key
-from postwright.operators.tracking import track_phrases, with_post_text
-from postwright.functions.time import utc_minute
+from postwright.operators.tracking import FOLDED, land_tracked
 from postwright.plans.feed import ARRIVAL_ORDER, STORE_COLUMNS
-from postwright.sources.landing import JSON_OPTIONS, read_landing_stream
+from postwright.sources.landing import RECORD_END, read_landing_stream, spread_minutes, to_records
 
 # Interval at which the ingest polls the landing folder for new files.
 POLL_INTERVAL = "2 seconds"
 
+# Takes the valid deliveries of a batch and returns those to keep.  Besides the landed columns they have id, text,
+# the folded text and the whole parsed post (columns FOLDED and VARIANT of the tracking module).
+Filter = Callable[[DataFrame], DataFrame]
+
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class IngestPaths:
@@ -50,6 +60,14 @@ class IngestPaths:
     def store(self) -> str:
         return f"{self.root}/store"
 
+    @property
+    def compacted(self) -> str:
+        return f"{self.root}/compacted"
+
+    @property
+    def compactions(self) -> str:
+        return f"{self.root}/compactions"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -67,86 +85,123 @@ class IngestPaths:
         return f"{self.root}/_owner"
 
 
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives, or None when its path does not exist; any other error is raised."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on disk, not in each executor's memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, DISK_STATE)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _trigger(writer, trigger: str | None):
     if trigger is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
 
 
-def claim_store(spark: SparkSession, paths: IngestPaths, checkpoint: str) -> None:
-    """Tie the store to one checkpoint; refuse a store that belongs to another.
+def store_owner(spark: SparkSession, paths: IngestPaths) -> str | None:
+    """Id of the streaming query whose checkpoint the store belongs to."""
+    owner = if_present(lambda: spark.read.schema("query STRING").json(paths.owner))
+    row = owner.first() if owner is not None else None
+    return row["query"] if row else None
+
+
+def claim_store(spark: SparkSession, paths: IngestPaths, query: str | None) -> None:
+    """Tie the store to the query id that its checkpoint holds; refuse a store of another checkpoint.
 
     Batch ids restart at 0 with a new checkpoint, so mixing two checkpoints in
-    one change table would overwrite committed batches.
+    one change table would overwrite committed batches.  ``query`` is None when
+    there is no checkpoint yet.
     """
-    try:
-        owner = spark.read.json(paths.owner).first()
-    except Exception:
-        owner = None
+    owner = store_owner(spark, paths)
     if owner is None:
-        spark.createDataFrame([(checkpoint,)], "checkpoint string").coalesce(1).write.mode("overwrite").json(paths.owner)
-    elif owner["checkpoint"] != checkpoint:
-        raise RuntimeError(f"store at {paths.store} belongs to checkpoint {owner['checkpoint']}, not {checkpoint}")
+        if query is not None:
+            spark.createDataFrame([(query,)], "query string").coalesce(1).write.json(paths.owner)
+    elif owner != query:
+        raise RuntimeError(f"the store at {paths.store} belongs to the checkpoint of query {owner}, not to that of {query}")
 
 
-def landing_stream(raw: DataFrame, phrases: Sequence[str]) -> DataFrame:
-    """Streaming landed deliveries: cleaned, tracked, one row per delivery id."""
-    tracked = track_phrases(with_post_text(clean_raw(raw)), phrases)
-    landed = tracked.select("delivery_id", "run_id", "arrived_at", "value", utc_minute("arrived_at").alias("minute"))
-    return landed.dropDuplicates(["delivery_id"])
+def checkpoint_query(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id in a checkpoint's metadata, or None when there is no checkpoint."""
+    metadata = if_present(lambda: spark.read.schema("id STRING").json(f"{checkpoint}/metadata"))
+    row = metadata.first() if metadata is not None else None
+    return row["id"] if row else None
 
 
 def start_landing(raw: DataFrame, phrases: Sequence[str], landing_path: str, checkpoint: str,
                   trigger: str | None = None) -> StreamingQuery:
-    """Append landed lines to per-minute folders with the exactly-once file sink.
+    """Append landed lines to per-minute folders with the exactly-once file sink, one row per delivery id.
 
-    Each micro-batch is hash-partitioned on the minute first, so it writes one
-    file per minute it touches; a batch is bounded by the source's per-trigger
-    limit, which also bounds a hot minute.
+    A micro-batch is bounded by the source's per-trigger limit, and the
+    deliveries of a busy minute are spread over several files.
     """
-    w = (landing_stream(raw, phrases).repartition("minute").writeStream.format("json").options(**{k: v for k, v in JSON_OPTIONS.items() if k != "mode"})
+    spark = raw.sparkSession
+    accept_repeated_members(spark)
+    landed = land_tracked(raw, phrases).dropDuplicates(["delivery_id"])
+    w = (to_records(spread_minutes(landed)).writeStream.format("text").option("lineSep", RECORD_END)
          .partitionBy("minute").option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(w, trigger).start(landing_path)
+    with disk_state(spark):
+        return _trigger(w, trigger).start(landing_path)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, keywords: Sequence[str]) -> None:
+def without_keywords(keywords: Sequence[str]) -> Filter:
+    """Keeps deliveries whose folded text contains none of ``keywords``."""
+    return lambda valid: valid.where(~contains_any(F.col(FOLDED), keywords))
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, keep: Filter) -> None:
     """Judge one micro-batch and write its quarantine, store changes and counts.
 
     Every output goes to the batch's own folder with overwrite, so replaying
     the batch after a crash rewrites the same files.
     """
-    j = judge_landed(batch, keywords).select(
-        "delivery_id", "run_id", "arrived_at", "value", "minute", "id", "text", "user_id", "screen_name", "lang",
-        "reason", "excluded", "kept")
-    j = j.persist()
+    judged = judge_landed(batch, []).persist()
     try:
         part = f"batch_id={batch_id}"
-        (j.where(F.col("reason").isNotNull()).select("delivery_id", "run_id", "arrived_at", "value", "reason")
-         .dropDuplicates(["delivery_id"]).write.mode("overwrite").parquet(f"{paths.quarantine}/{part}"))
-        kept = j.where(F.col("kept"))
+        (judged.where(F.col("reason").isNotNull()).select("delivery_id", "run_id", "arrived_at", "value", "reason")
+         .distinct().write.mode("overwrite").parquet(f"{paths.quarantine}/{part}"))
+        kept = keep(judged.where(F.col("reason").isNull()))
         changes = latest_by_key(kept, "id", ARRIVAL_ORDER, [c for c in STORE_COLUMNS if c != "id"]).select(*STORE_COLUMNS)
         changes.write.mode("overwrite").parquet(f"{paths.store}/{part}")
-        (j.groupBy("run_id").agg(F.count_distinct("delivery_id").alias("received"),
-                                 F.count(F.when(F.col("kept"), 1)).alias("kept"))
+        (judged.groupBy("run_id").agg(F.count_distinct("delivery_id").alias("received"), F.max("arrived_at").alias("last_arrival"))
          .write.mode("overwrite").parquet(f"{paths.counts}/{part}"))
     finally:
-        j.unpersist()
+        judged.unpersist()
 
 
-def start_ingest(spark: SparkSession, landing_path: str, root: str, keywords: Sequence[str],
+def start_ingest(spark: SparkSession, landing_path: str, root: str, keep: Filter | Sequence[str],
                  trigger: str | None = POLL_INTERVAL, max_files_per_trigger: int | None = None,
                  on_batch_written: Callable[[int], None] | None = None) -> StreamingQuery:
     """Start the ingest of ``landing_path`` into the store under ``root``.
 
-    ``trigger`` is a processing-time interval, or None to process what is
-    available and stop.  ``on_batch_written`` is called after a batch's files
-    are written and before the batch is recorded as done.
+    ``keep`` chooses the deliveries to store: a list of excluded keywords, or
+    any filter of the caller.  ``trigger`` is a processing-time interval, or
+    None to process what is available and stop.  ``on_batch_written`` is called
+    after a batch's files are written and before the batch is recorded as done.
     """
+    accept_repeated_members(spark)
     paths = IngestPaths(root)
-    claim_store(spark, paths, paths.checkpoint)
+    claim_store(spark, paths, checkpoint_query(spark, paths.checkpoint))
+    chosen = keep if callable(keep) else without_keywords(keep)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, paths, keywords)
+        if batch_id == 0:  # by now the checkpoint has its id
+            claim_store(spark, paths, checkpoint_query(spark, paths.checkpoint))
+        ingest_batch(batch, batch_id, paths, chosen)
         if on_batch_written is not None:
             on_batch_written(batch_id)
 
@@ -156,29 +211,68 @@ def start_ingest(spark: SparkSession, landing_path: str, root: str, keywords: Se
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    found = if_present(lambda: spark.read.schema(schema).parquet(path))
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 STORE_SCHEMA = ("id BIGINT, text STRING, user_id BIGINT, screen_name STRING, lang STRING, delivery_id BIGINT, "
                 "arrived_at TIMESTAMP, value STRING")
 QUARANTINE_SCHEMA = "delivery_id BIGINT, run_id BIGINT, arrived_at TIMESTAMP, value STRING, reason STRING"
+COUNTS_SCHEMA = "run_id BIGINT, received BIGINT, last_arrival TIMESTAMP"
+
+
+def last_compaction(spark: SparkSession, paths: IngestPaths) -> tuple[str | None, int]:
+    """Folder of the store's current compaction and the last batch it holds; (None, -1) before the first."""
+    done = if_present(lambda: spark.read.schema("folder STRING, through_batch BIGINT").json(paths.compactions))
+    row = done.orderBy(F.col("through_batch").desc()).first() if done is not None else None
+    return (row["folder"], row["through_batch"]) if row else (None, -1)
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
-    """The store: the latest kept version of every id across all batch folders."""
-    changes = _read_batches(spark, IngestPaths(root).store, STORE_SCHEMA)
+    """The store: the latest kept version of every id, in the last compaction and the batches since."""
+    paths = IngestPaths(root)
+    folder, through = last_compaction(spark, paths)
+    changes = _read_batches(spark, paths.store, f"{STORE_SCHEMA}, batch_id BIGINT").where(F.col("batch_id") > through).select(*STORE_COLUMNS)
+    if folder:
+        changes = changes.unionByName(spark.read.schema(STORE_SCHEMA).parquet(f"{paths.compacted}/{folder}"))
     return latest_by_key(changes, "id", ARRIVAL_ORDER, [c for c in STORE_COLUMNS if c != "id"]).select(*STORE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected landed lines, each delivery once."""
+    """Rejected landed lines, each delivery once; damaged records have no delivery id and are all kept."""
     q = _read_batches(spark, IngestPaths(root).quarantine, QUARANTINE_SCHEMA)
-    return q.select("delivery_id", "run_id", "arrived_at", "value", "reason").dropDuplicates(["delivery_id"])
+    return q.select("delivery_id", "run_id", "arrived_at", "value", "reason").distinct()
+
 
+def read_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Current counts, readable while the ingest runs: (run_id, received, last_arrival) of each session.
 
-def compact_store(spark: SparkSession, root: str, new_root: str) -> None:
-    """Rewrite the reduced store as a single batch folder under ``new_root``."""
-    read_store(spark, root).write.mode("errorifexists").parquet(f"{IngestPaths(new_root).store}/batch_id=0")
+    Landing writes each delivery once, so batch counts add up.  How many posts
+    are stored is the count of ``read_store``.
+    """
+    counts = _read_batches(spark, IngestPaths(root).counts, COUNTS_SCHEMA)
+    return counts.groupBy("run_id").agg(F.sum("received").alias("received"), F.max("last_arrival").alias("last_arrival"))
+
+
+def compact_store(spark: SparkSession, root: str) -> bool:
+    """Gather the store in one folder with one row per id; True if readers now use it.
+
+    The new folder takes over by one appended record, and only if it equals the
+    store it replaces.  The batches it holds stay where they are; once no reader
+    uses them any more they may be deleted.
+    """
+    paths = IngestPaths(root)
+    _, through = last_compaction(spark, paths)
+    batches = _read_batches(spark, paths.store, f"{STORE_SCHEMA}, batch_id BIGINT")
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    if newest is None or newest <= through:
+        return False
+    folder = f"through-{newest}-{uuid.uuid4().hex[:12]}"
+    # Batches written meanwhile stay outside: they count as changes since.
+    old = read_store(spark, root)
+    old.write.parquet(f"{paths.compacted}/{folder}")
+    new = spark.read.schema(STORE_SCHEMA).parquet(f"{paths.compacted}/{folder}")
+    if not (old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()):
+        return False
+    spark.createDataFrame([(folder, newest)], "folder string, through_batch bigint").coalesce(1).write.mode("append").json(paths.compactions)
+    return True

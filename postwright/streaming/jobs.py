@@ -4,34 +4,38 @@ batch read of what they wrote."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from postwright.functions.json import accept_repeated_members, json_string, parse_variant
+from postwright.functions.text import contains_any, fold_case
 from postwright.functions.time import bucket_start
 from postwright.operators.judge import judge_landed
+from postwright.operators.tracking import FOLDED, VARIANT, land_tracked
 from postwright.plans import feed as fd
 from postwright.session import job_dir
 from postwright.sources.landing import read_landing_stream, write_landing
-from postwright.sources.tables import read_feed_stream
+from postwright.sources.tables import read_feed_stream, read_table
 from postwright.streaming.counts import read_keyed_counts, start_keyed_counts
-from postwright.streaming.ingest import (POLL_INTERVAL, landing_stream, read_quarantine, read_store, start_ingest,
+from postwright.streaming.ingest import (POLL_INTERVAL, Filter, compact_store, read_quarantine, read_store, start_ingest,
                                          start_landing)
 
+# Feed files that one micro-batch takes, so that a backlog is worked off in batches of bounded size.
+FILES_PER_BATCH = 8
+# Parts, by arrival minute, in which landed deliveries appear where a job runs across several restarts.
+SLICES = 4
+
 
-def _drain(q) -> None:
+def drain(q: StreamingQuery) -> None:
     """Let a query process what is available, then stop it."""
     try:
         q.processAllAvailable()
     finally:
         q.stop()
-    if q.exception() is not None:
-        raise q.exception()
-
-
-def _await(q) -> None:
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
 
 
 def ingest_landing_to_store(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -39,8 +43,7 @@ def ingest_landing_to_store(spark: SparkSession, folder: str, work: str | None =
     work = work or job_dir(spark, "ingest")
     landing = f"{work}/landing"
     write_landing(fd.landed(spark, folder), landing)
-    q = start_ingest(spark, landing, f"{work}/ingest", fd.keywords(spark, folder), trigger=POLL_INTERVAL)
-    _drain(q)
+    drain(start_ingest(spark, landing, f"{work}/ingest", fd.keywords(spark, folder), trigger=POLL_INTERVAL))
     return read_store(spark, f"{work}/ingest")
 
 
@@ -51,35 +54,147 @@ def quarantine_rejects(spark: SparkSession, folder: str, work: str | None = None
     return read_quarantine(spark, f"{work}/ingest")
 
 
-def feed_to_store_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Raw feed to landing folders to store as two chained streaming queries."""
+def feed_to_store_stream(spark: SparkSession, folder: str, work: str | None = None,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Raw feed to landing folders to store: landing and ingest run side by side until the feed has passed."""
     work = work or job_dir(spark, "feed_to_store")
     landing = f"{work}/landing"
-    raw = read_feed_stream(spark, folder)
-    _await(start_landing(raw, fd.phrases(spark, folder), landing, f"{work}/_landing_checkpoint"))
-    _await(start_ingest(spark, landing, f"{work}/ingest", fd.keywords(spark, folder), trigger=None))
+    write_landing(fd.landed(spark, folder).limit(0), landing)  # the ingest needs a folder to watch
+    lander = start_landing(read_feed_stream(spark, folder, files_per_batch), fd.phrases(spark, folder), landing,
+                           f"{work}/_landing_checkpoint", trigger=POLL_INTERVAL)
+    try:
+        ingest = start_ingest(spark, landing, f"{work}/ingest", fd.keywords(spark, folder))
+        try:
+            lander.processAllAvailable()
+        finally:
+            drain(ingest)
+    finally:
+        lander.stop()
     return read_store(spark, f"{work}/ingest")
 
 
+def land_in_slices(spark: SparkSession, folder: str, landing: str, slices: int = SLICES) -> Iterator[int]:
+    """Land the feed by arrival minute, in parts; yields each part's number once it is there."""
+    path = f"{landing}-all"
+    minutes = [r["minute"] for r in fd.landed(spark, folder).select("minute").distinct().orderBy("minute").collect()]
+    fd.landed(spark, folder).select("delivery_id", "run_id", "arrived_at", "value", "minute").write.parquet(path)
+    landed = spark.read.parquet(path)
+    size = -(-len(minutes) // slices)
+    for s in range(slices):
+        part = minutes[s * size:(s + 1) * size]
+        write_landing(landed.where(F.col("minute").between(part[0], part[-1])) if part else landed.limit(0), landing)
+        yield s
+
+
 def read_landing_stream_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Watch the landing folders and copy each landed line once, with its minute, to a table.
 
-    The query is stopped and restarted on the same checkpoint; the restart
-    reads no file twice.
+    Files arrive in parts, some while the query runs and some while it is
+    stopped; it resumes from its checkpoint and reads no file twice.
     """
     work = work or job_dir(spark, "read_landing")
+    landing, query = f"{work}/landing", None
+    for part in land_in_slices(spark, folder, landing):
+        if query is None:
+            query = (read_landing_stream(spark, landing).select("minute", "value").writeStream.format("parquet")
+                     .option("checkpointLocation", f"{work}/_checkpoint").trigger(processingTime=POLL_INTERVAL).start(f"{work}/lines"))
+        query.processAllAvailable()
+        if part % 2:
+            query.stop()
+            query = None
+    if query is not None:
+        drain(query)
+    return spark.read.parquet(f"{work}/lines").select("minute", "value")
+
+
+def ingest_restart_resume(spark: SparkSession, folder: str, work: str | None = None,
+                          interrupt: Callable[[int], None] | None = None) -> DataFrame:
+    """Ingest landed data across stops and restarts on one checkpoint.
+
+    The ingest is started anew for each part that lands.  ``interrupt`` is
+    called after a batch is written and before it is recorded; whatever it
+    raises ends the query, as a lost driver would, and the next start replays the batch.
+    """
+    work = work or job_dir(spark, "restart")
+    landing, root, keywords = f"{work}/landing", f"{work}/ingest", fd.keywords(spark, folder)
+
+    def default_interrupt(batch_id: int) -> None:
+        if batch_id == 1:
+            raise InterruptedError("stopped after a write, to resume from the checkpoint")
+
+    for part in land_in_slices(spark, folder, landing):
+        first = interrupt or (default_interrupt if part == 1 else None)
+        try:
+            start_ingest(spark, landing, root, keywords, trigger=None, on_batch_written=first).awaitTermination()
+        except StreamingQueryException as e:
+            if "InterruptedError" not in str(e):
+                raise
+            start_ingest(spark, landing, root, keywords, trigger=None).awaitTermination()
+    return read_store(spark, root)
+
+
+def compacted_store(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Ingest in parts, gathering the store's changes in one folder half way and at the end."""
+    work = work or job_dir(spark, "compaction")
+    landing, root = f"{work}/landing", f"{work}/ingest"
+    for part in land_in_slices(spark, folder, landing):
+        start_ingest(spark, landing, root, fd.keywords(spark, folder), trigger=None).awaitTermination()
+        if part in (1, SLICES - 1):
+            compact_store(spark, root)
+    return read_store(spark, root)
+
+
+def full_text_filter(keywords: list[str]) -> Filter:
+    """Keeps deliveries without a keyword in their text or in the full text of a long post."""
+    def keep(valid: DataFrame) -> DataFrame:
+        full = fold_case(json_string(F.col(VARIANT), "$.extended_tweet.full_text"))
+        return valid.where(~contains_any(F.col(FOLDED), keywords) & ~F.coalesce(contains_any(full, keywords), F.lit(False)))
+
+    return keep
+
+
+def full_text_exclusion_ingest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The streaming ingest with a filter on the whole post: keywords in a long post's full text exclude it too."""
+    work = work or job_dir(spark, "full_text")
     landing = f"{work}/landing"
     write_landing(fd.landed(spark, folder), landing)
-    out, ckpt = f"{work}/lines", f"{work}/_checkpoint"
-    for _ in range(2):
-        q = (read_landing_stream(spark, landing).select("minute", "value").writeStream.format("parquet")
-             .option("checkpointLocation", ckpt).trigger(processingTime=POLL_INTERVAL).start(out))
-        _drain(q)
-    return spark.read.parquet(out).select("minute", "value")
+    start_ingest(spark, landing, f"{work}/ingest", full_text_filter(fd.keywords(spark, folder)), trigger=None).awaitTermination()
+    full = json_string(parse_variant(F.col("value")), "$.extended_tweet.full_text")
+    return read_store(spark, f"{work}/ingest").select("id", "delivery_id", "arrived_at", F.coalesce(full, "text").alias("full_text"))
+
+
+def landing_backfill(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Land a late backfill into the running ingest, and tell what became of each post in it.
+
+    Deliveries that the feed already has are left out.  The store orders
+    versions by receipt time, so a recovered older version never replaces a newer one.
+    """
+    work = work or job_dir(spark, "backfill")
+    landing, root = f"{work}/landing", f"{work}/ingest"
+    keywords = fd.keywords(spark, folder)
+    write_landing(fd.landed(spark, folder), landing)
+    start_ingest(spark, landing, root, keywords, trigger=None).awaitTermination()
+    before = read_store(spark, root).select("id", F.col("delivery_id").alias("previous_delivery_id"))
+    before.write.parquet(f"{work}/before")
+
+    known = fd.feed(spark, folder).select("delivery_id")
+    recovered = read_table(spark, folder, "post_backfill").join(known, "delivery_id", "left_anti")
+    late = land_tracked(recovered, fd.phrases(spark, folder))
+    write_landing(late, landing)
+    start_ingest(spark, landing, root, keywords, trigger=None).awaitTermination()
+
+    kept = judge_landed(late, keywords).where("kept").groupBy("id").agg(F.count_distinct("delivery_id").alias("backfilled"))
+    after = read_store(spark, root).select("id", F.col("delivery_id").alias("stored_delivery_id"), F.col("arrived_at").alias("stored_arrived_at"))
+    outcome = (F.when(F.col("previous_delivery_id").isNull(), "inserted")
+               .when(F.col("previous_delivery_id") != F.col("stored_delivery_id"), "replaced").otherwise("older"))
+    return (kept.join(after, "id").join(spark.read.parquet(f"{work}/before"), "id", "left")
+            .select("id", "backfilled", "previous_delivery_id", "stored_delivery_id", "stored_arrived_at", outcome.alias("outcome")))
 
 
 def _judged_stream(spark: SparkSession, folder: str) -> DataFrame:
-    landed = landing_stream(read_feed_stream(spark, folder), fd.phrases(spark, folder))
+    """The streamed feed, judged in one parse; copies of a delivery are still there."""
+    accept_repeated_members(spark)
+    landed = land_tracked(read_feed_stream(spark, folder, FILES_PER_BATCH), fd.phrases(spark, folder), keep_variant=True)
     return judge_landed(landed, fd.keywords(spark, folder))
 
 
@@ -87,8 +202,7 @@ def kept_per_minute_stream(spark: SparkSession, folder: str, work: str | None =
     """Per arrival minute, kept deliveries and distinct kept ids, maintained as the feed streams."""
     work = work or job_dir(spark, "kept_per_minute")
     kept = _judged_stream(spark, folder).where(F.col("kept")).select("delivery_id", "minute", "id")
-    _await(start_keyed_counts(kept, ["minute", "id"], [F.count(F.lit(1)).alias("n")], f"{work}/counts",
-                              f"{work}/_checkpoint"))
+    start_keyed_counts(kept, ["minute", "id"], [F.count(F.lit(1)).alias("n")], f"{work}/counts", f"{work}/_checkpoint").awaitTermination()
     c = read_keyed_counts(spark, f"{work}/counts", ["minute", "id"], ["n"])
     return c.groupBy("minute").agg(F.sum("n").cast("bigint").alias("kept"), F.count(F.lit(1)).alias("distinct_ids"))
 
@@ -99,7 +213,7 @@ def author_window_counts_stream(spark: SparkSession, folder: str, work: str | No
     kept = _judged_stream(spark, folder).where(F.col("kept")).select(
         "delivery_id", bucket_start(F.col("arrived_at"), 300).alias("window_start"), "user_id", "id")
     keys = ["window_start", "user_id", "id"]
-    _await(start_keyed_counts(kept, keys, [F.count(F.lit(1)).alias("n")], f"{work}/counts", f"{work}/_checkpoint"))
+    start_keyed_counts(kept, keys, [F.count(F.lit(1)).alias("n")], f"{work}/counts", f"{work}/_checkpoint").awaitTermination()
     c = read_keyed_counts(spark, f"{work}/counts", keys, ["n"])
     return c.groupBy("window_start", "user_id").agg(F.sum("n").cast("bigint").alias("deliveries"),
                                                     F.count(F.lit(1)).alias("distinct_ids"))
@@ -108,12 +222,10 @@ def author_window_counts_stream(spark: SparkSession, folder: str, work: str | No
 def session_counts_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Landed deliveries per session kept in checkpointed state, across a stop and a restart."""
     work = work or job_dir(spark, "session_counts")
+    accept_repeated_members(spark)
     for _ in range(2):
-        landed = landing_stream(read_feed_stream(spark, folder), fd.phrases(spark, folder))
-        _await(start_keyed_counts(landed, ["run_id"], [F.count(F.lit(1)).alias("received"),
-                                                       F.max("arrived_at").alias("last_arrival")],
-                                  f"{work}/counts", f"{work}/_checkpoint"))
+        landed = (land_tracked(read_feed_stream(spark, folder, FILES_PER_BATCH), fd.phrases(spark, folder))
+                  .select("delivery_id", "run_id", "arrived_at"))
+        start_keyed_counts(landed, ["run_id"], [F.count(F.lit(1)).alias("received"), F.max("arrived_at").alias("last_arrival")],
+                           f"{work}/counts", f"{work}/_checkpoint").awaitTermination()
     return read_keyed_counts(spark, f"{work}/counts", ["run_id"], ["received", "last_arrival"])
-
-
-

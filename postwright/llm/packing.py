@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from postwright.llm.arrow import map_partitions, rename
 from postwright.llm.tables import read_documents
-from postwright.llm.tokens import encoder, tokenizer_path
+from postwright.llm.tokens import TextEncoder, encoder, tokenizer_path
 
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 64 * 2048
@@ -144,7 +144,8 @@ COLUMNS = ("key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset
 
 
 def pack_documents(texts: DataFrame, vocabulary: str, end_id: int, tiers: tuple[int, ...] = TIERS,
-                   step_tokens: int = STEP_TOKENS, key: str = "doc_id", text: str = "text") -> DataFrame:
+                   step_tokens: int = STEP_TOKENS, key: str = "doc_id", text: str = "text",
+                   keep_encoder: bool = True) -> DataFrame:
     """One row per piece of a document in a sequence.
 
     Columns: the key; ``start`` (ids of its document before it), ``length``,
@@ -158,6 +159,9 @@ def pack_documents(texts: DataFrame, vocabulary: str, end_id: int, tiers: tuple[
     packed each, null keys pass through, other columns are ignored, and an
     empty table gives an empty result.  Sequence and step numbers are unique
     within one result, not consecutive.
+
+    Worker processes keep the encoder, and the pieces it remembers, for their
+    next task; without ``keep_encoder`` they free that memory for other work.
     """
     if any(t & (t - 1) for t in tiers) or step_tokens % max(tiers):
         raise ValueError("tiers must be powers of two and step_tokens a multiple of the largest")
@@ -174,8 +178,9 @@ def pack_documents(texts: DataFrame, vocabulary: str, end_id: int, tiers: tuple[
                 rows, packer.rows = packer.rows[:OUTPUT_PIECES], packer.rows[OUTPUT_PIECES:]
                 yield dict(zip(COLUMNS, zip(*rows), strict=True))
 
+        encode = (encoder if keep_encoder else TextEncoder)(vocabulary).encode_column
         for batch in batches:
-            ids = encoder(vocabulary).encode_column(batch["text"])
+            ids = encode(batch["text"])
             for k, i in zip(batch["key"], ids, strict=True):
                 packer.add(k.as_py(), i + end)
                 if packer.waiting_tokens > WAITING_TOKENS or len(packer.waiting) > WAITING_PIECES:
@@ -192,8 +197,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing_table(read_documents(spark, folder))
 
 
-def packing_table(documents: DataFrame) -> DataFrame:
+def packing_table(documents: DataFrame, keep_encoder: bool = True) -> DataFrame:
     """The pieces of ``documents`` packed with the 49k word vocabulary, ids replaced by their CRC-32."""
-    pieces = pack_documents(documents, tokenizer_path("word_bpe_49k.json"), end_id=1)
+    pieces = pack_documents(documents, tokenizer_path("word_bpe_49k.json"), end_id=1, keep_encoder=keep_encoder)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset", "context", "step_id")

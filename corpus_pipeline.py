@@ -56,7 +56,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each token of the remaining documents lies in the training sequences."""
-    return packing_table(docs)
+    return packing_table(docs, keep_encoder=False)
 
 
 STAGES = [

@@ -11,6 +11,7 @@ from postwright.operators.cleanup import clean_raw
 from postwright.operators.tracking import VARIANT, with_variant
 from postwright.plans import feed as fd
 from postwright.plans.ingest import merged_store
+from postwright.session import job_dir
 
 DEFAULT_NEEDLE = "kv_fanfeed_bot"
 
@@ -56,13 +57,30 @@ def shadowed_updates(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("excluded_versions"))
 
 
-def deleted_posts_in_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Posts announced deleted by feed notices that the merged document store still holds."""
+def announced_deletions(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, notices, last_notice_at) of every post that the feed announced as deleted."""
     clean = with_variant(clean_raw(fd.feed(spark, folder)))
     notices = clean.select("delivery_id", "arrived_at", json_long(F.col(VARIANT), "$.delete.status.id").alias("id"))
     notices = notices.where(F.col("id").isNotNull())
-    per_id = notices.groupBy("id").agg(F.count_distinct("delivery_id").alias("notices"),
-                                       F.max("arrived_at").alias("last_notice_at"))
+    return notices.groupBy("id").agg(F.count_distinct("delivery_id").alias("notices"), F.max("arrived_at").alias("last_notice_at"))
+
+
+def purge_deleted_posts(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """The merged document store without the posts that the feed announced as deleted.
+
+    The deletions are recorded beside the store, in ``<table>-deletions``.  A
+    deletion is final: whatever is merged, later versions included, is checked against the record.
+    """
+    path = table_path or job_dir(spark, "purged_store")
+    announced_deletions(spark, folder).write.parquet(f"{path}-deletions")
+    deleted = spark.read.parquet(f"{path}-deletions").select(F.col("id").cast("string").alias("doc_key"))
+    merged_store(spark, folder).join(deleted, "doc_key", "left_anti").select("doc_key", "body").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def deleted_posts_in_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts announced deleted by feed notices that the merged document store still holds."""
+    per_id = announced_deletions(spark, folder)
     store = merged_store(spark, folder).select("doc_key", "origin")
     return per_id.join(store, per_id["id"].cast("string") == store["doc_key"]).select(
         "id", "notices", "last_notice_at", "origin")

@@ -153,3 +153,38 @@ def collector_run_report(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("deliveries"), F.lit(0)).cast("bigint").alias("deliveries"),
         F.coalesce(F.col("received"), F.lit(0)).cast("bigint").alias("landed"),
         seconds_between(F.col("next_start"), F.col("ended_at")).alias("gap_s"))
+
+
+def store_growth_per_run(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Documents that each collector session added to the existing store and replaced in it, and the store's size afterwards.
+
+    A delivery adds a document when its key is new.  The size after a run is
+    counted from totals of earlier minutes, plus what came within the minute of
+    its last kept delivery, so no task orders the whole feed.
+    """
+    existing = read_table(spark, folder, STORE).select("doc_key")
+    path = table_path or job_dir(spark, "store_growth")
+    fd.once(fd.judged(spark, folder).where("kept"), "delivery_id", "run_id", "id", "arrived_at", "minute").write.parquet(f"{path}-kept")
+    order = F.struct("arrived_at", "delivery_id")
+    kept = spark.read.parquet(f"{path}-kept").withColumn("at", order)
+    added = (kept.groupBy("id").agg(F.min(F.struct("at", "run_id", "minute")).alias("f")).select("id", "f.*")
+             .withColumn("doc_key", F.col("id").cast("string")).join(existing, "doc_key", "left_anti"))
+    new = added.groupBy("run_id").agg(F.count(F.lit(1)).alias("new_documents"))
+    touched = kept.select("run_id", "id").distinct()
+    replaced = (touched.join(added.select("run_id", "id"), ["run_id", "id"], "left_anti")
+                .groupBy("run_id").agg(F.count(F.lit(1)).alias("replaced_documents")))
+
+    per_minute = added.groupBy("minute").agg(F.count(F.lit(1)).alias("n")).unionByName(
+        kept.select("minute", F.lit(0).cast("bigint").alias("n")).distinct()).groupBy("minute").agg(F.sum("n").alias("n"))
+    through = running_sums(per_minute, "minute", ["n"], F.substring("minute", 1, 10))
+    ends = kept.groupBy("run_id").agg(F.max(F.struct("at", "minute")).alias("l")).select("run_id", F.col("l.at").alias("end"), "l.minute")
+    later = (ends.join(added.select("minute", "at"), "minute").where(F.col("at") > F.col("end"))
+             .groupBy("run_id").agg(F.count(F.lit(1)).alias("later")))
+    size = (ends.join(through, "minute").join(later, "run_id", "left")
+            .select("run_id", (F.lit(existing.count()) + F.col("n_running") - F.coalesce("later", F.lit(0))).alias("documents_after")))
+
+    runs = read_table(spark, folder, RUNS).select("run_id")
+    out = runs.join(new, "run_id", "left").join(replaced, "run_id", "left").join(size, "run_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("new_documents", "replaced_documents")]
+    out.select("run_id", *counts, F.col("documents_after").cast("bigint").alias("documents_after")).write.parquet(path)
+    return spark.read.parquet(path)

@@ -8,6 +8,8 @@ job that Catalyst optimises end to end.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,12 +57,15 @@ def once(df: DataFrame, *cols: str) -> DataFrame:
     return df.select(*cols).dropDuplicates(["delivery_id"])
 
 
-def store_of(judged_df: DataFrame) -> DataFrame:
-    """Latest kept delivery per id, by arrived_at then delivery_id."""
+def store_of(judged_df: DataFrame, columns: Sequence[str] = STORE_COLUMNS) -> DataFrame:
+    """Latest kept delivery per id, by arrived_at then delivery_id.
+
+    Only ``columns`` are shuffled, so a report names those it needs.
+    """
     kept = judged_df.where(F.col("kept"))
-    return latest_by_key(kept, "id", ARRIVAL_ORDER, [c for c in STORE_COLUMNS if c != "id"]).select(*STORE_COLUMNS)
+    return latest_by_key(kept, "id", ARRIVAL_ORDER, [c for c in columns if c != "id"]).select(*columns)
 
 
-def store(spark: SparkSession, folder: str) -> DataFrame:
+def store(spark: SparkSession, folder: str, columns: Sequence[str] = STORE_COLUMNS) -> DataFrame:
     """The store after ingesting the whole feed, computed in one batch."""
-    return store_of(judged(spark, folder))
+    return store_of(judged(spark, folder), columns)

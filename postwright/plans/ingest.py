@@ -69,7 +69,7 @@ def latest_post_per_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored post as a document key plus a JSON body."""
-    return to_documents(fd.store(spark, folder), "id", exclude=["value"])
+    return to_documents(fd.store(spark, folder, [c for c in fd.STORE_COLUMNS if c != "value"]), "id")
 
 
 def partition_posts_by_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +81,7 @@ def partition_posts_by_id(spark: SparkSession, folder: str) -> DataFrame:
 def merge_feed_into_store(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Upsert the feed's stored posts into the existing document store and write the result."""
     existing = read_table(spark, folder, STORE).select("doc_key", "body")
-    incoming = fd.store(spark, folder).select(F.col("id").cast("string").alias("doc_key"), F.col("value").alias("body"))
+    incoming = fd.store(spark, folder, ["id", "value"]).select(F.col("id").cast("string").alias("doc_key"), F.col("value").alias("body"))
     merged = merge_documents(existing, incoming)
     path = table_path or job_dir(spark, "merged_store")
     merged.write.mode("overwrite").parquet(path)
@@ -91,7 +91,7 @@ def merge_feed_into_store(spark: SparkSession, folder: str, table_path: str | No
 def merged_store(spark: SparkSession, folder: str) -> DataFrame:
     """The merged document store as a plan, without writing it."""
     existing = read_table(spark, folder, STORE).select("doc_key", "body")
-    incoming = fd.store(spark, folder).select(F.col("id").cast("string").alias("doc_key"), F.col("value").alias("body"))
+    incoming = fd.store(spark, folder, ["id", "value"]).select(F.col("id").cast("string").alias("doc_key"), F.col("value").alias("body"))
     return merge_documents(existing, incoming)
 
 

@@ -3,29 +3,29 @@ learned classifier that can take the keyword rule's place in the ingest.
 
 Labels are the majority of each post's non-null judgements, exact repeated
 rows counted once, ties left unlabelled.  A post is the latest non-rejected
-landed delivery of its id.  The classifier is a Spark ML pipeline (tokens,
-hashed term frequencies, IDF, logistic regression) trained on the executors.
-
-Scores for labelled posts are cross-fitted: labelled ids are split into
-folds by a hash of the id, and each fold is scored by a model trained on the
-other folds only, so no post is ever scored by a model that saw its own
-label, whichever subset is held out for evaluation.  Unlabelled posts are
-scored by the model trained on all labels, which is saved for later batches.
+landed delivery of its id.  The classifier is a logistic regression on hashed
+words, trained on the executors.
+
+Labelled posts are scored by models that did not see their label: labelled ids
+are split into folds by a hash of the id, and each fold is scored by a model
+trained on the other folds.  Labels that a caller holds out are in no fold.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postwright.functions.text import fold_case
 from postwright.operators.latest import latest_by_key
 from postwright.plans import feed as fd
-from postwright.session import job_dir, shared_dir
+from postwright.session import job_dir
+from postwright.sources.landing import write_landing
 from postwright.sources.tables import LABELS, read_table
+from postwright.streaming.ingest import Filter, read_store, start_ingest
 
 FOLDS = 5
 SEED = 42
@@ -41,9 +41,9 @@ def majority_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest non-rejected landed delivery per id: id, text, excluded, value."""
+    """Latest non-rejected landed delivery per id: id, text, excluded."""
     j = fd.judged(spark, folder).where(F.col("reason").isNull())
-    return latest_by_key(j, "id", fd.ARRIVAL_ORDER, ["text", "excluded", "value"])
+    return latest_by_key(j, "id", fd.ARRIVAL_ORDER, ["text", "excluded"])
 
 
 def keyword_rule_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,71 +62,70 @@ def keyword_rule_quality(spark: SparkSession, folder: str) -> DataFrame:
                     ratio(F.col("tp") + F.col("tn"), F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("accuracy"))
 
 
-def topic_pipeline() -> Pipeline:
-    """Words of the folded post text as hashed binary features, then logistic regression."""
-    doc = SQLTransformer(statement="SELECT *, lower(coalesce(text, '')) AS doc FROM __THIS__")
-    tok = RegexTokenizer(inputCol="doc", outputCol="words", pattern=r"[^\p{L}\p{N}#@']+", gaps=True, toLowercase=False)
-    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES, binary=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=30, regParam=0.03)
-    return Pipeline(stages=[doc, tok, tf, lr])
+def word_features(posts: DataFrame) -> DataFrame:
+    """Add ``features``: the words of the folded post text as hashed binary features."""
+    tokens = RegexTokenizer(inputCol="doc", outputCol="words", pattern=r"[^\p{L}\p{N}#@']+", gaps=True, toLowercase=False)
+    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES, binary=True)
+    doc = posts.withColumn("doc", fold_case(F.coalesce("text", F.lit(""))))
+    return hashed.transform(tokens.transform(doc)).drop("doc", "words")
+
+
+def train(labelled: DataFrame) -> LogisticRegressionModel:
+    """A model of ``y`` (1 for music) from ``features``."""
+    return LogisticRegression(featuresCol="features", labelCol="y", maxIter=30, regParam=0.03).fit(labelled)
+
+
+def music_score(posts: DataFrame, model: LogisticRegressionModel, name: str) -> DataFrame:
+    """Add ``name``: the model's probability that a post with ``features`` is about music."""
+    for set_column, suffix in ((model.setProbabilityCol, "p"), (model.setRawPredictionCol, "r"), (model.setPredictionCol, "y")):
+        set_column(f"_{suffix}")
+    return model.transform(posts).withColumn(name, vector_to_array("_p")[1]).drop("_p", "_r", "_y")
 
 
-def _score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    return model.transform(df).select("id", vector_to_array("probability")[1].alias("music_score"))
+def training_labels(spark: SparkSession, folder: str, held_out: DataFrame | None) -> DataFrame:
+    """Majority labels without those of the ``held_out`` ids (column ``id``)."""
+    labels = majority_labels(spark, folder)
+    return labels if held_out is None else labels.join(held_out.select(F.col("id").alias("post_id")), "post_id", "left_anti")
 
 
-def music_topic_classifier(spark: SparkSession, folder: str, model_path: str | None = None,
+def music_topic_classifier(spark: SparkSession, folder: str, held_out: DataFrame | None = None, model_path: str | None = None,
                            folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """A music score in [0, 1] and a judgement for every valid landed post id.
 
-    One model is trained per fold, on the labels of the other folds, and
-    saved under ``model_path/fold=k``.  A labelled post is scored by the model
-    of its own fold; an unlabelled post by the mean of all fold models.
+    Labels of the ``held_out`` ids are never read.  One model is trained per
+    fold, on the labels of the other folds, and saved under
+    ``model_path/fold=k``.  A labelled post is scored by the model of its own
+    fold; any other post by the mean of all fold models.
     """
-    posts = latest_posts(spark, folder).select("id", "text")
-    labels = majority_labels(spark, folder)
-    fold = F.abs(F.xxhash64(F.col("id"), F.lit(seed))) % F.lit(folds)
-    labelled = (posts.join(labels, F.col("id") == F.col("post_id"))
-                .select("id", "text", F.col("label").cast("double").alias("y"), fold.alias("fold")))
-    shared_dir(spark)
-    labelled = labelled.checkpoint(eager=True)
     path = model_path or job_dir(spark, "music_model")
-    models = []
+    fold = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(folds))
+    labels = training_labels(spark, folder, held_out).select(F.col("post_id").alias("id"), F.col("label").cast("double").alias("y"))
+    posts = latest_posts(spark, folder).select("id", "text").join(labels, "id", "left")
+    posts.withColumn("fold", F.when(F.col("y").isNotNull(), fold)).write.parquet(f"{path}/posts")
+    scored = word_features(spark.read.parquet(f"{path}/posts"))
+    labelled = scored.where("y is not null")
     for k in range(folds):
-        m = topic_pipeline().fit(labelled.where(F.col("fold") != k))
-        m.write().overwrite().save(f"{path}/fold={k}")
-        models.append(PipelineModel.load(f"{path}/fold={k}"))
-    cross = None
-    for k, m in enumerate(models):
-        s = _score(m, labelled.where(F.col("fold") == k).select("id", "text"))
-        cross = s if cross is None else cross.unionByName(s)
-    unlabelled = posts.join(labelled.select("id"), "id", "left_anti")
-    mean = None
-    for k, m in enumerate(models):
-        s = _score(m, unlabelled).withColumnRenamed("music_score", f"s{k}")
-        mean = s if mean is None else mean.join(s, "id")
-    mean = mean.select("id", (sum(F.col(f"s{k}") for k in range(folds)) / F.lit(folds)).alias("music_score"))
-    out = cross.unionByName(mean)
-    return out.select("id", F.col("music_score").cast("double").alias("music_score"),
-                      (F.col("music_score") >= 0.5).alias("is_music"))
-
-
-def learned_exclusion_ingest(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """The store with a trained music classifier in place of keyword exclusion.
-
-    Non-rejected landed deliveries are scored by the model trained on all
-    labels; those judged about music are excluded; the latest remaining
-    version of each id is stored.
-    """
-    posts = latest_posts(spark, folder).select("id", "text")
-    labels = majority_labels(spark, folder)
-    labelled = posts.join(labels, F.col("id") == F.col("post_id")).select(
-        "id", "text", F.col("label").cast("double").alias("y"))
-    model = topic_pipeline().fit(labelled)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    j = fd.judged(spark, folder).where(F.col("reason").isNull())
-    cand = j.select(*[c for c in fd.STORE_COLUMNS])
-    scored = model.transform(cand).withColumn("music_score", vector_to_array("probability")[1])
-    kept = scored.where(F.col("music_score") < 0.5).select(*fd.STORE_COLUMNS, "music_score")
-    return latest_by_key(kept, "id", fd.ARRIVAL_ORDER, [c for c in fd.STORE_COLUMNS if c != "id"] + ["music_score"])
+        model = train(labelled.where(F.col("fold") != k))
+        model.save(f"{path}/fold={k}")
+        scored = music_score(scored, model, f"s{k}")
+    scores = [F.col(f"s{k}") for k in range(folds)]
+    own = F.coalesce(*[F.when(F.col("fold") == k, s) for k, s in enumerate(scores)], sum(scores) / F.lit(folds))
+    return scored.select("id", own.alias("music_score")).withColumn("is_music", F.col("music_score") >= 0.5)
+
+
+def not_about_music(model: LogisticRegressionModel) -> Filter:
+    """An ingest filter that keeps the deliveries which the model judges not to be about music."""
+    return lambda valid: music_score(word_features(valid), model, "music_score").where("music_score < 0.5")
+
+
+def learned_exclusion_ingest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The streaming ingest with a trained music classifier in place of keyword exclusion, and each stored post's score."""
+    work = work or job_dir(spark, "learned_exclusion")
+    labels = majority_labels(spark, folder).select(F.col("post_id").alias("id"), F.col("label").cast("double").alias("y"))
+    latest_posts(spark, folder).select("id", "text").join(labels, "id").write.parquet(f"{work}/labelled")
+    model = train(word_features(spark.read.parquet(f"{work}/labelled")))
+    model.save(f"{work}/model")
+    write_landing(fd.landed(spark, folder), f"{work}/landing")
+    start_ingest(spark, f"{work}/landing", f"{work}/ingest", not_about_music(model), trigger=None).awaitTermination()
+    store = read_store(spark, f"{work}/ingest")
+    return music_score(word_features(store), model, "music_score").select(*fd.STORE_COLUMNS, "music_score")

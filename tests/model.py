@@ -40,10 +40,10 @@ def terms(folder: str, role: str) -> list[str]:
     return sorted(x for x in out if x)
 
 
-def deliveries(folder: str) -> list[dict]:
-    """One dict per delivery_id, cleaned; null values dropped."""
-    f = load(folder, "post_feed")
-    seen, out = set(), []
+def deliveries(folder: str, table: str = "post_feed", known: frozenset = frozenset()) -> list[dict]:
+    """One dict per delivery_id that is not ``known``, cleaned; null values dropped."""
+    f = load(folder, table)
+    seen, out = set(known), []
     for d, r, a, v in zip(f["delivery_id"], f["run_id"], f["arrived_at"], f["value"]):
         if v is None or d in seen:
             continue
@@ -52,10 +52,10 @@ def deliveries(folder: str) -> list[dict]:
     return out
 
 
-def landed(folder: str) -> list[dict]:
+def landed(folder: str, source: list[dict] | None = None) -> list[dict]:
     ph = terms(folder, "track")
     out = []
-    for d in deliveries(folder):
+    for d in deliveries(folder) if source is None else source:
         o = parse_object(d["value"])
         if o is None or not isinstance(o.get("text"), str):
             continue
@@ -65,10 +65,10 @@ def landed(folder: str) -> list[dict]:
     return out
 
 
-def judged(folder: str) -> list[dict]:
+def judged(folder: str, source: list[dict] | None = None) -> list[dict]:
     kw = terms(folder, "exclude")
     out = []
-    for d in landed(folder):
+    for d in landed(folder, source):
         o = d["obj"]
         if "id" not in o or o["id"] is None:
             reason = "missing_id"
@@ -368,3 +368,206 @@ def q_session_counts(f):
 
 def q_read_landing(f):
     return [{"minute": d["minute"], "value": d["value"]} for d in landed(f)]
+
+
+def order(d):
+    return d["arrived_at"], d["delivery_id"]
+
+
+def kept(f):
+    return sorted((d for d in judged(f) if d["kept"]), key=order)
+
+
+def grouped(rows, key):
+    out = {}
+    for r in rows:
+        out.setdefault(key(r), []).append(r)
+    return out
+
+
+def merged(f):
+    """doc_key to (body, origin)."""
+    s = load(f, "post_store")
+    out = {k: (b, "existing") for k, b in zip(s["doc_key"], s["body"])}
+    return out | {str(i): (d["value"], "feed") for i, d in store(f).items()}
+
+
+def q_merged_store(f):
+    return [{"doc_key": k, "body": b, "origin": o} for k, (b, o) in merged(f).items()]
+
+
+def deletions(f):
+    out = {}
+    for d in deliveries(f):
+        x = parse_object(d["value"]) or {}
+        for name in ("delete", "status", "id"):
+            x = x.get(name) if isinstance(x, dict) else None
+        if is_int64(x):
+            out.setdefault(x, []).append(d["arrived_at"])
+    return out
+
+
+def q_deleted_posts(f):
+    m = merged(f)
+    return [{"id": i, "notices": len(t), "last_notice_at": max(t), "origin": m[str(i)][1]} for i, t in deletions(f).items() if str(i) in m]
+
+
+def q_purged_store(f):
+    gone = {str(i) for i in deletions(f)}
+    return [{"doc_key": k, "body": b} for k, (b, _) in merged(f).items() if k not in gone]
+
+
+def q_redelivery_stats(f):
+    out = []
+    for i, ds in grouped((d for d in judged(f) if d["reason"] is None), lambda d: d["id"]).items():
+        if len(ds) > 1:
+            t = [d["arrived_at"] for d in ds]
+            out.append({"id": i, "versions": len(ds), "first_arrival": min(t), "last_arrival": max(t), "runs": len({d["run_id"] for d in ds}),
+                        "texts": len({d["text"] for d in ds}), "kept_versions": sum(d["kept"] for d in ds)})
+    return out
+
+
+def q_store_changes(f):
+    seen, out = set(), {}
+    for d in kept(f):
+        out.setdefault(d["minute"], [0, 0])[d["id"] in seen] += 1
+        seen.add(d["id"])
+    return [{"minute": m, "inserted": a, "replaced": b} for m, (a, b) in out.items()]
+
+
+def q_shadowed_updates(f):
+    s, out = store(f), []
+    for i, ds in grouped((d for d in judged(f) if d["excluded"]), lambda d: d["id"]).items():
+        later = [d for d in ds if i in s and order(d) > order(s[i])]
+        if later:
+            out.append({"id": i, "stored_delivery_id": s[i]["delivery_id"], "latest_excluded_delivery_id": max(later, key=order)["delivery_id"],
+                        "excluded_versions": len(later)})
+    return out
+
+
+def q_top_hashtags(f, k=20):
+    n = {}
+    for d in store(f).values():
+        e = d["obj"].get("entities")
+        tags = e.get("hashtags") if isinstance(e, dict) else None
+        for t in {fold(h["text"]) for h in tags or [] if isinstance(h, dict) and isinstance(h.get("text"), str)}:
+            n[t] = n.get(t, 0) + 1
+    top = sorted(n.items(), key=lambda x: (-x[1], x[0].encode()))[:k]
+    return [{"rank": r, "hashtag": t, "posts": c} for r, (t, c) in enumerate(top, 1)]
+
+
+def q_retweets(f):
+    s, by = store(f), {}
+    for d in s.values():
+        r = d["obj"].get("retweeted_status")
+        if isinstance(r, dict) and is_int64(r.get("id")):
+            by.setdefault(r["id"], []).append(d["arrived_at"])
+    return [{"original_id": i, "reposts": len(t), "latest_repost_at": max(t), "in_store": i in s} for i, t in by.items()]
+
+
+def q_phrase_hits(f):
+    t = load(f, "watch_terms")
+    entries = [fold(x.strip(CTRL)) for x, r in zip(t["term"], t["role"]) if r == "track" and x is not None]
+    hits = [r["phrases"] for r in q_track_phrases(f)]
+    return [{"phrase": p, "entries": entries.count(p), "deliveries": sum(p in h for h in hits), "only_match": sum(h == [p] for h in hits)}
+            for p in terms(f, "track")]
+
+
+def q_funnel(f):
+    raw = load(f, "post_feed").drop_duplicates("delivery_id")
+    j, first = judged(f), {}
+    for d in kept(f):
+        first.setdefault(d["id"], d["run_id"])
+    out = []
+    for run in load(f, "collector_runs")["run_id"]:
+        mine = [d for d in j if d["run_id"] == run]
+        of_run = raw[raw["run_id"] == run]
+        out.append({"run_id": run, "deliveries": len(of_run), "cleaned": int(of_run["value"].notna().sum()), "landed": len(mine),
+                    "rejected": sum(d["reason"] is not None for d in mine), "excluded": sum(d["excluded"] for d in mine),
+                    "kept": sum(d["kept"] for d in mine), "new_ids": sum(r == run for r in first.values())})
+    return out
+
+
+def q_progress(f, seconds=30):
+    rows = sorted(judged(f), key=order)
+    out = []
+    for w, ds in grouped(rows, lambda d: d["arrived_at"].floor(f"{seconds}s")).items():
+        end = w + pd.Timedelta(seconds=seconds)
+        until = [d for d in rows if d["arrived_at"] < end]
+        run = ds[-1]["run_id"]
+        out.append({"window_end": end, "run_id": run, "total_received": len(until), "session_received": sum(d["run_id"] == run for d in until),
+                    "unique_stored": len({d["id"] for d in until if d["kept"]})})
+    return out
+
+
+def q_lifetime(f):
+    prior = next((int(b) for k, (b, _) in merged(f).items() if k == "received_counter" and b.strip(CTRL).lstrip("+-").isdigit()), 0)
+    posts = sum(k.lstrip("-").isdigit() and parse_object(b.strip(CTRL)) is not None for k, (b, _) in merged(f).items() if b is not None)
+    total = len(landed(f))
+    return [{"prior_received": prior, "total_received": total, "lifetime_received": prior + total, "stored_posts": posts}]
+
+
+def q_store_growth(f):
+    docs, by_run = set(load(f, "post_store")["doc_key"]), {}
+    added = {}
+    for d in kept(f):
+        run = by_run.setdefault(d["run_id"], {"new": 0, "replaced": set()})
+        key = str(d["id"])
+        if key not in docs:
+            docs.add(key)
+            added[key] = d["run_id"]
+            run["new"] += 1
+        elif added.get(key) != d["run_id"]:
+            run["replaced"].add(key)
+        run["after"] = len(docs)
+    return [{"run_id": r, "new_documents": by_run.get(r, {"new": 0})["new"], "replaced_documents": len(by_run.get(r, {}).get("replaced", ())),
+             "documents_after": by_run.get(r, {}).get("after")} for r in load(f, "collector_runs")["run_id"]]
+
+
+def q_backfill(f):
+    late = judged(f, deliveries(f, "post_backfill", frozenset(load(f, "post_feed")["delivery_id"])))
+    before, out = store(f), []
+    for i, ds in grouped((d for d in late if d["kept"]), lambda d: d["id"]).items():
+        old = before.get(i)
+        new = max([*ds, *([old] if old else [])], key=order)
+        out.append({"id": i, "backfilled": len(ds), "previous_delivery_id": old and old["delivery_id"], "stored_delivery_id": new["delivery_id"],
+                    "stored_arrived_at": new["arrived_at"], "outcome": "inserted" if not old else "older" if new is old else "replaced"})
+    return out
+
+
+def q_full_text(f):
+    kw, best = terms(f, "exclude"), {}
+    for d in kept(f):
+        x = d["obj"].get("extended_tweet")
+        full = x.get("full_text") if isinstance(x, dict) and isinstance(x.get("full_text"), str) else d["text"]
+        if not any(k in fold(full) for k in kw):
+            best[d["id"]] = {"id": d["id"], "delivery_id": d["delivery_id"], "arrived_at": d["arrived_at"], "full_text": full}
+    return list(best.values())
+
+
+def written_kind(x):
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", int: "integer", float: "number", type(None): "null"}
+    return names[type(x)]
+
+
+def q_schema_drift(f):
+    by = {}
+    for d in landed(f):
+        for name, x in d["obj"].items():
+            by.setdefault(name, []).append((d["arrived_at"], written_kind(x)))
+    return [{"field": n, "lines": len(v), "first_seen": min(v)[0], "last_seen": max(v)[0], "json_types": sorted({k for _, k in v})}
+            for n, v in by.items()]
+
+
+def q_arrival_lag(f):
+    out = []
+    for m, ds in grouped(kept(f), lambda d: d["minute"]).items():
+        lags = []
+        for d in ds:
+            t = d["obj"].get("timestamp_ms")
+            if is_int64(t) or isinstance(t, str) and t.isascii() and t.isdigit():
+                at = d["arrived_at"]
+                lags.append(((at.tz_localize("UTC") if at.tzinfo is None else at).value // 1000 - int(t) * 1000) / 1e6)
+        out.append({"minute": m, "deliveries": len(ds), "with_lag": len(lags), "avg_lag_s": round(sum(lags) / len(lags), 3) if lags else None,
+                    "max_lag_s": round(max(lags), 3) if lags else None})
+    return out

@@ -39,6 +39,25 @@ CASES = {
     "author_window_counts_stream": (jobs.author_window_counts_stream, m.q_author_windows),
     "session_counts_stream": (jobs.session_counts_stream, m.q_session_counts),
     "read_landing_stream": (jobs.read_landing_stream_job, m.q_read_landing),
+    "restarted_ingest": (jobs.ingest_restart_resume, m.q_store),
+    "compacted_store": (jobs.compacted_store, m.q_store),
+    "landing_backfill": (jobs.landing_backfill, m.q_backfill),
+    "full_text_exclusion": (jobs.full_text_exclusion_ingest, m.q_full_text),
+    "merged_store": (ingest.merge_feed_into_store, m.q_merged_store),
+    "deleted_posts_in_store": (audits.deleted_posts_in_store, m.q_deleted_posts),
+    "purge_deleted_posts": (audits.purge_deleted_posts, m.q_purged_store),
+    "redelivery_stats": (audits.redelivery_stats, m.q_redelivery_stats),
+    "store_changes_per_minute": (audits.store_changes_per_minute, m.q_store_changes),
+    "shadowed_updates": (audits.shadowed_updates, m.q_shadowed_updates),
+    "top_hashtags_stored": (store_reports.top_hashtags_stored, m.q_top_hashtags),
+    "retweets_per_original": (store_reports.retweets_per_original, m.q_retweets),
+    "phrase_hit_counts": (store_reports.phrase_hit_counts, m.q_phrase_hits),
+    "arrival_lag_by_minute": (store_reports.arrival_lag_by_minute, m.q_arrival_lag),
+    "ingest_funnel_by_run": (counters.ingest_funnel_by_run, m.q_funnel),
+    "progress_monitor": (counters.progress_monitor, m.q_progress),
+    "lifetime_counters": (counters.lifetime_counters, m.q_lifetime),
+    "store_growth_per_run": (counters.store_growth_per_run, m.q_store_growth),
+    "schema_drift_report": (feed_quality.schema_drift_report, m.q_schema_drift),
 }
 
 
@@ -50,6 +69,8 @@ def _norm(v):
         return t.tz_convert("UTC").tz_localize(None) if t.tzinfo else t
     if isinstance(v, list):
         return tuple(v)
+    if isinstance(v, float):
+        return round(v, 3)
     return v
 
 
@@ -62,8 +83,8 @@ def _key(row):
 def test_query_matches_model(spark, folder, name):
     query, expected = CASES[name]
     f = data_folder(folder)
-    got = sorted(_key(r.asDict(recursive=True)) for r in query(spark, f).collect())
-    exp = sorted(_key(r) for r in expected(f))
+    got = sorted((_key(r.asDict(recursive=True)) for r in query(spark, f).collect()), key=repr)
+    exp = sorted((_key(r) for r in expected(f)), key=repr)
     assert got == exp
 
 

@@ -111,5 +111,6 @@ def infer_feed_schema(spark: SparkSession, folder: str) -> DataFrame:
     """
     landed = fd.landed(spark, folder, keep_variant=True)
     merged = landed.agg(F.schema_of_variant_agg(F.col(VARIANT)).alias("s"), F.count_distinct("delivery_id").alias("lines"))
-    declared = F.regexp_replace(F.regexp_replace("s", r"\bOBJECT<", "STRUCT<"), r"\bVOID\b", "STRING")
+    columns = F.regexp_extract("s", "^OBJECT<(.*)>$", 1)
+    declared = F.regexp_replace(F.regexp_replace(columns, r"\bOBJECT<", "STRUCT<"), r"\bVOID\b", "STRING")
     return merged.select(declared.alias("schema"), "lines")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from postwright.functions.time import utc_minute
 from postwright.sources.landing import read_landing, write_landing
-from postwright.streaming.ingest import read_quarantine, read_store, start_ingest
+from postwright.streaming import jobs
+from postwright.streaming.ingest import compact_store, read_counts, read_quarantine, read_store, start_ingest
 
 KEYWORDS = ["audio", "band", "genre", "music", "number", "radio", "song", "tour"]
 T0 = dt.datetime(2026, 3, 14, 18, 0, 0)
@@ -74,3 +75,102 @@ def test_store_refuses_other_checkpoint(spark, work):
 def test_minutes_are_utc(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 3, 14, 23, 59, 59, 999999),)], "t timestamp")
     assert df.select(utc_minute(F.col("t"))).first()[0] == "2026-03-14-2359"
+
+
+def _feed(spark, folder, rows, files=3):
+    """rows: (delivery_id, seconds after T0, id, text); a feed table of several files, made up for the test."""
+    import json
+
+    data = [(d, d % 2, T0 + dt.timedelta(seconds=s), json.dumps({"id": i, "text": t})) for d, s, i, t in rows]
+    df = spark.createDataFrame(data, "delivery_id bigint, run_id bigint, arrived_at timestamp, value string")
+    df.repartition(files, "delivery_id").write.parquet(f"{folder}/post_feed.parquet")
+    terms = [(1, "star", "track", T0), (2, "band", "exclude", T0)]
+    spark.createDataFrame(terms, "term_id bigint, term string, role string, added_at timestamp").write.parquet(f"{folder}/watch_terms.parquet")
+
+
+ROWS = [(i, i * 20, i % 25, f"star {i}" + (" band" if i % 7 == 0 else "")) for i in range(60)]
+
+
+def test_feed_of_several_files_streams_from_any_path(spark, work):
+    from postwright.plans.ingest import batch_store
+    from postwright.sources.tables import read_feed_stream
+
+    _feed(spark, work, ROWS)
+    expected = sorted(batch_store(spark, work).collect())
+    for n, folder in enumerate([work, f"file:{work}", f"file://{work}"]):
+        assert read_feed_stream(spark, folder).isStreaming
+        assert sorted(jobs.feed_to_store_stream(spark, folder, f"{work}/job{n}", files_per_batch=1).collect()) == expected
+        assert sum(r.received for r in jobs.session_counts_stream(spark, folder, f"{work}/count{n}").collect()) == len(ROWS)
+
+
+def test_counts_landing_and_quarantine_after_several_batches(spark, work):
+    _feed(spark, work, ROWS)
+    jobs.feed_to_store_stream(spark, work, f"{work}/job", files_per_batch=1)
+    root = f"{work}/job/ingest"
+    assert {r.run_id: r.received for r in read_counts(spark, root).collect()} == {0: 30, 1: 30}
+    assert read_landing(spark, f"{work}/job/landing").count() == 60 and read_quarantine(spark, root).count() == 0
+    assert spark.read.parquet(f"{root}/store").select("batch_id").distinct().count() > 1
+
+
+def test_landed_files_hold_the_lines_themselves(spark, work):
+    import glob
+
+    lines = ['{"id":1,\n"text":"a\\tb"}', '{"id":2,\t"text":"é \\u00e9"}', '{"id": 3, "text": "1.50"}']
+    df = spark.createDataFrame([(i, 1, T0, v) for i, v in enumerate(lines)], "delivery_id bigint, run_id bigint, arrived_at timestamp, value string")
+    landed = df.withColumn("minute", utc_minute("arrived_at"))
+    write_landing(landed.unionAll(landed), f"{work}/landing")
+    written = b"".join(open(f, "rb").read() for f in glob.glob(f"{work}/landing/minute=2026-03-14-1800/*.txt"))
+    assert all(written.count(v.encode()) == 1 for v in lines)
+    assert sorted(read_landing(spark, f"{work}/landing").select(*landed.columns).collect()) == sorted(landed.collect())
+
+
+def test_damaged_records_go_to_the_quarantine(spark, work):
+    _land(spark, f"{work}/landing", [(1, 1, 1, "a")])
+    with open(f"{work}/landing/minute=2026-03-14-1800/damaged.txt", "w") as f:  # made up, as after a torn write
+        f.write("12\tx")
+    _run(spark, f"{work}/landing", f"{work}/ingest")
+    assert _store(spark, f"{work}/ingest") == {1: "a"}
+    assert [(r.delivery_id, r.value, r.reason) for r in read_quarantine(spark, f"{work}/ingest").collect()] == [(None, "12\tx", "malformed")]
+
+
+def test_replaced_checkpoint_is_refused(spark, work):
+    import os
+
+    landing, root = f"{work}/landing", f"{work}/ingest"
+    _land(spark, landing, [(1, 1, 1, "a")])
+    _run(spark, landing, root)
+    os.rename(f"{root}/_checkpoint", f"{work}/moved")
+    with pytest.raises(RuntimeError, match="belongs to the checkpoint"):
+        _run(spark, landing, root)
+    assert _store(spark, root) == {1: "a"}
+
+
+def test_compaction_between_batches(spark, work):
+    landing, root = f"{work}/landing", f"{work}/ingest"
+    assert not compact_store(spark, root)
+    _land(spark, landing, [(1, 1, 1, "a"), (2, 2, 2, "b"), (3, 30, 3, "c")])
+    _run(spark, landing, root)
+    assert compact_store(spark, root) and not compact_store(spark, root)
+    assert _store(spark, root) == {1: "a", 2: "b", 3: "c"}
+    _land(spark, landing, [(4, 4, 2, "new"), (5, 5, 3, "older"), (6, 6, 4, "d")])
+    _run(spark, landing, root)
+    assert _store(spark, root) == {1: "a", 2: "new", 3: "c", 4: "d"}
+    assert compact_store(spark, root)
+    assert _store(spark, root) == {1: "a", 2: "new", 3: "c", 4: "d"}
+
+
+def test_other_errors_are_not_an_empty_store(spark, work):
+    with open(f"{work}/store", "w") as f:
+        f.write("not a table")
+    with pytest.raises(Exception):
+        read_store(spark, work).collect()
+
+
+def test_ingest_with_a_trained_filter(spark, work):
+    from postwright.plans.topic import not_about_music, train, word_features
+
+    texts = [(f"star plays guitar {i}", 1.0) for i in range(20)] + [(f"star eats lunch {i}", 0.0) for i in range(20)]
+    model = train(word_features(spark.createDataFrame(texts, "text string, y double")))
+    _land(spark, f"{work}/landing", [(1, 1, 1, "plays guitar"), (2, 2, 2, "eats lunch"), (3, 3, 1, "lunch")])
+    start_ingest(spark, f"{work}/landing", f"{work}/ingest", not_about_music(model), trigger=None).awaitTermination()
+    assert _store(spark, f"{work}/ingest") == {1: "lunch", 2: "eats lunch"}

@@ -112,5 +112,7 @@ def infer_feed_schema(spark: SparkSession, folder: str) -> DataFrame:
     landed = fd.landed(spark, folder, keep_variant=True)
     merged = landed.agg(F.schema_of_variant_agg(F.col(VARIANT)).alias("s"), F.count_distinct("delivery_id").alias("lines"))
     columns = F.regexp_extract("s", "^OBJECT<(.*)>$", 1)
-    declared = F.regexp_replace(F.regexp_replace(columns, r"\bOBJECT<", "STRUCT<"), r"\bVOID\b", "STRING")
+    declared = columns
+    for written, wanted in ((r"\bOBJECT<", "STRUCT<"), (r"\bVOID\b", "STRING"), (": ", " ")):
+        declared = F.regexp_replace(declared, written, wanted)
     return merged.select(declared.alias("schema"), "lines")

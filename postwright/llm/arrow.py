@@ -22,6 +22,8 @@ def map_partitions(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Ite
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield record_batch(columns, target)
+        # Arrow holds on to freed memory, which the executor's other processes may need.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -34,7 +34,7 @@ PHRASE_WORDS = 10
 # A phrase whose words all occur within so many words is a proximity match.
 NEAR_SPAN = 15
 # Bytes of text in one segment, and about how many phrases are searched in one pass over the index.
-SEGMENT_BYTES = 4_000_000
+SEGMENT_BYTES = 2_000_000
 BLOCK_PHRASES = 100_000
 
 

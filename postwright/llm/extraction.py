@@ -2,9 +2,9 @@
 
 One page alone often misleads: a short article beside a long sidebar, or an
 advert written like a paragraph.  Pages of one host share a template, though.
-Each page scores its containers by the text they hold; the scores are votes
-for the containers' paths of tags and classes, with numbers generalised; and
-every page of the host is then extracted from the winning path.  A page that
+Each page scores its containers by the text they hold and votes for the best
+one's path of tags and classes, with numbers generalised; every page of the
+host is then extracted from the winning path.  A page that
 lacks it falls back to its own best container.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -153,8 +153,8 @@ def parse(page: str) -> tuple[list[Container], list[Block]]:
     return containers, blocks
 
 
-def path_scores(containers: list[Container], blocks: list[Block]) -> dict[str, float]:
-    """Each path's share of the page's scores.
+def best_path(containers: list[Container], blocks: list[Block]) -> str | None:
+    """The path with the highest score on the page, or None for a page without text.
 
     A container's score is the running text inside it, less the more of its
     text lies in links and noise.  Deeper containers, those with the main
@@ -174,16 +174,14 @@ def path_scores(containers: list[Container], blocks: list[Block]) -> dict[str, f
         if good[i]:
             scores[c.path] += (good[i] ** 2 / whole[i] * 1.1 ** min(c.depth, PATH_LEVELS) * (1.3 if heading[i] else 1)
                                * (1.5 if c.tag in ("article", "main") else 1))
-    total = sum(scores.values())
-    return {path: score / total for path, score in scores.items()}
+    return max(scores, key=lambda path: (scores[path], path), default=None)
 
 
 def main_text(page: str | None, host_path: str | None) -> str:
     """The text blocks in the containers at ``host_path``, or else in the page's own best ones, two line breaks apart."""
     containers, blocks = parse(page or "")
     if all(c.path != host_path for c in containers):
-        scores = path_scores(containers, blocks)
-        host_path = max(scores, key=lambda p: (scores[p], p), default="")
+        host_path = best_path(containers, blocks)
     inside = []
     for c in containers:
         inside.append(c.path == host_path or c.parent >= 0 and inside[c.parent])
@@ -203,14 +201,12 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", page
                           F.coalesce(F.lower(F.try_parse_url(pages[url], F.lit("HOST"))), F.lit("")).alias("host"))
 
     def votes(batch: pa.RecordBatch) -> Iterator[dict]:
-        total: dict[tuple[str, str], float] = defaultdict(float)
-        for host, text in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-            for path, share in path_scores(*parse(text.as_py() or "")).items():
-                total[host, path] += share
+        best = (best_path(*parse(text.as_py() or "")) for text in batch["html"])
+        total = Counter((host, path) for host, path in zip(batch["host"].to_pylist(), best, strict=True) if path is not None)
         yield {"host": [h for h, _ in total], "path": [p for _, p in total], "votes": list(total.values())}
 
-    winners = (map_batches(source.select("host", "html"), votes, "host string, path string, votes double")
-               .groupBy("host", "path").agg(F.sum(F.col("votes").cast("decimal(38,9)")).alias("votes"))
+    winners = (map_batches(source.select("host", "html"), votes, "host string, path string, votes bigint")
+               .groupBy("host", "path").agg(F.sum("votes").alias("votes"))
                .groupBy("host").agg(F.max(F.struct("votes", "path"))["path"].alias("path")))
 
     def extract(batch: pa.RecordBatch) -> Iterator[dict]:

@@ -38,8 +38,8 @@ LENGTH = 400
 WINDOW = 128
 GRAM = 24
 # Window starts in one buffer of work, and bits that hold a place in it.
-BUFFER_STARTS = 1 << 20
-PLACE_BITS = 22
+BUFFER_STARTS = 1 << 18
+PLACE_BITS = 20
 
 BASE = 0x9E3779B97F4A7C15
 MIX = 0xD6E8FEB86659FD93

@@ -47,6 +47,8 @@ SHRINKAGE = 0.002
 COUNTERFACTUAL_WEIGHT = 1.0
 # Toxic texts together weigh at least this share of what the others do.
 TOXIC_SHARE = 0.7
+# Share of training examples without words: such a text is clean.
+WORDLESS_SHARE = 0.2
 # Words whose weights one worker process remembers.
 MAX_WORDS = 200_000
 
@@ -88,6 +90,9 @@ def fit(texts: pa.Table) -> tuple[np.ndarray, float]:
         examples.append(example(words, [], label, scale))
         # What the swap changes in the text's features.
         swaps.append(example(others, mentioned, label, scale))
+    wordless = int(WORDLESS_SHARE * len(examples))
+    examples += [example([], [], 0, 1.0)] * wordless
+    swaps += [example([], [], 0, 1.0)] * wordless
     toxic = sum(e.label for e in examples)
     toxic_weight = max(1.0, TOXIC_SHARE * (len(examples) - toxic) / max(toxic, 1))
 

@@ -5,11 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+# Bytes of one batch between Spark and a Python task.  Rows hold whole texts, so 10,000 of them can be large.
+BATCH_BYTES = 4_000_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Make the session cut batches by ``BATCH_BYTES``, which bounds the memory of both sides."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def rename(df: DataFrame, **columns: str) -> DataFrame:
     """Only the named columns, under fixed names: other columns never clash with an operator's own."""
     return df.select(*[df[source].alias(name) for name, source in columns.items()])
@@ -17,6 +26,7 @@ def rename(df: DataFrame, **columns: str) -> DataFrame:
 
 def map_partitions(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str) -> DataFrame:
     """Apply ``work`` to each partition's batches; it gives any number of dictionaries of columns for ``schema``."""
+    bound_batches(df.sparkSession)
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postwright.llm.arrow import bound_batches
 from postwright.llm.labelled import held_out, training_texts
 from postwright.llm.tables import read_documents
 from postwright.sources.tables import read_table
@@ -147,6 +148,7 @@ def quality_scorer(texts: DataFrame, labels: DataFrame, per_class: int = TRAININ
     empty texts are one empty passage.  Without labels every text is scored
     by an untrained model.
     """
+    bound_batches(texts.sparkSession)
     known = labels.where(~held_out(labels[key])).groupBy(F.col(label).cast("int").alias("label")).count().collect()
     counts = {row["label"]: row["count"] for row in known}
     sample = training_texts(texts, labels, label, per_class, key, text)

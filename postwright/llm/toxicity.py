@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postwright.llm.arrow import bound_batches
 from postwright.llm.labelled import held_out, training_texts
 from postwright.llm.tables import read_documents
 from postwright.llm.words import words_of
@@ -122,6 +123,7 @@ def toxicity_scorer(texts: DataFrame, labels: DataFrame, per_class: int = TRAINI
     empty texts get the score of a text without words.  Without labels every
     score is 0.5.
     """
+    bound_batches(texts.sparkSession)
     weights, bias = fit(training_texts(texts, labels, label, per_class, key, text))
     known: dict[bytes, float] = {}
 

@@ -46,31 +46,37 @@ def unique_stored(spark: SparkSession, folder: str) -> DataFrame:
     return kept.agg(F.count_distinct("id").alias("unique_stored"))
 
 
-def lifetime_counters(spark: SparkSession, folder: str) -> DataFrame:
-    """Start-up figures: prior stored count, this feed's received count, their sum, stored posts.
-
-    The three inputs are one-row aggregates; they are unioned and folded into
-    one row, so no join is needed.
-    """
-    store = read_table(spark, folder, STORE)
-    accept_repeated_members(spark)
+def prior_received(documents: DataFrame) -> DataFrame:
+    """One row: the lifetime count that a document store (doc_key, body) had recorded, 0 without a whole number."""
     body = trim_controls(F.col("body"))
-    prior = store.where(F.col("doc_key") == COUNTER_KEY).select(
-        F.when(body.rlike(r"^[+-]?[0-9]+$"), body.try_cast("bigint")).alias("prior"),
-        F.lit(None).cast("bigint").alias("total"), F.lit(None).cast("bigint").alias("posts"))
-    total = total_received(spark, folder).select(
-        F.lit(None).cast("bigint").alias("prior"), F.col("total_received").alias("total"),
-        F.lit(None).cast("bigint").alias("posts"))
-    merged = with_single_value(merged_store(spark, folder), "_value", trim_controls(F.col("body")))
+    counter = F.when((F.col("doc_key") == COUNTER_KEY) & body.rlike(r"^[+-]?[0-9]+$"), body.try_cast("bigint"))
+    return documents.agg(F.coalesce(F.max(counter), F.lit(0)).alias("prior_received"))
+
+
+def stored_posts(documents: DataFrame) -> DataFrame:
+    """One row: how many documents (doc_key, body) are posts, with an id as key and a JSON object as body."""
+    accept_repeated_members(documents.sparkSession)
+    parsed = with_single_value(documents.select("doc_key", "body"), "_value", trim_controls(F.col("body")))
     is_post = F.col("doc_key").rlike(r"^-?[0-9]+$") & is_object(F.col("_value"))
-    posts = merged.agg(F.count(F.when(is_post, 1)).alias("posts")).select(
-        F.lit(None).cast("bigint").alias("prior"), F.lit(None).cast("bigint").alias("total"), "posts")
-    u = prior.unionByName(total).unionByName(posts)
-    r = u.agg(F.coalesce(F.max("prior"), F.lit(0)).alias("prior_received"),
-              F.coalesce(F.max("total"), F.lit(0)).alias("total_received"),
-              F.coalesce(F.max("posts"), F.lit(0)).alias("stored_posts"))
-    return r.select("prior_received", "total_received",
-                    (F.col("prior_received") + F.col("total_received")).alias("lifetime_received"), "stored_posts")
+    return parsed.agg(F.count(F.when(is_post, 1)).alias("stored_posts"))
+
+
+def side_by_side(*rows: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row frames: a union that is folded, so no join is needed."""
+    names = [c for r in rows for c in r.columns]
+    union = None
+    for r in rows:
+        wide = r.select(*[F.col(c) if c in r.columns else F.lit(None).cast("bigint").alias(c) for c in names])
+        union = wide if union is None else union.unionByName(wide)
+    return union.agg(*[F.max(c).alias(c) for c in names])
+
+
+def lifetime_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Start-up figures: prior stored count, this feed's received count, their sum, stored posts."""
+    row = side_by_side(prior_received(read_table(spark, folder, STORE)), total_received(spark, folder),
+                       stored_posts(merged_store(spark, folder)))
+    return row.select("prior_received", "total_received", (F.col("prior_received") + F.col("total_received")).alias("lifetime_received"),
+                      "stored_posts")
 
 
 def progress_monitor(spark: SparkSession, folder: str, every_seconds: int = 30, table_path: str | None = None) -> DataFrame:

@@ -116,3 +116,25 @@ def infer_feed_schema(spark: SparkSession, folder: str) -> DataFrame:
     for written, wanted in ((r"\bOBJECT<", "STRUCT<"), (r"\bVOID\b", "STRING"), (": ", " ")):
         declared = F.regexp_replace(declared, written, wanted)
     return merged.select(declared.alias("schema"), "lines")
+
+
+def publish_minute_logs(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write landed lines as plain log files, one per collector session and minute, with a manifest of their digests.
+
+    Lines are in order of receipt, each as landed and followed by a line feed.
+    The manifest is made from the written files and fails if a file's size
+    differs from that of its lines.
+    """
+    path = path or job_dir(spark, "minute_logs")
+    landed = fd.once(fd.landed(spark, folder), "delivery_id", "run_id", "arrived_at", "minute", "value")
+    landed.write.parquet(f"{path}/landed")
+    landed = spark.read.parquet(f"{path}/landed")
+    keys = ["run_id", "minute"]
+    (landed.repartition(*keys).sortWithinPartitions(*keys, *fd.ARRIVAL_ORDER).select(*keys, "value")
+     .write.partitionBy(*keys).text(f"{path}/logs"))
+    files = (spark.read.format("binaryFile").schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, run_id BIGINT, minute STRING")
+             .option("pathGlobFilter", "part-*").load(f"{path}/logs").select(*keys, F.col("length").alias("bytes"), F.sha2("content", 256).alias("sha256")))
+    sizes = landed.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("value") + F.lit(1)).alias("size"))
+    whole = F.when(F.col("bytes") == F.col("size"), F.col("bytes")).otherwise(F.raise_error(F.lit("a log file differs from its lines")).cast("bigint"))
+    sizes.join(files, keys, "left").select(*keys, "lines", whole.alias("bytes"), "sha256").write.parquet(f"{path}/manifest")
+    return spark.read.parquet(f"{path}/manifest")

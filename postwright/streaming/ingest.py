@@ -177,7 +177,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, keep: Filt
         kept = keep(judged.where(F.col("reason").isNull()))
         changes = latest_by_key(kept, "id", ARRIVAL_ORDER, [c for c in STORE_COLUMNS if c != "id"]).select(*STORE_COLUMNS)
         changes.write.mode("overwrite").parquet(f"{paths.store}/{part}")
-        (judged.groupBy("run_id").agg(F.count_distinct("delivery_id").alias("received"), F.max("arrived_at").alias("last_arrival"))
+        (judged.groupBy("run_id").agg(F.count_distinct("delivery_id").alias("received"),
+                                      F.max(F.struct(*ARRIVAL_ORDER)).alias("latest"))
          .write.mode("overwrite").parquet(f"{paths.counts}/{part}"))
     finally:
         judged.unpersist()
@@ -218,7 +219,7 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 STORE_SCHEMA = ("id BIGINT, text STRING, user_id BIGINT, screen_name STRING, lang STRING, delivery_id BIGINT, "
                 "arrived_at TIMESTAMP, value STRING")
 QUARANTINE_SCHEMA = "delivery_id BIGINT, run_id BIGINT, arrived_at TIMESTAMP, value STRING, reason STRING"
-COUNTS_SCHEMA = "run_id BIGINT, received BIGINT, last_arrival TIMESTAMP"
+COUNTS_SCHEMA = "run_id BIGINT, received BIGINT, latest STRUCT<arrived_at: TIMESTAMP, delivery_id: BIGINT>"
 
 
 def last_compaction(spark: SparkSession, paths: IngestPaths) -> tuple[str | None, int]:
@@ -245,13 +246,14 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Current counts, readable while the ingest runs: (run_id, received, last_arrival) of each session.
+    """Current counts, readable while the ingest runs: (run_id, received, latest) of each session,
+    the latest delivery given by receipt time and id.
 
     Landing writes each delivery once, so batch counts add up.  How many posts
     are stored is the count of ``read_store``.
     """
     counts = _read_batches(spark, IngestPaths(root).counts, COUNTS_SCHEMA)
-    return counts.groupBy("run_id").agg(F.sum("received").alias("received"), F.max("last_arrival").alias("last_arrival"))
+    return counts.groupBy("run_id").agg(F.sum("received").alias("received"), F.max("latest").alias("latest"))
 
 
 def compact_store(spark: SparkSession, root: str) -> bool:

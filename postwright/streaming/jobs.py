@@ -4,6 +4,7 @@ batch read of what they wrote."""
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 
 from pyspark.errors import StreamingQueryException
@@ -14,15 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from postwright.functions.json import accept_repeated_members, json_string, parse_variant
 from postwright.functions.text import contains_any, fold_case
 from postwright.functions.time import bucket_start
+from postwright.operators.documents import merge_documents
 from postwright.operators.judge import judge_landed
 from postwright.operators.tracking import FOLDED, VARIANT, land_tracked
 from postwright.plans import feed as fd
+from postwright.plans.counters import prior_received, side_by_side, stored_posts
 from postwright.session import job_dir
 from postwright.sources.landing import read_landing_stream, write_landing
-from postwright.sources.tables import read_feed_stream, read_table
+from postwright.sources.tables import STORE, read_feed_stream, read_table
 from postwright.streaming.counts import read_keyed_counts, start_keyed_counts
-from postwright.streaming.ingest import (POLL_INTERVAL, Filter, compact_store, read_quarantine, read_store, start_ingest,
-                                         start_landing)
+from postwright.streaming.ingest import (POLL_INTERVAL, Filter, compact_store, read_counts, read_quarantine, read_store,
+                                         start_ingest, start_landing)
 
 # Feed files that one micro-batch takes, so that a backlog is worked off in batches of bounded size.
 FILES_PER_BATCH = 8
@@ -73,6 +76,40 @@ def feed_to_store_stream(spark: SparkSession, folder: str, work: str | None = No
     return read_store(spark, f"{work}/ingest")
 
 
+def current_counts(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The monitor's figures at this moment, while landing and ingest go on; one row.
+
+    The session is that of the latest landed delivery.  Stored posts are
+    counted in the existing documents together with the ingest's store.
+    """
+    counts = read_counts(spark, root)
+    last = counts.agg(F.max(F.struct("latest", "run_id", "received")).alias("l"), F.coalesce(F.sum("received"), F.lit(0)).alias("total"))
+    sessions = last.select(F.col("l.run_id").alias("run_id"), F.coalesce("l.received", F.lit(0)).alias("session_received"), "total")
+    documents = read_table(spark, folder, STORE)
+    incoming = read_store(spark, root).select(F.col("id").cast("string").alias("doc_key"), F.col("value").alias("body"))
+    row = side_by_side(sessions, prior_received(documents), stored_posts(merge_documents(documents.select("doc_key", "body"), incoming)))
+    return row.select("run_id", "session_received", (F.col("prior_received") + F.col("total")).alias("lifetime_received"), "stored_posts")
+
+
+def live_monitor_stream(spark: SparkSession, folder: str, work: str | None = None, report_every: float = 30) -> DataFrame:
+    """Land and ingest side by side, appending the counts to a table every 30 seconds; returns the final counts."""
+    work = work or job_dir(spark, "monitor")
+    root, done = f"{work}/ingest", threading.Event()
+
+    def report() -> None:
+        while not done.wait(report_every):
+            current_counts(spark, folder, root).withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(f"{work}/reports")
+
+    reporter = threading.Thread(target=report, daemon=True)
+    reporter.start()
+    try:
+        feed_to_store_stream(spark, folder, work)
+    finally:
+        done.set()
+        reporter.join()
+    return current_counts(spark, folder, root)
+
+
 def land_in_slices(spark: SparkSession, folder: str, landing: str, slices: int = SLICES) -> Iterator[int]:
     """Land the feed by arrival minute, in parts; yields each part's number once it is there."""
     path = f"{landing}-all"

@@ -559,6 +559,24 @@ def q_schema_drift(f):
             for n, v in by.items()]
 
 
+def q_minute_logs(f):
+    import hashlib
+
+    out = []
+    for (run, minute), ds in grouped(sorted(landed(f), key=order), lambda d: (d["run_id"], d["minute"])).items():
+        data = "".join(d["value"] + "\n" for d in ds).encode()
+        out.append({"run_id": run, "minute": minute, "lines": len(ds), "bytes": len(data), "sha256": hashlib.sha256(data).hexdigest()})
+    return out
+
+
+def q_live_monitor(f):
+    ds = sorted(landed(f), key=order)
+    run = ds[-1]["run_id"] if ds else None
+    life = q_lifetime(f)[0]
+    return [{"run_id": run, "session_received": sum(d["run_id"] == run for d in ds), "lifetime_received": life["lifetime_received"],
+             "stored_posts": life["stored_posts"]}]
+
+
 def q_arrival_lag(f):
     out = []
     for m, ds in grouped(kept(f), lambda d: d["minute"]).items():

@@ -41,6 +41,8 @@ CASES = {
     "read_landing_stream": (jobs.read_landing_stream_job, m.q_read_landing),
     "restarted_ingest": (jobs.ingest_restart_resume, m.q_store),
     "compacted_store": (jobs.compacted_store, m.q_store),
+    "live_monitor_stream": (jobs.live_monitor_stream, m.q_live_monitor),
+    "publish_minute_logs": (ingest.publish_minute_logs, m.q_minute_logs),
     "landing_backfill": (jobs.landing_backfill, m.q_backfill),
     "full_text_exclusion": (jobs.full_text_exclusion_ingest, m.q_full_text),
     "merged_store": (ingest.merge_feed_into_store, m.q_merged_store),

@@ -34,10 +34,12 @@ BLOCK_BYTES = 1_000_000
 BATCH_BYTES = 2_000_000
 
 # White space other than spaces and line breaks, and the mark of verbatim pieces (see _attached_pieces).
-_OTHER_SPACE = re.compile(rb"[\0\t\r\x0b\x0c\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+# These patterns begin with a set of bytes, which makes them several times faster.
+_OTHER_SPACE = re.compile(rb"[\0\t\r\x0b\x0c\x1c-\x1f\xc2\xe1-\xe3](?:(?<=[\0-\x1f])|(?<=\xc2)[\x85\xa0]|(?<=\xe1)\x9a\x80|"
+                          rb"(?<=\xe2)(?:\x80[\x80-\x8a\xa8\xa9\xaf]|\x81\x9f)|(?<=\xe3)\x80\x80)")
 _SPACED_PIECE = re.compile(rb"[ \n]*[^ \n]+|[ \n]+")
 # A stop or comma behind anything but an ASCII letter or digit or a Latin-1 letter.
-_MIXED_MARKS = re.compile(rb"(?:[^a-zA-Z0-9\x80-\xbf ]|(?<!\xc3)[\x80-\xbf]|\xc3[\x97\xb7])[.,] ")
+_MIXED_MARKS = re.compile(rb"[.,](?<![a-zA-Z0-9 ][.,])(?<!\xc3[\x80-\x96\x98-\xb6\xb8-\xbf][.,]) ")
 _SAFE_CUT = re.compile(rb"(?<=[!-~\x80-\xff])[ \n]")
 _VERBATIM = b"\0"
 

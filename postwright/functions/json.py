@@ -28,8 +28,8 @@ def parse_variant(line: Column) -> Column:
     return F.try_parse_json(line)
 
 
-def with_single_value(df: DataFrame, name: str, line: Column) -> DataFrame:
-    """Add ``name``: the VARIANT of a line that is exactly one JSON value, else null.
+def with_single_value(df: DataFrame, name: str, line: Column, objects_only: bool = False) -> DataFrame:
+    """Add ``name``: the VARIANT of a trimmed line that is exactly one JSON value (or object), else null.
 
     The parser stops after the first complete value and ignores the rest.  So
     the line is parsed as the first element of an array that ends in the line's
@@ -40,6 +40,8 @@ def with_single_value(df: DataFrame, name: str, line: Column) -> DataFrame:
     df = materialize(df, "_array", F.try_parse_json(F.concat(F.lit("["), line, F.lit("\n,"), mark.cast("string"), F.lit("]"))))
     array = F.col("_array")
     alone = (F.try_variant_get(array, "$[1]", "bigint") == mark) & F.try_variant_get(array, "$[2]", "variant").isNull()
+    if objects_only:
+        alone = is_object(line) & alone
     return materialize(df, name, F.when(alone, F.try_variant_get(array, "$[0]", "variant"))).drop("_array")
 
 
@@ -48,9 +50,9 @@ def accept_repeated_members(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def is_object(v: Column) -> Column:
-    """The parsed value is a JSON object; false for an absent one."""
-    return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))
+def is_object(line: Column) -> Column:
+    """The one JSON value that a trimmed line holds is an object."""
+    return line.startswith("{")
 
 
 def member(v: Column, path: str) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postwright.functions.json import is_object, json_string, materialize, with_single_value
+from postwright.functions.json import json_string, materialize, with_single_value
 from postwright.functions.text import contains_any, fold_case, matching_terms
 from postwright.functions.time import utc_minute
 from postwright.operators.cleanup import clean_raw
@@ -21,8 +21,7 @@ def with_variant(df: DataFrame, line: str = "value") -> DataFrame:
     one JSON object).  Later fields are read from it without parsing again."""
     if VARIANT in df.columns:
         return df
-    df = with_single_value(df, "_value", F.col(line))
-    return df.withColumn(VARIANT, F.when(is_object(F.col("_value")), F.col("_value"))).drop("_value")
+    return with_single_value(df, VARIANT, F.col(line), objects_only=True)
 
 
 def with_post_text(df: DataFrame, line: str = "value") -> DataFrame:

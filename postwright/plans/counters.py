@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwright.functions.json import accept_repeated_members, is_object, with_single_value
+from postwright.functions.json import accept_repeated_members, with_single_value
 from postwright.functions.text import contains_any, trim_controls
 from postwright.functions.time import bucket_start
 from postwright.operators.cleanup import clean_raw
@@ -56,8 +56,8 @@ def prior_received(documents: DataFrame) -> DataFrame:
 def stored_posts(documents: DataFrame) -> DataFrame:
     """One row: how many documents (doc_key, body) are posts, with an id as key and a JSON object as body."""
     accept_repeated_members(documents.sparkSession)
-    parsed = with_single_value(documents.select("doc_key", "body"), "_value", trim_controls(F.col("body")))
-    is_post = F.col("doc_key").rlike(r"^-?[0-9]+$") & is_object(F.col("_value"))
+    parsed = with_single_value(documents.select("doc_key", "body"), "_value", trim_controls(F.col("body")), objects_only=True)
+    is_post = F.col("doc_key").rlike(r"^-?[0-9]+$") & F.col("_value").isNotNull()
     return parsed.agg(F.count(F.when(is_post, 1)).alias("stored_posts"))
 
 

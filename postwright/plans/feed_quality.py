@@ -40,7 +40,7 @@ def line_kind(value, v) -> F.Column:
     has_id = member(v, "$.id").isNotNull()
     has_text = member(v, "$.text").isNotNull()
     return (F.when(value.isNull(), "null").when(line == "", "blank")
-            .when(v.isNull(), "malformed").when(~is_object(v), "not_object")
+            .when(v.isNull(), "malformed").when(~is_object(line), "not_object")
             .when(~has_id & ~has_text, "notice").otherwise("post"))
 
 

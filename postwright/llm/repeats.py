@@ -253,8 +253,9 @@ def remove_repeats(texts: DataFrame, length: int = LENGTH, key: str = "doc_id",
     if length <= WINDOW + GRAM:
         raise ValueError(f"length must exceed {WINDOW + GRAM} bytes")
     # The tag tells apart different texts under one key.
-    source = texts.select(texts[key].alias("key"), texts[text].alias("text"),
-                          F.struct(F.lit(0).alias("_"), *[texts[c] for c in carry]).alias("carried")).withColumn("tag", F.xxhash64("text").bitwiseAND(0x7FFF).cast("smallint"))
+    tag = F.xxhash64(texts[text]).bitwiseAND(0x7FFF).cast("smallint")
+    carried = F.struct(F.lit(0).alias("_"), *[texts[c] for c in carry])
+    source = texts.select(texts[key].alias("key"), texts[text].alias("text"), carried.alias("carried"), tag.alias("tag"))
     suffixes = staged(sorted_suffixes(source.drop("carried"), length), "repeated-runs")
     compared = suffixes.where("not repeated").groupBy("key", "tag").agg(F.collect_list("run").alias("runs"))
     strings = repeated_strings(source, compared, length)

@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 
+
 def words(random, n):
     return " ".join(f"w{i}" for i in random.integers(0, 900, n))
 

@@ -18,6 +18,10 @@ from postwright.llm.tables import read_documents, staged
 from postwright.llm.toxicity import without_toxic
 from postwright.sources.tables import read_table
 
+# A passage of so many words is cut when it repeats.  With the spaces between them, they have this many bytes at least.
+PASSAGE_WORDS = 51
+PASSAGE_BYTES = 2 * PASSAGE_WORDS - 1
+
 
 def without_keys(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
     """``docs`` without the ids of ``dropped``, which are written first: when they are few, the texts need no shuffle."""
@@ -36,12 +40,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages of 400 bytes or more that occur elsewhere too.
+    """All documents, without the passages of over 50 words that occur elsewhere too.
 
     A cut may fall within a character; what is left of it goes as well.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    kept = remove_repeats(docs, carry=[*others, "n_chars"])
+    kept = remove_repeats(docs, PASSAGE_BYTES, carry=[*others, "n_chars"], least_words=PASSAGE_WORDS)
     whole = F.col("kept").cast("string")
     text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit(""))).otherwise(whole)
     n_chars = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))

@@ -6,8 +6,8 @@ corpus would show all of them, side by side, but costs many times its size.
 Here only suffixes at anchors are sorted:
 
 1. Each string's anchor is the place of the smallest hash of a few bytes among
-   its first ``WINDOW`` places, so equal strings have equal anchors.  Neighbouring
-   strings mostly share theirs: a run of about 64 strings has one suffix.
+   its first places (``WINDOW``, half of it for short strings), so equal strings have equal anchors.  Neighbouring
+   strings mostly share theirs: a run of about 64 strings, or 32 short ones, has one suffix.
 2. A suffix is a short sequence of tokens: a fingerprint of the bytes behind
    the anchor that all of its strings contain, then one of all bytes in its
    run.  Sampled splitters range-partition the suffixes by their tokens, with
@@ -34,13 +34,16 @@ from postwright.llm.arrow import map_batches, map_partitions
 from postwright.llm.tables import read_documents, staged
 
 LENGTH = 400
-# Places among which a string's anchor lies, and bytes hashed at each.
+# Most places among which a string's anchor lies, and bytes hashed at each.
 WINDOW = 128
 GRAM = 24
 # Window starts in one buffer of work, and bits that hold a place in it.
 BUFFER_STARTS = 1 << 18
 PLACE_BITS = 20
 
+# What separates words.
+SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+
 BASE = 0x9E3779B97F4A7C15
 MIX = 0xD6E8FEB86659FD93
 
@@ -110,8 +113,9 @@ def anchored_runs(data: bytearray, parts: np.ndarray, length: int) -> dict[str,
     hashes = Hashes(data)
     grams = hashes.grams()
     least = grams & ~np.uint64((1 << PLACE_BITS) - 1) | np.arange(len(grams), dtype=np.uint64)
+    window = WINDOW if length > WINDOW + GRAM else WINDOW // 2
     step = 1
-    while step < WINDOW:
+    while step < window:
         least = np.minimum(least[:-step], least[step:])
         step *= 2
     part, starts = string_starts(parts, length)
@@ -122,7 +126,7 @@ def anchored_runs(data: bytearray, parts: np.ndarray, length: int) -> dict[str,
     whole = hashes.of(begin, begin + size + length - 1)
     shape = ((anchor - begin) * WINDOW + size).astype(np.uint64)
     return {"part": part[first], "start": begin, "size": size,
-            "first_token": hashes.of(anchor, anchor + length - WINDOW + 1), "second_token": mixed(whole + shape * np.uint64(BASE))}
+            "first_token": hashes.of(anchor, anchor + length - window + 1), "second_token": mixed(whole + shape * np.uint64(BASE))}
 
 
 def multikey_order(tokens: list[np.ndarray]) -> np.ndarray:
@@ -226,32 +230,63 @@ def joined(texts: DataFrame, other: DataFrame, how: str) -> DataFrame:
     return texts.join(o, F.col("key").eqNullSafe(F.col("_key")) & (F.col("tag") == F.col("_tag")), how).drop("_key", "_tag")
 
 
+def merged(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans in order of their begins, those that touch or overlap joined."""
+    end = np.maximum.accumulate(end)
+    new = np.ones(len(begin), bool)
+    new[1:] = begin[1:] > end[:-1]
+    return begin[new], end[np.append(new[1:], True)] if len(begin) else end
+
+
 def covered(runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Begins and ends of the maximal spans of bytes that strings of ``runs`` cover."""
     runs = np.sort(runs)
     begin = runs >> SIZE_BITS
-    end = np.maximum.accumulate(begin + (runs & (1 << SIZE_BITS) - 1) + length)
-    new = np.ones(len(runs), bool)
-    new[1:] = begin[1:] > end[:-1]
-    return begin[new], end[np.append(new[1:], True)] if len(runs) else end
+    return merged(begin, begin + (runs & (1 << SIZE_BITS) - 1) + length)
+
+
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Begins and ends of the words of a UTF-8 text: what white space separates, and each Chinese or Japanese character."""
+    raw = np.frombuffer(text, np.uint8)
+    space = np.append(SPACE[raw], True)
+    alone = np.flatnonzero((raw >= 0xE3) & (raw <= 0xE9))
+    cut = np.zeros(len(raw) + 4, bool)
+    cut[0] = cut[alone] = cut[alone + 3] = True
+    cut = cut[:len(raw) + 1]
+    cut[1:] |= space[:-1] | space[1:]
+    return np.flatnonzero(cut[:-1] & ~space[:-1]), np.flatnonzero(cut[1:] & ~space[:-1]) + 1
+
+
+def covered_words(text: bytes, runs: np.ndarray, length: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Begins and ends of the passages of at least ``least`` whole words in which a string of ``runs`` starts at every byte."""
+    runs = np.sort(runs)
+    begin = runs >> SIZE_BITS
+    begin, end = merged(begin, begin + (runs & (1 << SIZE_BITS) - 1) + 1)
+    word_begin, word_end = word_bounds(text)
+    first, stop = np.searchsorted(word_begin, begin), np.searchsorted(word_end, end - 1 + length, "right")
+    enough = stop - first >= least
+    return merged(word_begin[first[enough]], word_end[stop[enough] - 1])
 
 
 def remove_repeats(texts: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text",
-                   carry: Sequence[str] = ()) -> DataFrame:
+                   carry: Sequence[str] = (), least_words: int = 0) -> DataFrame:
     """(key, n_bytes, n_removed, n_spans, kept) for each row, and the columns of ``carry`` as they are.
 
     ``kept`` holds the bytes of the UTF-8 text outside every string of
     ``length`` bytes that also starts anywhere else; all copies go, the first
     too.  ``n_spans`` counts the maximal runs of removed bytes.
 
+    With ``least_words``, only passages of so many whole words go, in which
+    such a string starts at every byte; parts of words beside them stay.
+
     Strings never cross texts.  A null text counts as empty and keeps null;
     texts shorter than ``length`` stay whole.  Repeated rows are copies of each other and lose
     their text when it is long enough.  Null keys are kept, and rows that share
     a key are told apart by their texts.  Other columns are ignored; an empty
     table gives an empty result.
     """
-    if length <= WINDOW + GRAM:
-        raise ValueError(f"length must exceed {WINDOW + GRAM} bytes")
+    if length <= WINDOW // 2 + GRAM:
+        raise ValueError(f"length must exceed {WINDOW // 2 + GRAM} bytes")
     # The tag tells apart different texts under one key.
     tag = F.xxhash64(texts[text]).bitwiseAND(0x7FFF).cast("smallint")
     carried = F.struct(F.lit(0).alias("_"), *[texts[c] for c in carry])
@@ -266,7 +301,10 @@ def remove_repeats(texts: DataFrame, length: int = LENGTH, key: str = "doc_id",
         out = {"key": batch["key"], "n_bytes": [], "n_removed": [], "n_spans": [], "kept": [], "carried": batch["carried"]}
         for t, found in zip(batch["text"].cast(pa.binary()), batch["runs"], strict=True):
             data = t.as_py() or b""
-            begin, end = covered(found.values.to_numpy(), length) if found.is_valid else (np.array([], int),) * 2
+            begin = end = np.array([], int)
+            if found.is_valid:
+                places = found.values.to_numpy()
+                begin, end = covered_words(data, places, length, least_words) if least_words else covered(places, length)
             kept = b"".join(data[a:b] for a, b in zip([0, *end.tolist()], [*begin.tolist(), len(data)], strict=True))
             for name, value in zip(("n_bytes", "n_removed", "n_spans", "kept"),
                                    (len(data), len(data) - len(kept), len(begin), kept if t.is_valid else None), strict=True):

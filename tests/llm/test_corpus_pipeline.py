@@ -43,3 +43,17 @@ def test_each_stage_takes_effect(spark, corpus):
     assert suffix.keys() - clean.keys() == {103}
     pieces = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == clean.keys()
+
+
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+
+
+def test_repeated_passages_go_by_their_words(spark):
+    random = np.random.default_rng(2)
+    passages = [words(random, 51), " ".join("abcdefghij"[i] for i in random.integers(0, 10, 51)), words(random, 50),
+                " ".join(f"word-of-many-letters-{i}" for i in random.integers(0, 900, 50))]
+    edges = [(words(random, 60), words(random, 60)) for _ in range(8)]
+    texts = [f"{a} x{i}é {passages[i // 2]} y{i} {b}" for i, (a, b) in enumerate(edges)]
+    docs = spark.createDataFrame([(i, t, "en", "made", len(t)) for i, t in enumerate(texts)], DOCUMENTS)
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {i: t.replace(passages[i // 2], "") if i < 4 else t for i, t in enumerate(texts)}

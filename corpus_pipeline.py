@@ -23,9 +23,14 @@ PASSAGE_WORDS = 51
 PASSAGE_BYTES = 2 * PASSAGE_WORDS - 1
 
 
-def without_keys(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the ids of ``dropped``, which are written first: when they are few, the texts need no shuffle."""
-    return docs.join(staged(dropped.select("doc_id"), name), "doc_id", "left_anti").select(docs.columns)
+def with_digest(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``row`` for each id and text, since ids may be null or stand for several texts."""
+    return docs.withColumn("row", F.xxhash64("doc_id", "text"))
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    """``docs`` without the rows of ``dropped``, which are written first: when they are few, the texts need no shuffle."""
+    return docs.join(staged(dropped.select("row"), name), "row", "left_anti").select(docs.columns).drop("row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +39,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each SimHash group: the one with the smallest id."""
-    groups = simhash_groups(docs)
-    return without_keys(docs, groups.where("doc_id <> component_id"), "near-duplicates")
+    """One row of each SimHash group: one with the smallest id, or without an id if none has any.
+
+    Rows are told apart by numbers, written with them so that they never
+    change: several may repeat one document under the same id.
+    """
+    docs = staged(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash_groups(docs, key="row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = groups.join(docs.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    return without_rows(docs, groups.join(kept.select("row"), "row", "left_anti"), "near-duplicates")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +56,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A cut may fall within a character; what is left of it goes as well.
     """
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    kept = remove_repeats(docs, PASSAGE_BYTES, carry=[*others, "n_chars"], least_words=PASSAGE_WORDS)
+    others = [c for c in docs.columns if c != "text"]
+    kept = remove_repeats(with_digest(docs), PASSAGE_BYTES, key="row", carry=others, least_words=PASSAGE_WORDS)
     whole = F.col("kept").cast("string")
     text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit(""))).otherwise(whole)
     n_chars = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
@@ -54,8 +66,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any ten-word phrase of the benchmark."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return without_keys(docs, found.where(F.size("hits") > 0), "contaminated")
+    docs = with_digest(docs)
+    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), key="row")
+    return without_rows(docs, found.where(F.size("hits") > 0), "contaminated")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -57,3 +57,16 @@ def test_repeated_passages_go_by_their_words(spark):
     docs = spark.createDataFrame([(i, t, "en", "made", len(t)) for i, t in enumerate(texts)], DOCUMENTS)
     found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert found == {i: t.replace(passages[i // 2], "") if i < 4 else t for i, t in enumerate(texts)}
+
+
+def test_repeated_rows_and_null_ids(spark, work):
+    random = np.random.default_rng(3)
+    benchmark, twice, unnamed, mixed, *others = (words(random, 120) for _ in range(8))
+    spark.createDataFrame([(1, benchmark)], "item_id bigint, text string").write.parquet(f"{work}/benchmark.parquet")
+    rows = [(1, twice), (1, twice), (None, unnamed), (None, unnamed), (None, mixed), (9, mixed), (8, mixed), (2, others[0]), (2, others[1]),
+            (None, others[2]), (None, f"{others[3]} {benchmark}"), (2, benchmark)]
+    docs = spark.createDataFrame([(i, t, "en", "made", len(t)) for i, t in rows], DOCUMENTS)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated, corpus_pipeline.cut_repeated_passages):
+        docs = corpus_pipeline.staged(stage(spark, docs, work), "test-stage")
+    expected = [(1, twice), (None, unnamed), (8, mixed), (2, others[0]), (2, others[1]), (None, others[2])]
+    assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted(expected, key=str)

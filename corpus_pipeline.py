@@ -54,14 +54,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages of over 50 words that occur elsewhere too.
 
-    A cut may fall within a character; what is left of it goes as well.
+    Cuts lie between words, so no character is ever split.
     """
     others = [c for c in docs.columns if c != "text"]
     kept = remove_repeats(with_digest(docs), PASSAGE_BYTES, key="row", carry=others, least_words=PASSAGE_WORDS)
-    whole = F.col("kept").cast("string")
-    text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit(""))).otherwise(whole)
     n_chars = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return kept.withColumn("text", text).withColumn("n_chars", n_chars.cast("bigint")).select(docs.columns)
+    return kept.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", n_chars.cast("bigint")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

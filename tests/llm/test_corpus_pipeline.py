@@ -70,3 +70,15 @@ def test_repeated_rows_and_null_ids(spark, work):
         docs = corpus_pipeline.staged(stage(spark, docs, work), "test-stage")
     expected = [(1, twice), (None, unnamed), (8, mixed), (2, others[0]), (2, others[1]), (None, others[2])]
     assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_cuts_leave_other_characters_alone(spark):
+    """The replacement characters are made up for the test, as if the texts had been decoded wrongly before."""
+    random = np.random.default_rng(4)
+    passage = words(random, 60)
+    texts = [f"caf\ufffd {words(random, 20)} é{passage}è {words(random, 20)} \ufffd", f"{words(random, 20)} ê{passage}ë \ufffd\ufffd"]
+    docs = spark.createDataFrame([(i, t, "en", "made", len(t)) for i, t in enumerate(texts)], DOCUMENTS)
+    found = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    inner = " ".join(passage.split()[1:-1])
+    assert {i: r.text for i, r in found.items()} == {i: t.replace(inner, "") for i, t in enumerate(texts)}
+    assert all(r.n_chars == len(r.text) for r in found.values())

@@ -48,6 +48,8 @@ navigation newsletter notice pagination pager popup promo promoted promotion rec
 search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget""".split())
 # These hold the page itself, whatever their classes say.
 NEVER_NOISE = frozenset("html body main article".split())
+# What holds the first of one of these on a page holds the article; later ones may be comments or related articles.
+LANDMARKS = frozenset("main article h1".split())
 PATH_LEVELS = 12
 
 
@@ -69,7 +71,7 @@ class Block(NamedTuple):
 class Element(NamedTuple):
     tag: str
     container: int
-    noise: bool
+    mark: int
     link: bool
 
 
@@ -87,10 +89,30 @@ def is_noise(tag: str, names: dict[str, str], inside_article: bool) -> bool:
     return any(part in NOISE_NAMES for key in ("class", "id", "role") if key in names for part in NAME_PARTS.split(names[key].lower()))
 
 
+def noise_marks(parents: list[int], landmarks: set[int], blocks: list[Block], marks: list[int]) -> list[bool]:
+    """Which of the elements that look like noise are noise, or lie inside some; the first stands for the page.
+
+    One that holds a landmark, or most of the page's running text, only wraps the article: what is inside is judged by itself.
+    """
+    running = [0] * len(parents)
+    for b, mark in zip(blocks, marks, strict=True):
+        running[mark] += max(0, len(b.text) - 2 * b.link_chars)
+    wraps = [i in landmarks for i in range(len(parents))]
+    for i in range(len(parents) - 1, 0, -1):
+        running[parents[i]] += running[i]
+        wraps[parents[i]] |= wraps[i]
+    noise = [False] * len(parents)
+    for i in range(1, len(parents)):
+        noise[i] = noise[parents[i]] or not wraps[i] and 2 * running[i] <= running[0]
+    return noise
+
+
 def parse(page: str) -> tuple[list[Container], list[Block]]:
     """The containers and text blocks of a page, in page order; unclosed and misplaced tags are tolerated."""
     containers, blocks = [Container("", -1, 0, "")], []
-    stack = [Element("", 0, False, False)]
+    stack = [Element("", 0, 0, False)]
+    # For each element that looks like noise, for each block and for the first element of each landmark tag: the nearest such element around it.
+    parents, marks, landmarks = [0], [], {}
     text: list[str] = []
     links = 0
 
@@ -100,7 +122,8 @@ def parse(page: str) -> tuple[list[Container], list[Block]]:
             words = " ".join(html.unescape("".join(text)).split())
             if words:
                 heading = any(e.tag == "h1" for e in stack[-3:])
-                blocks.append(Block(stack[-1].container, words, min(links, len(words)), heading, stack[-1].noise))
+                blocks.append(Block(stack[-1].container, words, min(links, len(words)), heading, False))
+                marks.append(stack[-1].mark)
             text.clear()
         links = 0
 
@@ -149,10 +172,16 @@ def parse(page: str) -> tuple[list[Container], list[Block]]:
                 path = ">".join([*parent.path.split(">")[1 - PATH_LEVELS:], generalised(tag, names)]).lstrip(">")
                 containers.append(Container(path, container, parent.depth + 1, tag))
                 container = len(containers) - 1
-            noise = above.noise or is_noise(tag, names, any(e.tag in ("article", "main") for e in stack) if tag == "header" else False)
-            stack.append(Element(tag, container, noise, above.link or tag == "a"))
+            mark = above.mark
+            if is_noise(tag, names, any(e.tag in ("article", "main") for e in stack) if tag == "header" else False):
+                parents.append(mark)
+                mark = len(parents) - 1
+            if tag in LANDMARKS:
+                landmarks.setdefault(tag, mark)
+            stack.append(Element(tag, container, mark, above.link or tag == "a"))
     end_block()
-    return containers, blocks
+    noise = noise_marks(parents, set(landmarks.values()), blocks, marks)
+    return containers, [b._replace(noise=True) if noise[m] else b for b, m in zip(blocks, marks, strict=True)]
 
 
 def best_path(containers: list[Container], blocks: list[Block]) -> str | None:

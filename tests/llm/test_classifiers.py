@@ -151,6 +151,16 @@ def test_odd_pages(page, text):
     assert main_text(page, None) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div class="content has-sidebar"><article><p>Text</p></article><div class="sidebar">Side</div></div>', "Text"),
+    ('<div class="elementor-widget-container"><h1>Head</h1><p>Text</p></div>', "Head\n\nText"),
+    ('<body><form id="aspnetForm"><nav>Menu</nav><div><p>Text of the page</p></div><div class="footer">Foot</div></form></body>', "Text of the page"),
+    ('<main><article><p>Text of the page</p></article><div id="comments"><ol><li class="comment"><article>Me too</article></ol></div></main>', "Text of the page"),
+])
+def test_wrappers_named_like_noise(page, text):
+    assert main_text(page, None) == text
+
+
 def test_pages_of_a_host_agree_on_the_container(spark):
     def page(body, promo):
         return f"<html><body><div class='text-{len(body)}'><h1>Head</h1><p>{body}</p></div><div class=box>{promo}</div></body></html>"

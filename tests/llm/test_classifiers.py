@@ -161,6 +161,15 @@ def test_wrappers_named_like_noise(page, text):
     assert main_text(page, None) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div style="overflow: hidden"><p>Text</p></div><p>More</p>', "Text\n\nMore"), ("<p title='the hidden garden' lang=en>Text</p><p>More</p>", "Text\n\nMore"),
+    ('<p data-x = "a class=ad b" id=x>Text</p><p>More</p>', "Text\n\nMore"), ('<p title="x"hidden>Text</p><p>More of it</p>', "More of it"),
+    ("<p data-x=1 CLASS = 'big ad'>Text</p><p>More of it</p>", "More of it"), ("<p hidden=''>Text</p><p>More of it</p>", "More of it"),
+])
+def test_attributes_are_told_from_values(page, text):
+    assert main_text(page, None) == text
+
+
 def test_pages_of_a_host_agree_on_the_container(spark):
     def page(body, promo):
         return f"<html><body><div class='text-{len(body)}'><h1>Head</h1><p>{body}</p></div><div class=box>{promo}</div></body></html>"

@@ -32,8 +32,10 @@ ATTRIBUTE = re.compile(r"""([^\s"'>/=][^\s>/=]*+)(?:\s*+=\s*+(?:"([^"]*)(?:"|\Z)
 NAME_PARTS = re.compile(r"[^a-z0-9]+|(?<=[a-z])(?=[0-9])")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is no markup, or no part of the page as it shows.
-SKIPPED = frozenset("script style title textarea noscript template iframe svg math object select option".split())
+# Elements whose content is no markup, or no part of the page as it shows (annotations repeat a formula in another notation).
+SKIPPED = frozenset("script style title textarea noscript template iframe svg annotation annotation-xml object select option".split())
+# Of these, the ones that a slash before the end of the tag closes at once.
+SELF_CLOSING = frozenset("svg annotation annotation-xml".split())
 CONTAINERS = frozenset("html body main article section div td".split())
 BLOCKS = CONTAINERS | frozenset("""address aside blockquote button center dd details dialog dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul""".split())
@@ -153,6 +155,8 @@ def parse(page: str) -> tuple[list[Container], list[Block]]:
             continue
         if token[1] or token[4]:
             close({tag}, frozenset() if tag in BLOCKS else BLOCKS)
+        elif tag in SELF_CLOSING and (token[3] or token[6] or "").endswith("/"):
+            continue
         elif tag in SKIPPED:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)

@@ -170,6 +170,14 @@ def test_attributes_are_told_from_values(page, text):
     assert main_text(page, None) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<p>One <svg class="icon" /> two</p><p>three <svg/>four <svg><text>no</text></svg>five</p>', "One two\n\nthree four five"),
+    ("<p>As <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding='tex'>x=2</annotation></math> holds, <math/>so</p>", "As x=2 holds, so"),
+])
+def test_icons_and_formulas(page, text):
+    assert main_text(page, None) == text
+
+
 def test_pages_of_a_host_agree_on_the_container(spark):
     def page(body, promo):
         return f"<html><body><div class='text-{len(body)}'><h1>Head</h1><p>{body}</p></div><div class=box>{promo}</div></body></html>"

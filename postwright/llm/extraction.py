@@ -54,6 +54,9 @@ NEVER_NOISE = frozenset("html body main article".split())
 # What holds the first of one of these on a page holds the article; later ones may be comments or related articles.
 LANDMARKS = frozenset("main article h1".split())
 PATH_LEVELS = 12
+# Containers of the whole page, and how much other text one may show beside an article, as a share of it, to be extracted for what it adds.
+PAGE_TAGS = frozenset(["", "html", "body"])
+MOST_BESIDE = 0.3
 
 
 class Container(NamedTuple):
@@ -189,28 +192,61 @@ def parse(page: str) -> tuple[list[Container], list[Block]]:
     return containers, [b._replace(noise=True) if noise[m] else b for b, m in zip(blocks, marks, strict=True)]
 
 
+def whole_article(containers: list[Container], start: int, own: list[float], good: list[float], shown: list[float],
+                  heading: list[float]) -> int:
+    """The outermost container around ``start`` that adds running text to it, such as a lead or the main heading.
+
+    Boxes directly in the page are no part of the article, and neither are links; where they are many, nothing is added.
+    An article or main element is never left.
+    """
+    around = [start]
+    while containers[around[-1]].parent >= 0:
+        around.append(containers[around[-1]].parent)
+    tags = [containers[i].tag for i in around]
+    end = next((tags.index(tag) for tag in ("main", "article") if tag in tags), len(tags))
+    # Containers with one path are extracted together.
+    same = [i for i, c in enumerate(containers) if c.path == containers[start].path and (c.parent < 0 or containers[c.parent].path != c.path)]
+    text, all_text, title = (sum(sums[i] for i in same) for sums in (good, shown, heading))
+    best, direct = start, 0.0
+    for i in around[1:end + 1]:
+        direct += own[i]
+        added = good[i] - text
+        if containers[i].tag in PAGE_TAGS:
+            added = direct + (0 if title else heading[i])
+        if added > 0 and shown[i] - all_text - added <= MOST_BESIDE * text:
+            best, direct, text, all_text, title = i, 0.0, good[i], shown[i], heading[i]
+    return best
+
+
 def best_path(containers: list[Container], blocks: list[Block]) -> str | None:
     """The path with the highest score on the page, or None for a page without text.
 
     A container's score is the running text inside it, less the more of its
     text lies in links and noise.  Deeper containers, those with the main
-    heading, and article elements count for more, so that the innermost one with all of the article wins.
+    heading, and article elements count for more; then the best one gives way to one around it that has more of the article.
     """
-    good, whole, heading = ([0.0] * len(containers) for _ in range(3))
+    good, whole, shown, heading, own = ([0.0] * len(containers) for _ in range(5))
     for b in blocks:
-        good[b.container] += 0 if b.noise else max(0, len(b.text) - 2 * b.link_chars)
         whole[b.container] += len(b.text)
-        heading[b.container] += b.heading and not b.noise
+        if not b.noise:
+            running = max(0, len(b.text) - 2 * b.link_chars)
+            good[b.container] += running
+            shown[b.container] += len(b.text)
+            (heading if b.heading else own)[b.container] += running
     scores: dict[str, float] = defaultdict(float)
     for i in range(len(containers) - 1, -1, -1):
         c = containers[i]
         if i:
-            for sums in (good, whole, heading):
+            for sums in (good, whole, shown, heading):
                 sums[c.parent] += sums[i]
         if good[i]:
             scores[c.path] += (good[i] ** 2 / whole[i] * 1.1 ** min(c.depth, PATH_LEVELS) * (1.3 if heading[i] else 1)
                                * (1.5 if c.tag in ("article", "main") else 1))
-    return max(scores, key=lambda path: (scores[path], path), default=None)
+    if not scores:
+        return None
+    path = max(scores, key=lambda path: (scores[path], path))
+    start = next(i for i, c in enumerate(containers) if c.path == path)
+    return containers[whole_article(containers, start, own, good, shown, heading)].path
 
 
 def main_text(page: str | None, host_path: str | None) -> str:

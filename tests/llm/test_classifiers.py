@@ -178,6 +178,20 @@ def test_icons_and_formulas(page, text):
     assert main_text(page, None) == text
 
 
+LONG = "A sentence of the article. " * 30 + "End."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<body><h1>Head</h1><div class=post><p>Lead</p><div class=body>{LONG}</div></div></body>", f"Head\n\nLead\n\n{LONG}"),
+    (f"<body><div class=top><h1>Head</h1></div><div><div><div><div>{LONG}</div></div></div></div></body>", f"Head\n\n{LONG}"),
+    (f"<body><div class=post><div>Lead</div><div class=body>{LONG}</div></div><div class=box>Offers</div></body>", f"Lead\n\n{LONG}"),
+    (f"<body><div class=all><div class=post>{LONG}</div><div><a href=x>More of this</a></div></div></body>", LONG),
+    (f"<body><article><h1>Head</h1><div>{LONG}</div></article>Made by us</body>", f"Head\n\n{LONG}"),
+])
+def test_the_whole_article_is_extracted(page, text):
+    assert main_text(page, None) == text
+
+
 def test_pages_of_a_host_agree_on_the_container(spark):
     def page(body, promo):
         return f"<html><body><div class='text-{len(body)}'><h1>Head</h1><p>{body}</p></div><div class=box>{promo}</div></body></html>"

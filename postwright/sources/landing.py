@@ -1,4 +1,4 @@
-"""The landing area: one folder per UTC arrival minute of plain text files.
+"""The landing area: plain text files in one folder per UTC arrival minute, in parts.
 
 A record is the delivery id, collector run and receipt time (microseconds
 since the epoch), each followed by a tab, and then the raw line exactly as
@@ -6,21 +6,37 @@ received (after trimming its ends).  Plain text tools can search the files.
 Records end with a control character and a line feed: JSON may contain line
 feeds between its members, but never that character.
 
-Folders are ``minute=yyyy-MM-dd-HHmm``, so a filter on ``minute`` prunes whole
-folders.
+Folders are ``part=<name>/minute=yyyy-MM-dd-HHmm``, so a filter on ``minute``
+prunes whole folders.  Every write makes a part of its own: a stream, a backfill
+and a batch job can land side by side, since none touches the others' files, and
+all readers see all parts.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LANDING_COLUMNS = ["delivery_id", "run_id", "arrived_at", "value", "minute"]
-FILE_SCHEMA = "value STRING, minute STRING"
+FILE_SCHEMA = "value STRING, part STRING, minute STRING"
 RECORD_END = "\x1e\n"
 
-# Parts that share a minute's deliveries, so that a busy minute is not one task.
-MINUTE_PARTS = 4
+# New files that one micro-batch of a reader takes, so that a backlog is worked off in batches of bounded size.
+BATCH_BYTES = 10_000_000_000
+
+
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives, or None when its path does not exist; any other error is raised."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def to_records(landed: DataFrame) -> DataFrame:
@@ -39,18 +55,31 @@ def from_records(records: DataFrame) -> DataFrame:
     return records.select(
         F.when(whole, numbers[0]).alias("delivery_id"), F.when(whole, numbers[1]).alias("run_id"),
         F.when(whole, F.timestamp_micros(numbers[2])).alias("arrived_at"),
-        F.when(whole, line).otherwise(F.col("value")).alias("value"), "minute")
+        F.when(whole, line).otherwise(F.col("value")).alias("value"), "minute", "part")
+
+
+def write_landing(landed: DataFrame, path: str, part: str | None = None) -> None:
+    """Write landed deliveries per minute, each once, in a new part or in the one named ``part``.
 
+    A minute's lines are gathered in few files, which are split by size where the session plans adaptively.
+    """
+    once = landed.select(*LANDING_COLUMNS).dropDuplicates(["delivery_id"])
+    (to_records(once).hint("rebalance", "minute").write.mode("append").partitionBy("minute").option("lineSep", RECORD_END)
+     .text(f"{path}/part={part or uuid.uuid4().hex}"))
 
-def spread_minutes(landed: DataFrame, parts: int = MINUTE_PARTS) -> DataFrame:
-    """Partition by minute, with the deliveries of each spread over ``parts``; copies of a delivery stay together."""
-    return landed.withColumn("_part", F.pmod("delivery_id", F.lit(parts))).repartition("minute", "_part")
 
+def land_missing(landed: DataFrame, path: str, part: str | None = None) -> None:
+    """Write those landed deliveries that the landing area does not have yet; doing so again changes nothing.
 
-def write_landing(landed: DataFrame, path: str, mode: str = "append") -> None:
-    """Write landed deliveries per minute, each once: copies are dropped where the one shuffle has put them together."""
-    once = spread_minutes(landed.select(*LANDING_COLUMNS)).dropDuplicates(["minute", "_part", "delivery_id"])
-    to_records(once).write.mode(mode).partitionBy("minute").option("lineSep", RECORD_END).text(path)
+    Copies of a delivery share their receipt time, so only folders of the minutes at hand are searched.  With
+    ``part``, only that part is: a batch that may have been written before names its own.
+    """
+    spark = landed.sparkSession
+    there = if_present(lambda: read_landing(spark, f"{path}/part={part}" if part else path))
+    if there is not None and not part:
+        first, last = landed.agg(F.min("minute"), F.max("minute")).first()
+        there = there.where(F.col("minute").between(first, last))
+    write_landing(landed if there is None else landed.join(there.select("delivery_id"), "delivery_id", "left_anti"), path, part)
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
@@ -59,8 +88,10 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Watch the landing area; each new file is read once, when its write commits."""
+    """Watch the landing area; each new file is read once, when its write commits, whoever wrote it."""
     reader = spark.readStream.schema(FILE_SCHEMA).option("lineSep", RECORD_END)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return from_records(reader.text(path))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 FEED = "post_feed"
+BACKFILL = "post_backfill"
 RUNS = "collector_runs"
 TERMS = "watch_terms"
 STORE = "post_store"

@@ -4,9 +4,9 @@ Two Structured Streaming queries joined by the landing folder, which may run
 side by side:
 
 * ``start_landing`` reads raw deliveries, cleans and tracks them, keeps one row
-  per delivery id (state keyed by delivery id) and appends each landed line to
-  the folder of its arrival minute through the file sink, which commits files
-  exactly once.
+  per delivery id (state keyed by delivery id) and writes each landed line to
+  the folder of its arrival minute, in a part of the landing area for each micro-batch.  A
+  replayed batch lands only what its part lacks.  Others, such as a backfill, may land in the same area meanwhile.
 * ``start_ingest`` watches the landing folder and, for every micro-batch,
   judges the lines, writes rejected lines to the quarantine, and upserts the
   latest kept version of each id into the store.
@@ -27,7 +27,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +37,7 @@ from postwright.operators.judge import judge_landed
 from postwright.operators.latest import latest_by_key
 from postwright.operators.tracking import FOLDED, land_tracked
 from postwright.plans.feed import ARRIVAL_ORDER, STORE_COLUMNS
-from postwright.sources.landing import RECORD_END, read_landing_stream, spread_minutes, to_records
+from postwright.sources.landing import if_present, land_missing, read_landing_stream
 
 # Interval at which the ingest polls the landing folder for new files.
 POLL_INTERVAL = "2 seconds"
@@ -85,16 +84,6 @@ class IngestPaths:
         return f"{self.root}/_owner"
 
 
-def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
-    """What ``read`` gives, or None when its path does not exist; any other error is raised."""
-    try:
-        return read()
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 @contextmanager
 def disk_state(spark: SparkSession) -> Iterator[None]:
     """Queries started inside keep their state on disk, not in each executor's memory."""
@@ -142,20 +131,25 @@ def checkpoint_query(spark: SparkSession, checkpoint: str) -> str | None:
     return row["id"] if row else None
 
 
-def start_landing(raw: DataFrame, phrases: Sequence[str], landing_path: str, checkpoint: str,
-                  trigger: str | None = None) -> StreamingQuery:
-    """Append landed lines to per-minute folders with the exactly-once file sink, one row per delivery id.
+def start_landing(raw: DataFrame, phrases: Sequence[str], landing_path: str, checkpoint: str, trigger: str | None = None,
+                  on_batch_written: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Land a stream of raw deliveries, each delivery id once.
 
-    A micro-batch is bounded by the source's per-trigger limit, and the
-    deliveries of a busy minute are spread over several files.
+    A micro-batch is bounded by the source's per-trigger limit.  ``on_batch_written`` is called
+    after a batch's files are written and before the batch is recorded as done.
     """
     spark = raw.sparkSession
     accept_repeated_members(spark)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        land_missing(batch, landing_path, f"{checkpoint_query(spark, checkpoint)}-{batch_id}")
+        if on_batch_written is not None:
+            on_batch_written(batch_id)
+
     landed = land_tracked(raw, phrases).dropDuplicates(["delivery_id"])
-    w = (to_records(spread_minutes(landed)).writeStream.format("text").option("lineSep", RECORD_END)
-         .partitionBy("minute").option("checkpointLocation", checkpoint).outputMode("append"))
+    w = landed.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     with disk_state(spark):
-        return _trigger(w, trigger).start(landing_path)
+        return _trigger(w, trigger).start()
 
 
 def without_keywords(keywords: Sequence[str]) -> Filter:

@@ -21,8 +21,8 @@ from postwright.operators.tracking import FOLDED, VARIANT, land_tracked
 from postwright.plans import feed as fd
 from postwright.plans.counters import prior_received, side_by_side, stored_posts
 from postwright.session import job_dir
-from postwright.sources.landing import read_landing_stream, write_landing
-from postwright.sources.tables import STORE, read_feed_stream, read_table
+from postwright.sources.landing import land_missing, read_landing, read_landing_stream, write_landing
+from postwright.sources.tables import BACKFILL, FEED, STORE, read_feed_stream, read_table, table_path
 from postwright.streaming.counts import read_keyed_counts, start_keyed_counts
 from postwright.streaming.ingest import (POLL_INTERVAL, Filter, compact_store, read_counts, read_quarantine, read_store,
                                          start_ingest, start_landing)
@@ -200,6 +200,49 @@ def full_text_exclusion_ingest(spark: SparkSession, folder: str, work: str | Non
     return read_store(spark, f"{work}/ingest").select("id", "delivery_id", "arrived_at", F.coalesce(full, "text").alias("full_text"))
 
 
+def recovered_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The backfill's deliveries that the feed never brings, ready to land."""
+    known = fd.feed(spark, folder).select("delivery_id")
+    return land_tracked(read_table(spark, folder, BACKFILL).join(known, "delivery_id", "left_anti"), fd.phrases(spark, folder))
+
+
+def feed_in_files(spark: SparkSession, folder: str, work: str, files: int = SLICES) -> str:
+    """A folder with the feed in several files, as collectors write it, so that it streams in several batches."""
+    fd.feed(spark, folder).repartition(files, "delivery_id").write.parquet(table_path(f"{work}/feed", FEED))
+    return f"{work}/feed"
+
+
+def backfill_while_streaming(spark: SparkSession, folder: str, work: str | None = None, backfill_after: int = 0) -> DataFrame:
+    """Land recovered deliveries while landing and ingest stream, and tell for each stored post where it came from.
+
+    The backfill lands behind batch ``backfill_after`` of the landing stream, as a writer of its own.  The ingest finds
+    its lines among the stream's, without a restart.
+    """
+    work = work or job_dir(spark, "backfill_while_streaming")
+    landing, root, keywords = f"{work}/landing", f"{work}/ingest", fd.keywords(spark, folder)
+    late = recovered_deliveries(spark, folder)
+    write_landing(late.limit(0), landing)  # the ingest needs a folder to watch
+
+    def backfill(batch_id: int) -> None:
+        if batch_id == backfill_after:
+            land_missing(late, landing)
+
+    feed = read_feed_stream(spark, feed_in_files(spark, folder, work), max_files_per_trigger=1)
+    lander = start_landing(feed, fd.phrases(spark, folder), landing, f"{work}/_landing_checkpoint", POLL_INTERVAL, backfill)
+    try:
+        ingest = start_ingest(spark, landing, root, keywords)
+        try:
+            lander.processAllAvailable()
+        finally:
+            drain(ingest)
+    finally:
+        lander.stop()
+    kept = judge_landed(read_landing(spark, landing), keywords).where("kept").groupBy("id").agg(F.count(F.lit(1)).alias("kept_deliveries"))
+    came_late = late.select("delivery_id", F.lit(True).alias("late")).distinct()
+    return (read_store(spark, root).join(kept, "id").join(came_late, "delivery_id", "left")
+            .select("id", "delivery_id", "arrived_at", "text", "kept_deliveries", F.coalesce("late", F.lit(False)).alias("recovered")))
+
+
 def landing_backfill(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Land a late backfill into the running ingest, and tell what became of each post in it.
 
@@ -214,10 +257,8 @@ def landing_backfill(spark: SparkSession, folder: str, work: str | None = None)
     before = read_store(spark, root).select("id", F.col("delivery_id").alias("previous_delivery_id"))
     before.write.parquet(f"{work}/before")
 
-    known = fd.feed(spark, folder).select("delivery_id")
-    recovered = read_table(spark, folder, "post_backfill").join(known, "delivery_id", "left_anti")
-    late = land_tracked(recovered, fd.phrases(spark, folder))
-    write_landing(late, landing)
+    late = recovered_deliveries(spark, folder)
+    land_missing(late, landing)
     start_ingest(spark, landing, root, keywords, trigger=None).awaitTermination()
 
     kept = judge_landed(late, keywords).where("kept").groupBy("id").agg(F.count_distinct("delivery_id").alias("backfilled"))

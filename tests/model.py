@@ -535,6 +535,20 @@ def q_backfill(f):
     return out
 
 
+def all_kept(f):
+    """Kept deliveries of the feed and, marked, of its backfill."""
+    late = judged(f, deliveries(f, "post_backfill", frozenset(load(f, "post_feed")["delivery_id"])))
+    return [{**d, "recovered": late} for ds, late in ((judged(f), False), (late, True)) for d in ds if d["kept"]]
+
+
+def q_backfilled_store(f):
+    out = []
+    for i, ds in grouped(all_kept(f), lambda d: d["id"]).items():
+        last = max(ds, key=order)
+        out.append({"id": i, "kept_deliveries": len(ds), **{k: last[k] for k in ("delivery_id", "arrived_at", "text", "recovered")}})
+    return out
+
+
 def q_full_text(f):
     kw, best = terms(f, "exclude"), {}
     for d in kept(f):

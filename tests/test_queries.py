@@ -44,6 +44,7 @@ CASES = {
     "live_monitor_stream": (jobs.live_monitor_stream, m.q_live_monitor),
     "publish_minute_logs": (ingest.publish_minute_logs, m.q_minute_logs),
     "landing_backfill": (jobs.landing_backfill, m.q_backfill),
+    "backfill_while_streaming": (jobs.backfill_while_streaming, m.q_backfilled_store),
     "full_text_exclusion": (jobs.full_text_exclusion_ingest, m.q_full_text),
     "merged_store": (ingest.merge_feed_into_store, m.q_merged_store),
     "deleted_posts_in_store": (audits.deleted_posts_in_store, m.q_deleted_posts),

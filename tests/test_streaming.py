@@ -1,6 +1,7 @@
 """The streaming ingest: upserts across batches, restarts, replays and checkpoint ownership."""
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,14 +120,16 @@ def test_landed_files_hold_the_lines_themselves(spark, work):
     df = spark.createDataFrame([(i, 1, T0, v) for i, v in enumerate(lines)], "delivery_id bigint, run_id bigint, arrived_at timestamp, value string")
     landed = df.withColumn("minute", utc_minute("arrived_at"))
     write_landing(landed.unionAll(landed), f"{work}/landing")
-    written = b"".join(open(f, "rb").read() for f in glob.glob(f"{work}/landing/minute=2026-03-14-1800/*.txt"))
+    written = b"".join(open(f, "rb").read() for f in glob.glob(f"{work}/landing/part=*/minute=2026-03-14-1800/*.txt"))
     assert all(written.count(v.encode()) == 1 for v in lines)
     assert sorted(read_landing(spark, f"{work}/landing").select(*landed.columns).collect()) == sorted(landed.collect())
 
 
 def test_damaged_records_go_to_the_quarantine(spark, work):
     _land(spark, f"{work}/landing", [(1, 1, 1, "a")])
-    with open(f"{work}/landing/minute=2026-03-14-1800/damaged.txt", "w") as f:  # made up, as after a torn write
+    damaged = pathlib.Path(f"{work}/landing/part=damaged/minute=2026-03-14-1800")
+    damaged.mkdir(parents=True)
+    with open(damaged / "damaged.txt", "w") as f:  # made up, as after a torn write
         f.write("12\tx")
     _run(spark, f"{work}/landing", f"{work}/ingest")
     assert _store(spark, f"{work}/ingest") == {1: "a"}
@@ -174,3 +177,40 @@ def test_ingest_with_a_trained_filter(spark, work):
     _land(spark, f"{work}/landing", [(1, 1, 1, "plays guitar"), (2, 2, 2, "eats lunch"), (3, 3, 1, "lunch")])
     start_ingest(spark, f"{work}/landing", f"{work}/ingest", not_about_music(model), trigger=None).awaitTermination()
     assert _store(spark, f"{work}/ingest") == {1: "lunch", 2: "eats lunch"}
+
+
+def test_backfill_into_a_streamed_landing(spark, work):
+    """Lines of a backfill reach the landing, the store and the counts, whenever they land and however often."""
+    from postwright.operators.tracking import land_tracked
+    from postwright.sources.landing import land_missing
+    from postwright.sources.tables import read_feed_stream
+    from postwright.streaming.ingest import start_landing
+
+    _feed(spark, f"{work}/feed", ROWS, files=4)
+    _feed(spark, f"{work}/late", [(1000 + i, i * 20, 100 + i, f"star late {i}") for i in range(10)])
+    landing, root = f"{work}/landing", f"{work}/ingest"
+    late = land_tracked(spark.read.parquet(f"{work}/late/post_feed.parquet"), ["star"])
+    crashes = []
+
+    def during(batch_id):
+        if batch_id == 1:
+            land_missing(late, landing)
+            if not crashes:
+                crashes.append(batch_id)
+                raise RuntimeError("made-up crash after a landing write")
+
+    for _ in range(2):
+        feed = read_feed_stream(spark, f"{work}/feed", 1)
+        query = start_landing(feed, ["star"], landing, f"{work}/landing_checkpoint", on_batch_written=during)
+        if not crashes:
+            with pytest.raises(Exception, match="made-up crash"):
+                query.awaitTermination()
+            _run(spark, landing, root)
+        else:
+            query.awaitTermination()
+    land_missing(late, landing)
+    _run(spark, landing, root)
+    ids = [r.delivery_id for r in read_landing(spark, landing).collect()]
+    assert sorted(ids) == [*range(60), *range(1000, 1010)]
+    assert _store(spark, root).keys() == {d[2] for d in ROWS if "band" not in d[3]} | set(range(100, 110))
+    assert sum(r.received for r in read_counts(spark, root).collect()) == 70

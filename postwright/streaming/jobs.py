@@ -8,11 +8,11 @@ import threading
 from collections.abc import Callable, Iterator
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postwright.functions.json import accept_repeated_members, json_string, parse_variant
+from postwright.functions.json import accept_repeated_members, json_string, parse_variant, variant_type
 from postwright.functions.text import contains_any, fold_case
 from postwright.functions.time import bucket_start
 from postwright.operators.documents import merge_documents
@@ -23,6 +23,7 @@ from postwright.plans.counters import prior_received, side_by_side, stored_posts
 from postwright.session import job_dir
 from postwright.sources.landing import land_missing, read_landing, read_landing_stream, write_landing
 from postwright.sources.tables import BACKFILL, FEED, STORE, read_feed_stream, read_table, table_path
+from postwright.streaming import archive
 from postwright.streaming.counts import read_keyed_counts, start_keyed_counts
 from postwright.streaming.ingest import (POLL_INTERVAL, Filter, compact_store, read_counts, read_quarantine, read_store,
                                          start_ingest, start_landing)
@@ -181,6 +182,30 @@ def compacted_store(spark: SparkSession, folder: str, work: str | None = None) -
     return read_store(spark, root)
 
 
+def typed_log_archive(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Archive the landed logs with typed columns, in parts and across restarts, and read some fields from it.
+
+    Fields that only the last minutes have are found when they come.
+    """
+    work = work or job_dir(spark, "archive")
+    for _ in land_in_slices(spark, folder, f"{work}/landing"):
+        archive.start_archive(spark, f"{work}/landing", f"{work}/archive").awaitTermination()
+    fields = archive.read_fields(spark, f"{work}/archive")
+
+    def field(path: str, kind: str) -> Column:
+        return archive.archived(fields, path, kind)
+
+    tags = F.try_variant_get(F.when(variant_type(field("entities.hashtags", archive.OTHER)).startswith("ARRAY"),
+                                    field("entities.hashtags", archive.OTHER)), "$", "array<variant>")
+    texts = F.filter(F.transform(tags, lambda tag: json_string(tag, "$.text")), lambda text: text.isNotNull())
+    return archive.read_archive(spark, f"{work}/archive").select(
+        "delivery_id", "arrived_at", field("id", archive.BIGINT).alias("id"), field("text", archive.STRING).alias("text"),
+        field("user.followers_count", archive.BIGINT).alias("followers_count"),
+        field("extended_tweet.full_text", archive.STRING).alias("full_text"), texts.alias("hashtags"),
+        field("edit_controls.edits_remaining", archive.BIGINT).alias("edits_remaining"),
+        field("metrics.impression_id", archive.INTEGER).alias("impression_id"))
+
+
 def full_text_filter(keywords: list[str]) -> Filter:
     """Keeps deliveries without a keyword in their text or in the full text of a long post."""
     def keep(valid: DataFrame) -> DataFrame:

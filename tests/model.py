@@ -4,6 +4,7 @@ applies the rules row by row with Python's json module."""
 
 from __future__ import annotations
 
+import decimal
 import json
 from datetime import datetime, timezone
 
@@ -535,6 +536,32 @@ def q_backfill(f):
     return out
 
 
+def at(obj, *names):
+    for name in names:
+        obj = obj.get(name) if isinstance(obj, dict) else None
+    return obj
+
+
+def q_archive(f):
+    def integer(x, bits=64):
+        return x if isinstance(x, int) and not isinstance(x, bool) and -2 ** (bits - 1) <= x < 2 ** (bits - 1) else None
+
+    def string(x):
+        return x if isinstance(x, str) else None
+
+    out = []
+    for d in landed(f):
+        o = d["obj"]
+        tags = at(o, "entities", "hashtags")
+        big = integer(at(o, "metrics", "impression_id"), 126)
+        out.append({"delivery_id": d["delivery_id"], "arrived_at": d["arrived_at"], "id": integer(o.get("id")), "text": string(o.get("text")),
+                    "followers_count": integer(at(o, "user", "followers_count")), "full_text": string(at(o, "extended_tweet", "full_text")),
+                    "hashtags": [t for t in (string(at(x, "text")) for x in tags) if t is not None] if isinstance(tags, list) else None,
+                    "edits_remaining": integer(at(o, "edit_controls", "edits_remaining")),
+                    "impression_id": None if big is None else decimal.Decimal(big)})
+    return out
+
+
 def all_kept(f):
     """Kept deliveries of the feed and, marked, of its backfill."""
     late = judged(f, deliveries(f, "post_backfill", frozenset(load(f, "post_feed")["delivery_id"])))

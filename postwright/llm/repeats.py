@@ -195,8 +195,25 @@ def sorted_suffixes(texts: DataFrame, length: int) -> DataFrame:
     return map_partitions(ranged, neighbours, f"{columns}, repeated boolean")
 
 
-def repeated_strings(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """(key, tag, run) of each single string in ``runs`` (key, tag, runs) that occurs more than once among them."""
+def strings_at_words(raw: np.ndarray, length: int, edges: np.ndarray | Sequence[int] = ()) -> np.ndarray:
+    """For each string of ``length`` bytes whether it begins or ends with a word, or lies within one.
+
+    A string and the bytes beside it decide, so equal strings mostly agree.  At ``edges``, where these are unknown, a word may begin and end.
+    """
+    space, lead = np.append(SPACE[raw], True), np.append((raw >= 0xE3) & (raw <= 0xE9), False)
+    before, after = np.append(True, space[:-1]), np.append([False] * 3, lead[:-3])
+    edge = np.zeros(len(space), bool)
+    edge[np.asarray(edges, int)] = True
+    begins, ends = ~space & (before | lead | edge), ~before & (space | lead | after[:len(space)] | edge)
+    count, starts = np.cumsum(begins | ends), len(raw) - length + 1
+    return begins[:starts] | ends[length:] | (count[length - 1:-1] == count[:starts])
+
+
+def repeated_strings(texts: DataFrame, runs: DataFrame, length: int, at_words: bool = False) -> DataFrame:
+    """(key, tag, run) of each single string in ``runs`` (key, tag, runs) that occurs more than once among them.
+
+    With ``at_words``, only the strings that ``strings_at_words`` chooses are compared, about a third of them.
+    """
     kind = dict(texts.dtypes)["key"]
 
     def strings(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -214,6 +231,10 @@ def repeated_strings(texts: DataFrame, runs: DataFrame, length: int) -> DataFram
 
         for data, parts in buffers(slices(), length):
             part, starts = string_starts(parts, length)
+            if at_words:
+                edges = np.concatenate([parts[:, 2], [len(data)]])
+                chosen = strings_at_words(np.frombuffer(data, np.uint8), length, edges)[starts]
+                part, starts = part[chosen], starts[chosen]
             place = np.array([places[n][:2] for n in parts[:, 0]], np.int64)[part]
             rows = pa.array(place[:, 0])
             yield {"string": Hashes(data).of(starts, starts + length).view(np.int64), "key": batch["key"].take(rows),
@@ -258,12 +279,18 @@ def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def covered_words(text: bytes, runs: np.ndarray, length: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Begins and ends of the passages of at least ``least`` whole words in which a string of ``runs`` starts at every byte."""
+    """Begins and ends of the passages of at least ``least`` whole words whose strings at words are all in ``runs``."""
+    if len(text) < length:
+        return np.array([], int), np.array([], int)
     runs = np.sort(runs)
     begin = runs >> SIZE_BITS
     begin, end = merged(begin, begin + (runs & (1 << SIZE_BITS) - 1) + 1)
+    starts = np.flatnonzero(strings_at_words(np.frombuffer(text, np.uint8), length))
+    run = np.searchsorted(begin, starts, "right") - 1
+    turns = np.flatnonzero(np.diff(((run >= 0) & (starts < end[run])).astype(int), prepend=0, append=0))
+    begin, end = starts[turns[::2]], starts[turns[1::2] - 1] + length
     word_begin, word_end = word_bounds(text)
-    first, stop = np.searchsorted(word_begin, begin), np.searchsorted(word_end, end - 1 + length, "right")
+    first, stop = np.searchsorted(word_begin, begin), np.searchsorted(word_end, end, "right")
     enough = stop - first >= least
     return merged(word_begin[first[enough]], word_end[stop[enough] - 1])
 
@@ -276,8 +303,8 @@ def remove_repeats(texts: DataFrame, length: int = LENGTH, key: str = "doc_id",
     ``length`` bytes that also starts anywhere else; all copies go, the first
     too.  ``n_spans`` counts the maximal runs of removed bytes.
 
-    With ``least_words``, only passages of so many whole words go, in which
-    such a string starts at every byte; parts of words beside them stay.
+    With ``least_words``, only passages of so many whole words go, in which every string that
+    begins or ends with a word is repeated; parts of words beside them stay.
 
     Strings never cross texts.  A null text counts as empty and keeps null;
     texts shorter than ``length`` stay whole.  Repeated rows are copies of each other and lose
@@ -293,7 +320,7 @@ def remove_repeats(texts: DataFrame, length: int = LENGTH, key: str = "doc_id",
     source = texts.select(texts[key].alias("key"), texts[text].alias("text"), carried.alias("carried"), tag.alias("tag"))
     suffixes = staged(sorted_suffixes(source.drop("carried"), length), "repeated-runs")
     compared = suffixes.where("not repeated").groupBy("key", "tag").agg(F.collect_list("run").alias("runs"))
-    strings = repeated_strings(source, compared, length)
+    strings = repeated_strings(source, compared, length, at_words=least_words > 0)
     runs = (suffixes.where("repeated").select("key", "tag", "run").unionAll(strings)
             .groupBy("key", "tag").agg(F.collect_list("run").alias("runs")))
 

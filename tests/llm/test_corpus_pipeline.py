@@ -1,7 +1,11 @@
 """The corpus pipeline over a small corpus made up for the test."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -82,3 +86,49 @@ def test_cuts_leave_other_characters_alone(spark):
     inner = " ".join(passage.split()[1:-1])
     assert {i: r.text for i, r in found.items()} == {i: t.replace(inner, "") for i, t in enumerate(texts)}
     assert all(r.n_chars == len(r.text) for r in found.values())
+
+
+def without_repeated_windows(texts, n=corpus_pipeline.PASSAGE_WORDS):
+    """Texts without the runs of words in which every ``n`` words in a row occur more than once, by brute force."""
+    spans = [[(m.start(), m.end()) for m in re.finditer(r"\S+", t)] for t in texts]
+    windows = [[t[s[i][0]:s[i + n - 1][1]] for i in range(len(s) - n + 1)] for t, s in zip(texts, spans)]
+    count = Counter(w for of_text in windows for w in of_text)
+    out = []
+    for text, s, of_text in zip(texts, spans, windows):
+        cut = {j for i, w in enumerate(of_text) if count[w] > 1 for j in range(s[i][0], s[i + n - 1][1])}
+        out.append("".join(c for j, c in enumerate(text) if j not in cut))
+    return out
+
+
+def test_repeated_passages_against_brute_force(spark):
+    random = np.random.default_rng(5)
+
+    def passage(n):
+        size = random.integers(1, 9)
+        return " ".join("".join(random.choice(list("abcdefghijklmnop"), random.integers(1, 2 * size))) for _ in range(n))
+
+    shared = [passage(int(n)) for n in random.integers(45, 90, 40)]
+    shared += [f"{passage(30)} {'q' * 450}{i} {passage(30)}" for i in range(3)]  # a word longer than the strings compared
+    texts = []
+    for i in range(120):
+        chosen = [shared[j] for j in random.integers(0, len(shared), random.integers(0, 4))]
+        texts.append(" ".join(x for s in chosen for x in (f"n{i}x{random.integers(1 << 30)}", s, f"m{random.integers(1 << 30)}", passage(9))))
+    docs = spark.createDataFrame([(i, t, "en", "made", len(t)) for i, t in enumerate(texts)], DOCUMENTS)
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    expected = without_repeated_windows(texts)
+    assert expected != texts and [found[i] for i in range(len(texts))] == expected
+
+
+def test_any_other_columns_and_empty_tables(spark, corpus):
+    folder, texts, _ = corpus
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    clashing = ["kept", "n_bytes", "row", "key", "document", "others", "component_id", "hits", "a.b"]
+    wide = docs.select("*", *[F.col("doc_id").alias(c) for c in clashing])
+    for docs in (wide, wide.limit(0)):
+        rows = docs.count()
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = corpus_pipeline.staged(stage(spark, docs, folder), "test-stage")
+            assert docs.columns == wide.columns
+        kept = docs.collect()
+        assert bool(kept) == bool(rows) and all(r[c] == r.doc_id for r in kept for c in clashing)
+        assert bool(corpus_pipeline.STAGES[-1][1](spark, docs, folder).count()) == bool(rows)

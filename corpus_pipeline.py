@@ -7,7 +7,7 @@ packed pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwright.llm.contamination import find_contamination
@@ -23,14 +23,18 @@ PASSAGE_WORDS = 51
 PASSAGE_BYTES = 2 * PASSAGE_WORDS - 1
 
 
-def with_digest(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number ``row`` for each id and text, since ids may be null or stand for several texts."""
-    return docs.withColumn("row", F.xxhash64("doc_id", "text"))
+def numbered(docs: DataFrame, number: Column) -> DataFrame:
+    """(row, document): each document whole, whatever its columns are called, and a number, since ids may be null or repeat."""
+    return docs.select(number.alias("row"), F.struct("*").alias("document"))
 
 
-def without_rows(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the rows of ``dropped``, which are written first: when they are few, the texts need no shuffle."""
-    return docs.join(staged(dropped.select("row"), name), "row", "left_anti").select(docs.columns).drop("row")
+def texts_of(rows: DataFrame) -> DataFrame:
+    return rows.select("row", "document.text")
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    """The documents of ``rows`` without those of ``dropped``, which are written first: when they are few, the texts need no shuffle."""
+    return rows.join(staged(dropped.select("row"), name), "row", "left_anti").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,14 +45,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each SimHash group: one with the smallest id, or without an id if none has any.
 
-    Rows are told apart by numbers, written with them so that they never
-    change: several may repeat one document under the same id.
+    The numbers are written with the rows, so that they never change: several rows may repeat one document under the same id.
     """
-    docs = staged(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = simhash_groups(docs, key="row")
+    rows = staged(numbered(docs, F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash_groups(texts_of(rows), key="row")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    kept = groups.join(docs.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
-    return without_rows(docs, groups.join(kept.select("row"), "row", "left_anti"), "near-duplicates")
+    kept = (groups.join(rows.select("row", "document.doc_id"), "row").groupBy("component_id")
+            .agg(F.min(order)["row"].alias("row")))
+    return without_rows(rows, groups.join(kept.select("row"), "row", "left_anti"), "near-duplicates")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,17 +60,23 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Cuts lie between words, so no character is ever split.
     """
-    others = [c for c in docs.columns if c != "text"]
-    kept = remove_repeats(with_digest(docs), PASSAGE_BYTES, key="row", carry=others, least_words=PASSAGE_WORDS)
-    n_chars = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return kept.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", n_chars.cast("bigint")).select(docs.columns)
+    # The other columns go along under names that no column of theirs can upset.
+    places = {name: f"c{i}" for i, name in enumerate(docs.columns)}
+    rows = docs.toDF(*places.values())
+    row = F.xxhash64(places["doc_id"], places["text"])
+    rows = rows.select(row.alias("row"), F.col(places["text"]).alias("text"), F.struct("*").dropFields(places["text"]).alias("others"))
+    out = remove_repeats(rows, PASSAGE_BYTES, key="row", carry=["others"], least_words=PASSAGE_WORDS)
+    columns = {name: F.col("others")[place] for name, place in places.items()}
+    columns["text"] = F.col("kept").cast("string")
+    columns["n_chars"] = F.when(F.col("n_removed") > 0, F.char_length(columns["text"]).cast("bigint")).otherwise(columns["n_chars"])
+    return out.select(*[c.alias(name) for name, c in columns.items()])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any ten-word phrase of the benchmark."""
-    docs = with_digest(docs)
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), key="row")
-    return without_rows(docs, found.where(F.size("hits") > 0), "contaminated")
+    rows = numbered(docs, F.xxhash64("doc_id", "text"))
+    found = find_contamination(texts_of(rows), read_table(spark, sf_dir, "benchmark"), key="row")
+    return without_rows(rows, found.where(F.size("hits") > 0), "contaminated")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -49,8 +49,14 @@ NOISE_NAMES = frozenset("""ad ads adsense advert advertisement advertising banne
 complementary consent contentinfo cookie cookies copyright disqus footer form gdpr login masthead menu modal nav navbar
 navigation newsletter notice pagination pager popup promo promoted promotion recommended related replies reply respond
 search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget""".split())
+# Parts that say where an element is or what it is made of.  A name of these and the above is noise; one with other words may
+# also be a subject, as in "related-work", and then the links inside decide.
+PLACE_NAMES = frozenset("""area bar block body bottom box btn button card cell center column container content div end entry fixed
+global group head header inner item items left link links list main mobile module outer page panel post posts primary region right row
+secondary section site sticky text title top unit wrap wrapper zone""".split())
 # These hold the page itself, whatever their classes say.
 NEVER_NOISE = frozenset("html body main article".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # What holds the first of one of these on a page holds the article; later ones may be comments or related articles.
 LANDMARKS = frozenset("main article h1".split())
 PATH_LEVELS = 12
@@ -87,29 +93,38 @@ def generalised(tag: str, names: dict[str, str]) -> str:
     return ".".join([tag, *classes])
 
 
-def is_noise(tag: str, names: dict[str, str], inside_article: bool) -> bool:
+def is_noise(tag: str, names: dict[str, str], inside_article: bool) -> bool | None:
+    """Whether an element looks like noise; None when its names may as well be about its subject."""
     if tag in NEVER_NOISE:
         return False
     if tag in NOISE_TAGS or tag == "header" and not inside_article or "hidden" in names or names.get("aria-hidden") == "true":
         return True
-    return any(part in NOISE_NAMES for key in ("class", "id", "role") if key in names for part in NAME_PARTS.split(names[key].lower()))
+    # Sites make a heading's id from its text.
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    found = [[p for p in NAME_PARTS.split(name) if p and not p.isdigit()] for k in keys for name in names.get(k, "").lower().split()]
+    found = [parts for parts in found if not NOISE_NAMES.isdisjoint(parts)]
+    if not found:
+        return False
+    return True if any(NOISE_NAMES.union(PLACE_NAMES).issuperset(parts) for parts in found) else None
 
 
-def noise_marks(parents: list[int], landmarks: set[int], blocks: list[Block], marks: list[int]) -> list[bool]:
+def noise_marks(parents: list[int], doubtful: set[int], landmarks: set[int], blocks: list[Block], marks: list[int]) -> list[bool]:
     """Which of the elements that look like noise are noise, or lie inside some; the first stands for the page.
 
-    One that holds a landmark, or most of the page's running text, only wraps the article: what is inside is judged by itself.
+    One that holds a landmark, or most of the page's running text, only wraps the article: what is inside is judged by itself.  Doubtful ones are noise if they hold more links than running text.
     """
-    running = [0] * len(parents)
+    running, links = [0] * len(parents), [0] * len(parents)
     for b, mark in zip(blocks, marks, strict=True):
         running[mark] += max(0, len(b.text) - 2 * b.link_chars)
+        links[mark] += b.link_chars
     wraps = [i in landmarks for i in range(len(parents))]
     for i in range(len(parents) - 1, 0, -1):
         running[parents[i]] += running[i]
+        links[parents[i]] += links[i]
         wraps[parents[i]] |= wraps[i]
     noise = [False] * len(parents)
     for i in range(1, len(parents)):
-        noise[i] = noise[parents[i]] or not wraps[i] and 2 * running[i] <= running[0]
+        noise[i] = noise[parents[i]] or not wraps[i] and 2 * running[i] <= running[0] and (i not in doubtful or links[i] > running[i])
     return noise
 
 
@@ -118,7 +133,7 @@ def parse(page: str) -> tuple[list[Container], list[Block]]:
     containers, blocks = [Container("", -1, 0, "")], []
     stack = [Element("", 0, 0, False)]
     # For each element that looks like noise, for each block and for the first element of each landmark tag: the nearest such element around it.
-    parents, marks, landmarks = [0], [], {}
+    parents, marks, landmarks, doubtful = [0], [], {}, set()
     text: list[str] = []
     links = 0
 
@@ -164,7 +179,7 @@ def parse(page: str) -> tuple[list[Container], list[Block]]:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag in VOID:
-            text.append(" ")
+            text.append("" if tag == "wbr" else " ")
             if tag == "hr":
                 end_block()
         else:
@@ -181,14 +196,17 @@ def parse(page: str) -> tuple[list[Container], list[Block]]:
                 containers.append(Container(path, container, parent.depth + 1, tag))
                 container = len(containers) - 1
             mark = above.mark
-            if is_noise(tag, names, any(e.tag in ("article", "main") for e in stack) if tag == "header" else False):
+            noise = is_noise(tag, names, any(e.tag in ("article", "main") for e in stack) if tag == "header" else False)
+            if noise is not False:
                 parents.append(mark)
                 mark = len(parents) - 1
+                if noise is None:
+                    doubtful.add(mark)
             if tag in LANDMARKS:
                 landmarks.setdefault(tag, mark)
             stack.append(Element(tag, container, mark, above.link or tag == "a"))
     end_block()
-    noise = noise_marks(parents, set(landmarks.values()), blocks, marks)
+    noise = noise_marks(parents, doubtful, set(landmarks.values()), blocks, marks)
     return containers, [b._replace(noise=True) if noise[m] else b for b, m in zip(blocks, marks, strict=True)]
 
 

@@ -178,6 +178,18 @@ def test_icons_and_formulas(page, text):
     assert main_text(page, None) == text
 
 
+@pytest.mark.parametrize("part, text", [
+    ('<h2 id="search-algorithms">Search</h2>', "Search"), ('<h3 id="social-policy">Policy</h3>', "Policy"), ('<h2 class="ad">Buy</h2>', ""),
+    ('<section id="related-work"><h2>Related work</h2><p>Others did this.</p></section>', "Related work\n\nOthers did this."),
+    ('<div id="related-stories"><ul><li><a href=x>One story</a><li><a href=y>Another</a></ul></div>', ""),
+    ('<div class="related-posts"><p>See also this text</p></div>', ""), ('<div id="sidebar-left-2">Text at the side</div>', ""),
+    ('<div class="main-nav">Menu</div>', ""), ('<div class="ad-banner-top">Buy this now</div>', ""), ('<p class="cookie_notice">We use some</p>', ""),
+    ("<p>auto<wbr>mation<br>of it<img src=x>all</p>", "automation of it all"),
+])
+def test_names_that_may_be_subjects(part, text):
+    assert main_text(f"<article><p>{LONG}</p>{part}<p>{LONG}</p></article>", None) == "\n\n".join(filter(None, [LONG, text, LONG]))
+
+
 LONG = "A sentence of the article. " * 30 + "End."
 
 

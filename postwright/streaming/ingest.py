@@ -16,8 +16,12 @@ folder (overwritten when a batch is replayed, so a replay has no double
 effect), and ``read_store`` keeps the latest version of every id across all
 folders by (arrived_at, delivery_id).  The result therefore does not depend on
 how input was split into batches or files, and an older version picked up
-later never replaces a newer one.  ``compact_store`` gathers the changes so far
-in one folder when history grows; the ingest goes on beside it.
+later never replaces a newer one.
+
+History is merged in levels, so that a read opens few files however long the
+ingest runs: ``FANOUT`` batches make a run with one row per id, as many runs of one level make one of
+the next.  Runs are divided into buckets by id, and reading some ids opens only theirs.
+``compact_store`` gathers everything in one run.  The ingest goes on beside both.
 """
 
 from __future__ import annotations
@@ -26,8 +30,9 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,6 +47,11 @@ from postwright.sources.landing import if_present, land_missing, read_landing_st
 # Interval at which the ingest polls the landing folder for new files.
 POLL_INTERVAL = "2 seconds"
 
+# Batches, or runs of one level, that are merged into one run.
+FANOUT = 8
+# Folders by id in which a run lies.
+BUCKETS = 16
+
 # Takes the valid deliveries of a batch and returns those to keep.  Besides the landed columns they have id, text,
 # the folded text and the whole parsed post (columns FOLDED and VARIANT of the tracking module).
 Filter = Callable[[DataFrame], DataFrame]
@@ -157,6 +167,16 @@ def without_keywords(keywords: Sequence[str]) -> Filter:
     return lambda valid: valid.where(~contains_any(F.col(FOLDED), keywords))
 
 
+def without_deleted(keep: Filter | Sequence[str], deletions: str) -> Filter:
+    """``keep`` without posts whose id is in the table ``deletions``, read anew for each batch: a deleted post never comes back."""
+    chosen = keep if callable(keep) else without_keywords(keep)
+
+    def filtered(valid: DataFrame) -> DataFrame:
+        return chosen(valid).join(valid.sparkSession.read.parquet(deletions).select("id"), "id", "left_anti")
+
+    return filtered
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, keep: Filter) -> None:
     """Judge one micro-batch and write its quarantine, store changes and counts.
 
@@ -180,13 +200,14 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, keep: Filt
 
 def start_ingest(spark: SparkSession, landing_path: str, root: str, keep: Filter | Sequence[str],
                  trigger: str | None = POLL_INTERVAL, max_files_per_trigger: int | None = None,
-                 on_batch_written: Callable[[int], None] | None = None) -> StreamingQuery:
+                 on_batch_written: Callable[[int], None] | None = None, fanout: int | None = FANOUT) -> StreamingQuery:
     """Start the ingest of ``landing_path`` into the store under ``root``.
 
     ``keep`` chooses the deliveries to store: a list of excluded keywords, or
     any filter of the caller.  ``trigger`` is a processing-time interval, or
     None to process what is available and stop.  ``on_batch_written`` is called
     after a batch's files are written and before the batch is recorded as done.
+    History is merged in levels behind every ``fanout`` batches, or only by the caller when that is None.
     """
     accept_repeated_members(spark)
     paths = IngestPaths(root)
@@ -196,6 +217,8 @@ def start_ingest(spark: SparkSession, landing_path: str, root: str, keep: Filter
     def run(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:  # by now the checkpoint has its id
             claim_store(spark, paths, checkpoint_query(spark, paths.checkpoint))
+        if fanout and batch_id and batch_id % fanout == 0:  # all earlier batches are done by now
+            merge_levels(spark, root, fanout)
         ingest_batch(batch, batch_id, paths, chosen)
         if on_batch_written is not None:
             on_batch_written(batch_id)
@@ -216,23 +239,60 @@ QUARANTINE_SCHEMA = "delivery_id BIGINT, run_id BIGINT, arrived_at TIMESTAMP, va
 COUNTS_SCHEMA = "run_id BIGINT, received BIGINT, latest STRUCT<arrived_at: TIMESTAMP, delivery_id: BIGINT>"
 
 
-def last_compaction(spark: SparkSession, paths: IngestPaths) -> tuple[str | None, int]:
-    """Folder of the store's current compaction and the last batch it holds; (None, -1) before the first."""
-    done = if_present(lambda: spark.read.schema("folder STRING, through_batch BIGINT").json(paths.compactions))
-    row = done.orderBy(F.col("through_batch").desc()).first() if done is not None else None
-    return (row["folder"], row["through_batch"]) if row else (None, -1)
+@dataclass(frozen=True)
+class Run:
+    """Merged changes of the batches ``first`` to ``through``, one row per id."""
+
+    folder: str
+    first: int
+    through: int
+    level: int
+    buckets: int
 
 
-def read_store(spark: SparkSession, root: str) -> DataFrame:
-    """The store: the latest kept version of every id, in the last compaction and the batches since."""
-    paths = IngestPaths(root)
-    folder, through = last_compaction(spark, paths)
-    changes = _read_batches(spark, paths.store, f"{STORE_SCHEMA}, batch_id BIGINT").where(F.col("batch_id") > through).select(*STORE_COLUMNS)
-    if folder:
-        changes = changes.unionByName(spark.read.schema(STORE_SCHEMA).parquet(f"{paths.compacted}/{folder}"))
+RUN_SCHEMA = "folder STRING, first BIGINT, through BIGINT, level INT, buckets INT"
+
+
+def current_runs(spark: SparkSession, paths: IngestPaths) -> list[Run]:
+    """The runs that readers use, oldest first: those that no other run holds."""
+    rows = if_present(lambda: spark.read.schema(RUN_SCHEMA).json(paths.compactions))
+    runs = [Run(**r.asDict()) for r in rows.collect()] if rows is not None else []
+    current: list[Run] = []
+    for run in sorted(runs, key=lambda r: (r.first, -r.through, -r.level, r.folder)):
+        if not current or run.through > current[-1].through:
+            current.append(run)
+    return current
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _latest(changes: DataFrame) -> DataFrame:
     return latest_by_key(changes, "id", ARRIVAL_ORDER, [c for c in STORE_COLUMNS if c != "id"]).select(*STORE_COLUMNS)
 
 
+def _changes(spark: SparkSession, paths: IngestPaths, runs: Sequence[Run], after: int, through: int | None = None,
+             ids: Sequence[int] | None = None) -> DataFrame:
+    """Changes in some runs and in the batches behind ``after``, of all ids or of some."""
+    batches = _read_batches(spark, paths.store, f"{STORE_SCHEMA}, batch_id BIGINT").where(F.col("batch_id") > after)
+    parts = [batches if through is None else batches.where(F.col("batch_id") <= through)]
+    for run in runs:
+        part = spark.read.schema(f"{STORE_SCHEMA}, bucket INT").parquet(f"{paths.compacted}/{run.folder}")
+        if ids is not None:
+            part = part.where(F.col("bucket").isin([bucket_of(F.lit(i).cast("bigint"), run.buckets) for i in ids]))
+        parts.append(part)
+    parts = [part.select(*STORE_COLUMNS) for part in parts]
+    return reduce(DataFrame.unionByName, parts if ids is None else [part.where(F.col("id").isin(list(ids))) for part in parts])
+
+
+def read_store(spark: SparkSession, root: str, ids: Sequence[int] | None = None) -> DataFrame:
+    """The store: the latest kept version of every id, or of those in ``ids``, from the runs and the batches since."""
+    paths = IngestPaths(root)
+    runs = current_runs(spark, paths)
+    return _latest(_changes(spark, paths, runs, runs[-1].through if runs else -1, ids=ids))
+
+
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected landed lines, each delivery once; damaged records have no delivery id and are all kept."""
     q = _read_batches(spark, IngestPaths(root).quarantine, QUARANTINE_SCHEMA)
@@ -250,25 +310,54 @@ def read_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts.groupBy("run_id").agg(F.sum("received").alias("received"), F.max("latest").alias("latest"))
 
 
-def compact_store(spark: SparkSession, root: str) -> bool:
-    """Gather the store in one folder with one row per id; True if readers now use it.
+def newest_batch(spark: SparkSession, paths: IngestPaths) -> int:
+    """The last batch that the checkpoint has recorded as done, -1 before the first; one still being written is left alone."""
+    commits = if_present(lambda: spark.read.text(f"{paths.checkpoint}/commits"))
+    newest = commits.agg(F.max(F.col("_metadata.file_name").try_cast("bigint"))).first()[0] if commits is not None else None
+    return -1 if newest is None else newest
+
 
-    The new folder takes over by one appended record, and only if it equals the
-    store it replaces.  The batches it holds stay where they are; once no reader
-    uses them any more they may be deleted.
+def _merge(spark: SparkSession, paths: IngestPaths, runs: Sequence[Run], after: int, through: int, buckets: int) -> bool:
+    """Merge runs and the batches from behind ``after`` to ``through`` into one run; True if readers now use it.
+
+    The run takes over by one appended record, and only if it equals what it replaces.
     """
-    paths = IngestPaths(root)
-    _, through = last_compaction(spark, paths)
-    batches = _read_batches(spark, paths.store, f"{STORE_SCHEMA}, batch_id BIGINT")
-    newest = batches.agg(F.max("batch_id")).first()[0]
-    if newest is None or newest <= through:
-        return False
-    folder = f"through-{newest}-{uuid.uuid4().hex[:12]}"
-    # Batches written meanwhile stay outside: they count as changes since.
-    old = read_store(spark, root)
-    old.write.parquet(f"{paths.compacted}/{folder}")
-    new = spark.read.schema(STORE_SCHEMA).parquet(f"{paths.compacted}/{folder}")
+    folder = f"through-{through}-{uuid.uuid4().hex[:12]}"
+    old = _latest(_changes(spark, paths, runs, after, through))
+    (old.withColumn("bucket", bucket_of(F.col("id"), buckets)).repartition("bucket").sortWithinPartitions("bucket", "id")
+     .write.partitionBy("bucket").parquet(f"{paths.compacted}/{folder}"))
+    new = spark.read.schema(STORE_SCHEMA).parquet(f"{paths.compacted}/{folder}").select(*STORE_COLUMNS)
     if not (old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()):
         return False
-    spark.createDataFrame([(folder, newest)], "folder string, through_batch bigint").coalesce(1).write.mode("append").json(paths.compactions)
+    run = (folder, runs[0].first if runs else after + 1, through, max((r.level for r in runs), default=0) + 1, buckets)
+    spark.createDataFrame([run], RUN_SCHEMA).coalesce(1).write.mode("append").json(paths.compactions)
     return True
+
+
+def merge_levels(spark: SparkSession, root: str, fanout: int = FANOUT, buckets: int = BUCKETS) -> int:
+    """Merge batches and runs wherever ``fanout`` of one level have gathered; how many merges that took.
+
+    Each row is written once a level, and a read finds fewer than ``fanout`` runs on each.
+    Batches and runs that were merged stay where they are; once no reader uses them any more they may be deleted.
+    """
+    paths, merges = IngestPaths(root), 0
+    runs, newest = current_runs(spark, paths), newest_batch(spark, IngestPaths(root))
+    done = runs[-1].through if runs else -1
+    if newest - done >= fanout:
+        merges += _merge(spark, paths, [], done, newest, buckets)
+    while True:
+        runs = current_runs(spark, paths)
+        last = runs[-fanout:]
+        if len(last) < fanout or len({r.level for r in last}) > 1 or not _merge(spark, paths, last, last[-1].through, last[-1].through, buckets):
+            return merges
+        merges += 1
+
+
+def compact_store(spark: SparkSession, root: str, buckets: int = BUCKETS) -> bool:
+    """Gather the store in one run with one row per id; True if readers now use it."""
+    paths = IngestPaths(root)
+    runs, newest = current_runs(spark, paths), newest_batch(spark, paths)
+    done = runs[-1].through if runs else -1
+    if newest <= done and len(runs) < 2:
+        return False
+    return _merge(spark, paths, runs, done, max(newest, done), buckets)

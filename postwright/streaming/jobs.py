@@ -25,6 +25,7 @@ from postwright.sources.landing import land_missing, read_landing, read_landing_
 from postwright.sources.tables import BACKFILL, FEED, STORE, read_feed_stream, read_table, table_path
 from postwright.streaming import archive
 from postwright.streaming.counts import read_keyed_counts, start_keyed_counts
+from postwright.streaming.history import read_history, start_history
 from postwright.streaming.ingest import (POLL_INTERVAL, Filter, compact_store, read_counts, read_quarantine, read_store,
                                          start_ingest, start_landing)
 
@@ -268,6 +269,18 @@ def backfill_while_streaming(spark: SparkSession, folder: str, work: str | None
             .select("id", "delivery_id", "arrived_at", "text", "kept_deliveries", F.coalesce("late", F.lit(False)).alias("recovered")))
 
 
+def store_version_history(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Keep every version of each stored post while the feed streams and its backfill comes late."""
+    work = work or job_dir(spark, "history")
+    landing, root, keywords = f"{work}/landing", f"{work}/history", fd.keywords(spark, folder)
+    feed = read_feed_stream(spark, feed_in_files(spark, folder, work), max_files_per_trigger=1)
+    start_landing(feed, fd.phrases(spark, folder), landing, f"{work}/_landing_checkpoint").awaitTermination()
+    start_history(spark, landing, root, keywords).awaitTermination()
+    land_missing(recovered_deliveries(spark, folder), landing)
+    start_history(spark, landing, root, keywords).awaitTermination()
+    return read_history(spark, root)
+
+
 def landing_backfill(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Land a late backfill into the running ingest, and tell what became of each post in it.
 

@@ -536,6 +536,16 @@ def q_backfill(f):
     return out
 
 
+def q_history(f):
+    out = []
+    for i, ds in grouped(all_kept(f), lambda d: d["id"]).items():
+        ds = sorted(ds, key=order)
+        for d, later in zip(ds, [*ds[1:], None]):
+            out.append({"id": i, "delivery_id": d["delivery_id"], "text": d["text"], "valid_from": d["arrived_at"],
+                        "valid_to": later and later["arrived_at"]})
+    return out
+
+
 def at(obj, *names):
     for name in names:
         obj = obj.get(name) if isinstance(obj, dict) else None

@@ -44,6 +44,7 @@ CASES = {
     "live_monitor_stream": (jobs.live_monitor_stream, m.q_live_monitor),
     "publish_minute_logs": (ingest.publish_minute_logs, m.q_minute_logs),
     "landing_backfill": (jobs.landing_backfill, m.q_backfill),
+    "store_version_history": (jobs.store_version_history, m.q_history),
     "typed_log_archive": (jobs.typed_log_archive, m.q_archive),
     "backfill_while_streaming": (jobs.backfill_while_streaming, m.q_backfilled_store),
     "full_text_exclusion": (jobs.full_text_exclusion_ingest, m.q_full_text),

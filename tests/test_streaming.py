@@ -2,6 +2,7 @@
 
 import datetime as dt
 import pathlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from postwright.functions.time import utc_minute
 from postwright.sources.landing import read_landing, write_landing
 from postwright.streaming import jobs
-from postwright.streaming.ingest import compact_store, read_counts, read_quarantine, read_store, start_ingest
+from postwright.streaming.history import read_history, read_store_at, start_history
+from postwright.streaming.ingest import (IngestPaths, compact_store, current_runs, merge_levels, read_counts, read_quarantine, read_store,
+                                         start_ingest, without_deleted)
 
 KEYWORDS = ["audio", "band", "genre", "music", "number", "radio", "song", "tour"]
 T0 = dt.datetime(2026, 3, 14, 18, 0, 0)
@@ -162,6 +165,68 @@ def test_compaction_between_batches(spark, work):
     assert _store(spark, root) == {1: "a", 2: "new", 3: "c", 4: "d"}
 
 
+def test_store_is_merged_in_levels(spark, work):
+    landing, root, expected = f"{work}/landing", f"{work}/ingest", {}
+    for n in range(10):
+        posts = [(10 * n + i, 100 - n if i == 2 else n, i * (n % 3 + 1), f"text {n} {i}") for i in range(3)]
+        _land(spark, landing, posts)
+        _run(spark, landing, root, fanout=2)
+        for d, s, i, t in posts:
+            if i not in expected or (s, d) > expected[i][0]:
+                expected[i] = (s, d), t
+        assert _store(spark, root) == {i: t for i, (_, t) in expected.items()}
+    runs = current_runs(spark, IngestPaths(root))
+    assert [(r.first, r.through, r.level) for r in runs] == [(0, 7, 3)]
+    assert merge_levels(spark, root, fanout=2) == 1 and merge_levels(spark, root, fanout=2) == 0
+    one = read_store(spark, root, ids=[2, 77])
+    assert [(r.id, r.text) for r in one.collect()] == [(2, expected[2][1])]
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ (IN|=|INSET)", plan) and "xxhash" not in plan
+    assert compact_store(spark, root) and _store(spark, root) == {i: t for i, (_, t) in expected.items()}
+
+
+def test_an_unrecorded_batch_is_not_merged(spark, work):
+    landing, root = f"{work}/landing", f"{work}/ingest"
+    _land(spark, landing, [(1, 1, 1, "a")])
+
+    def crash(batch_id):
+        raise RuntimeError("made-up crash after the write")
+
+    with pytest.raises(Exception):
+        _run(spark, landing, root, on_batch_written=crash)
+    assert merge_levels(spark, root, fanout=1) == 0 and not compact_store(spark, root)
+    _run(spark, landing, root)
+    assert compact_store(spark, root) and _store(spark, root) == {1: "a"}
+
+
+def test_deleted_posts_never_come_back(spark, work):
+    landing, root = f"{work}/landing", f"{work}/ingest"
+    keep = without_deleted(KEYWORDS, f"{work}/deletions")
+    spark.createDataFrame([(2, 1)], "id bigint, notices bigint").write.parquet(f"{work}/deletions")
+    for first in (0, 10):
+        _land(spark, landing, [(first + 1, first, 1, "a"), (first + 2, first, 2, "gone"), (first + 3, first, 3, "song")])
+        start_ingest(spark, landing, root, keep, trigger=None).awaitTermination()
+        assert _store(spark, root) == {1: "a"}
+
+
+def test_store_as_of_any_moment(spark, work):
+    landing, root = f"{work}/landing", f"{work}/history"
+    posts = [(1, 0, 1, "a"), (2, 5000, 1, "b"), (3, 9000, 1, "c"), (4, 9000, 1, "d"), (5, 100, 2, "e"), (6, 200, 2, "song"), (7, 4000, 1, "late"), (8, 50, 2, "late")]
+    assert read_history(spark, root).collect() == []
+    for part in (posts[:6], posts[6:]):
+        _land(spark, landing, part)
+        start_history(spark, landing, root, KEYWORDS).awaitTermination()
+    kept = sorted((p for p in posts if p[3] != "song"), key=lambda p: (p[1], p[0]))
+    history = {r.delivery_id: r for r in read_history(spark, root).collect()}
+    assert history.keys() == {p[0] for p in kept}
+    for seconds in (-1, 0, 49, 50, 150, 4500, 9000):
+        moment = T0 + dt.timedelta(seconds=seconds)
+        expected = {i: t for _, s, i, t in kept if s <= seconds}
+        current = [r for r in history.values() if r.valid_from <= moment and (r.valid_to is None or r.valid_to > moment)]
+        assert len(current) == len(expected) and {r.id: r.text for r in current} == expected
+        assert {r.id: r.text for r in read_store_at(spark, root, moment).collect()} == expected
+
+
 def test_other_errors_are_not_an_empty_store(spark, work):
     with open(f"{work}/store", "w") as f:
         f.write("not a table")

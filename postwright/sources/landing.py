@@ -61,10 +61,15 @@ def from_records(records: DataFrame) -> DataFrame:
 def write_landing(landed: DataFrame, path: str, part: str | None = None) -> None:
     """Write landed deliveries per minute, each once, in a new part or in the one named ``part``.
 
-    A minute's lines are gathered in few files, which are split by size where the session plans adaptively.
+    A minute's lines are gathered in files that are split by size.  Named parts are batches of a stream: their size is
+    bounded, and a stream's session does not plan adaptively, so there each minute is one file.
     """
-    once = landed.select(*LANDING_COLUMNS).dropDuplicates(["delivery_id"])
-    (to_records(once).hint("rebalance", "minute").write.mode("append").partitionBy("minute").option("lineSep", RECORD_END)
+    lines = landed.select(*LANDING_COLUMNS)
+    if part:
+        once = lines.repartition("minute").dropDuplicates(["minute", "delivery_id"])
+    else:
+        once = lines.dropDuplicates(["delivery_id"]).hint("rebalance", "minute")
+    (to_records(once).write.mode("append").partitionBy("minute").option("lineSep", RECORD_END)
      .text(f"{path}/part={part or uuid.uuid4().hex}"))
 
 

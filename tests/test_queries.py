@@ -1,5 +1,7 @@
 """Every query over the real tables against the brute-force model of the rules."""
 
+import json
+
 import pandas as pd
 import pytest
 from conftest import data_folder
@@ -114,3 +116,28 @@ def test_counter_laws(spark, folder):
     assert sum(r.inserted for r in changes) == unique
     merged = ingest.merged_store(spark, f)
     assert merged.count() == merged.select("doc_key").distinct().count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_documents_hold_the_stored_posts(spark, folder):
+    f = data_folder(folder)
+    documents = {r.doc_key: json.loads(r.body) for r in ingest.keyed_documents(spark, f).collect()}
+    stored = m.store(f)
+    assert documents.keys() == {str(i) for i in stored}
+    for i, d in stored.items():
+        body = documents[str(i)]
+        assert pd.Timestamp(body.pop("arrived_at")) == pd.Timestamp(m.utc(d["arrived_at"]))
+        expected = {"id": i, **{k: d[k] for k in ("text", "user_id", "screen_name", "lang", "delivery_id")}}
+        assert body == {k: v for k, v in expected.items() if v is not None}
+
+
+def test_versions_of_a_post_share_a_partition(spark):
+    f = data_folder("sf0.001")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # small partitions would be joined
+    try:
+        rows = ingest.partition_posts_by_id(spark, f).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sorted((r.delivery_id, r.id) for r in rows) == sorted((d["delivery_id"], d["id"]) for d in m.kept(f))
+    assert len({(r.id, r.part) for r in rows}) == len({r.id for r in rows}) and len({r.part for r in rows}) > 1

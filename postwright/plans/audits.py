@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postwright.functions.json import json_long
+from postwright.functions.json import json_long, json_string
 from postwright.operators.cleanup import clean_raw
+from postwright.operators.search import count_texts_with_terms
 from postwright.operators.tracking import VARIANT, with_variant
 from postwright.plans import feed as fd
 from postwright.plans.ingest import merged_store
@@ -24,6 +25,16 @@ def raw_log_search(spark: SparkSession, folder: str, needle: str = DEFAULT_NEEDL
     return fd.once(hits.withColumn("id", json_long(F.col(VARIANT), "$.id")), "delivery_id", "id", "minute")
 
 
+def search_logs_for_all_users(spark: SparkSession, folder: str) -> DataFrame:
+    """For each author's name: the landed lines that contain it anywhere, as ``raw_log_search`` finds them, and the author's own."""
+    path = job_dir(spark, "log_search")
+    lines = fd.landed(spark, folder, keep_variant=True)
+    lines.select("delivery_id", "value", json_string(F.col(VARIANT), "$.user.screen_name").alias("name")).write.parquet(path)
+    lines = spark.read.parquet(path)
+    names = lines.where(F.length("name") > 0).groupBy("name").agg(F.count_distinct("delivery_id").alias("own_lines"))
+    return count_texts_with_terms(lines, "delivery_id", "value", names, "name", "lines").select("name", "lines", "own_lines")
+
+
 def store_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """For each valid landed id: its landed and excluded versions, and whether it reached the store."""
     j = fd.once(fd.judged(spark, folder).where(F.col("reason").isNull()),

@@ -26,8 +26,10 @@ from postwright.sources.tables import BACKFILL, FEED, STORE, read_feed_stream, r
 from postwright.streaming import archive
 from postwright.streaming.counts import read_keyed_counts, start_keyed_counts
 from postwright.streaming.history import read_history, start_history
-from postwright.streaming.ingest import (POLL_INTERVAL, Filter, compact_store, read_counts, read_quarantine, read_store,
-                                         start_ingest, start_landing)
+from postwright.streaming.ingest import (POLL_INTERVAL, Filter, checkpoint_query, compact_store, read_counts, read_quarantine,
+                                         read_store, start_ingest, start_landing)
+from postwright.streaming.minutes import read_minutes, start_minutes
+from postwright.streaming.uniques import read_summaries, start_unique_summaries, trailing_uniques
 
 # Feed files that one micro-batch takes, so that a backlog is worked off in batches of bounded size.
 FILES_PER_BATCH = 8
@@ -281,6 +283,27 @@ def store_version_history(spark: SparkSession, folder: str, work: str | None = N
     return read_history(spark, root)
 
 
+def close_landing_minutes(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Tell for each session's landing minute what closed it, and how many lines came late or were recovered afterwards."""
+    work = work or job_dir(spark, "minutes")
+    landing, root, checkpoint = f"{work}/landing", f"{work}/minutes", f"{work}/_landing_checkpoint"
+    feed = read_feed_stream(spark, feed_in_files(spark, folder, work), max_files_per_trigger=1)
+    start_landing(feed, fd.phrases(spark, folder), landing, checkpoint).awaitTermination()
+    sessions = checkpoint_query(spark, checkpoint)
+    start_minutes(spark, landing, root, sessions).awaitTermination()
+    land_missing(recovered_deliveries(spark, folder), landing)
+    start_minutes(spark, landing, root, sessions).awaitTermination()
+    return read_minutes(spark, root)
+
+
+def trailing_unique_posts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Estimated unique posts kept over the last ten minutes, the last hour and so far, at the end of each minute."""
+    work = work or job_dir(spark, "uniques")
+    write_landing(fd.landed(spark, folder), f"{work}/landing")
+    start_unique_summaries(spark, f"{work}/landing", f"{work}/uniques", fd.keywords(spark, folder)).awaitTermination()
+    return trailing_uniques(read_summaries(spark, f"{work}/uniques"), {"last_10_minutes": 10, "last_hour": 60}, "so_far")
+
+
 def landing_backfill(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Land a late backfill into the running ingest, and tell what became of each post in it.
 

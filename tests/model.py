@@ -640,3 +640,37 @@ def q_arrival_lag(f):
         out.append({"minute": m, "deliveries": len(ds), "with_lag": len(lags), "avg_lag_s": round(sum(lags) / len(lags), 3) if lags else None,
                     "max_lag_s": round(max(lags), 3) if lags else None})
     return out
+
+
+def landed_with_recovered(f):
+    """Landed deliveries of the feed and of its backfill."""
+    return landed(f), landed(f, deliveries(f, "post_backfill", frozenset(load(f, "post_feed")["delivery_id"])))
+
+
+def q_closed_minutes(f):
+    live, late = landed_with_recovered(f)
+    out = []
+    for (run, minute), ds in grouped([*live, *late], lambda d: (d["run_id"], d["minute"])).items():
+        behind = [d["delivery_id"] for d in live if d["run_id"] == run and d["minute"] > minute]
+        closed_by = min(behind, default=None)
+        own = [d["delivery_id"] for d in live if (d["run_id"], d["minute"]) == (run, minute)]
+        out.append({"run_id": run, "minute": minute, "closed_by": closed_by, "lines": len(ds), "recovered_lines": len(ds) - len(own),
+                    "late_lines": sum(closed_by is not None and i > closed_by for i in own)})
+    return out
+
+
+def q_names_in_logs(f):
+    ds = landed(f)
+    own = grouped((d for d in ds if isinstance(at(d["obj"], "user", "screen_name"), str)), lambda d: d["obj"]["user"]["screen_name"])
+    return [{"name": n, "lines": sum(n in d["value"] for d in ds), "own_lines": len(mine)} for n, mine in own.items() if n]
+
+
+def q_trailing_uniques(f):
+    """Exact counts, which the estimates must come close to."""
+    ds = kept(f)
+
+    def unique(end, minutes):
+        return len({d["id"] for d in ds if d["arrived_at"] < end and (minutes is None or d["arrived_at"] >= end - pd.Timedelta(minutes=minutes))})
+
+    ends = {d["minute"]: d["arrived_at"].floor("min") + pd.Timedelta(minutes=1) for d in ds}
+    return {m: (unique(end, 10), unique(end, 60), unique(end, None)) for m, end in ends.items()}

@@ -26,6 +26,7 @@ CASES = {
     "session_received": (counters.session_received, m.q_session_received),
     "unique_stored": (counters.unique_stored, m.q_unique_stored),
     "store_reconcile": (audits.store_reconcile, m.q_store_reconcile),
+    "search_logs_for_all_users": (audits.search_logs_for_all_users, m.q_names_in_logs),
     "reject_summary": (audits.reject_summary, m.q_reject_summary),
     "raw_log_search": (audits.raw_log_search, m.q_raw_log_search),
     "top_redelivered_posts": (audits.top_redelivered_posts, m.q_top_redelivered_posts),
@@ -47,6 +48,7 @@ CASES = {
     "publish_minute_logs": (ingest.publish_minute_logs, m.q_minute_logs),
     "landing_backfill": (jobs.landing_backfill, m.q_backfill),
     "store_version_history": (jobs.store_version_history, m.q_history),
+    "close_landing_minutes": (jobs.close_landing_minutes, m.q_closed_minutes),
     "typed_log_archive": (jobs.typed_log_archive, m.q_archive),
     "backfill_while_streaming": (jobs.backfill_while_streaming, m.q_backfilled_store),
     "full_text_exclusion": (jobs.full_text_exclusion_ingest, m.q_full_text),
@@ -131,6 +133,16 @@ def test_documents_hold_the_stored_posts(spark, folder):
         assert body == {k: v for k, v in expected.items() if v is not None}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_trailing_unique_posts_are_close(spark, folder):
+    f = data_folder(folder)
+    expected = m.q_trailing_uniques(f)
+    rows = jobs.trailing_unique_posts(spark, f).collect()
+    assert sorted(r.minute for r in rows) == sorted(expected)
+    for r in rows:
+        assert (r.last_10_minutes, r.last_hour, r.so_far) == pytest.approx(expected[r.minute], rel=0.05)
+
+
 def test_versions_of_a_post_share_a_partition(spark):
     f = data_folder("sf0.001")
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")

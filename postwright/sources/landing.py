@@ -29,6 +29,19 @@ RECORD_END = "\x1e\n"
 BATCH_BYTES = 10_000_000_000
 
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS_DEFAULT = "10000"
+
+
+def list_in_few_tasks(spark: SparkSession) -> None:
+    """Let a task list many folders: by default each of them gets a task, which takes longer than reading small ones.
+
+    A setting of the session's own is left alone.
+    """
+    if spark.conf.get(LISTING_TASKS) == LISTING_TASKS_DEFAULT:
+        spark.conf.set(LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
+
+
 def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
     """What ``read`` gives, or None when its path does not exist; any other error is raised."""
     try:
@@ -89,11 +102,13 @@ def land_missing(landed: DataFrame, path: str, part: str | None = None) -> None:
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of the landing area."""
+    list_in_few_tasks(spark)
     return from_records(spark.read.schema(FILE_SCHEMA).option("lineSep", RECORD_END).text(path))
 
 
 def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Watch the landing area; each new file is read once, when its write commits, whoever wrote it."""
+    list_in_few_tasks(spark)
     reader = spark.readStream.schema(FILE_SCHEMA).option("lineSep", RECORD_END)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -17,7 +17,6 @@ from postwright.operators.judge import judge_landed
 from postwright.operators.ordered import running_sums
 from postwright.operators.tracking import FOLDED, with_post_text
 from postwright.plans import feed as fd
-from postwright.plans.ingest import merged_store
 from postwright.session import job_dir
 from postwright.sources.tables import RUNS, STORE, read_table
 
@@ -49,16 +48,25 @@ def unique_stored(spark: SparkSession, folder: str) -> DataFrame:
 def prior_received(documents: DataFrame) -> DataFrame:
     """One row: the lifetime count that a document store (doc_key, body) had recorded, 0 without a whole number."""
     body = trim_controls(F.col("body"))
-    counter = F.when((F.col("doc_key") == COUNTER_KEY) & body.rlike(r"^[+-]?[0-9]+$"), body.try_cast("bigint"))
-    return documents.agg(F.coalesce(F.max(counter), F.lit(0)).alias("prior_received"))
+    counter = F.when(body.rlike(r"^[+-]?[0-9]+$"), body.try_cast("bigint"))
+    return documents.where(F.col("doc_key") == COUNTER_KEY).agg(F.coalesce(F.max(counter), F.lit(0)).alias("prior_received"))
 
 
-def stored_posts(documents: DataFrame) -> DataFrame:
-    """One row: how many documents (doc_key, body) are posts, with an id as key and a JSON object as body."""
+def post_keys(documents: DataFrame) -> DataFrame:
+    """The keys of those documents (doc_key, body) that are posts, with an id as key and a JSON object as body."""
     accept_repeated_members(documents.sparkSession)
-    parsed = with_single_value(documents.select("doc_key", "body"), "_value", trim_controls(F.col("body")), objects_only=True)
-    is_post = F.col("doc_key").rlike(r"^-?[0-9]+$") & F.col("_value").isNotNull()
-    return parsed.agg(F.count(F.when(is_post, 1)).alias("stored_posts"))
+    numbered = documents.select("doc_key", "body").where(F.col("doc_key").rlike(r"^-?[0-9]+$"))
+    parsed = with_single_value(numbered, "_value", trim_controls(F.col("body")), objects_only=True)
+    return parsed.where(F.col("_value").isNotNull()).select("doc_key")
+
+
+def stored_posts(existing: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row: how many posts a store holds that had the keys ``existing`` (doc_key) and got the posts ``ids`` (id).
+
+    Only keys are read and shuffled; no documents are merged.
+    """
+    keys = existing.select("doc_key").unionByName(ids.select(F.col("id").cast("string").alias("doc_key")))
+    return keys.agg(F.count_distinct("doc_key").alias("stored_posts"))
 
 
 def side_by_side(*rows: DataFrame) -> DataFrame:
@@ -73,8 +81,9 @@ def side_by_side(*rows: DataFrame) -> DataFrame:
 
 def lifetime_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Start-up figures: prior stored count, this feed's received count, their sum, stored posts."""
-    row = side_by_side(prior_received(read_table(spark, folder, STORE)), total_received(spark, folder),
-                       stored_posts(merged_store(spark, folder)))
+    documents = read_table(spark, folder, STORE)
+    kept = fd.judged(spark, folder).where("kept").select("id")
+    row = side_by_side(prior_received(documents), total_received(spark, folder), stored_posts(post_keys(documents), kept))
     return row.select("prior_received", "total_received", (F.col("prior_received") + F.col("total_received")).alias("lifetime_received"),
                       "stored_posts")
 

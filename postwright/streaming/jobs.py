@@ -15,11 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from postwright.functions.json import accept_repeated_members, json_string, parse_variant, variant_type
 from postwright.functions.text import contains_any, fold_case
 from postwright.functions.time import bucket_start
-from postwright.operators.documents import merge_documents
 from postwright.operators.judge import judge_landed
 from postwright.operators.tracking import FOLDED, VARIANT, land_tracked
 from postwright.plans import feed as fd
-from postwright.plans.counters import prior_received, side_by_side, stored_posts
+from postwright.plans.counters import post_keys, prior_received, side_by_side, stored_posts
 from postwright.session import job_dir
 from postwright.sources.landing import land_missing, read_landing, read_landing_stream, write_landing
 from postwright.sources.tables import BACKFILL, FEED, STORE, read_feed_stream, read_table, table_path
@@ -80,18 +79,16 @@ def feed_to_store_stream(spark: SparkSession, folder: str, work: str | None = No
     return read_store(spark, f"{work}/ingest")
 
 
-def current_counts(spark: SparkSession, folder: str, root: str) -> DataFrame:
+def current_counts(spark: SparkSession, root: str, documents: DataFrame, existing: DataFrame) -> DataFrame:
     """The monitor's figures at this moment, while landing and ingest go on; one row.
 
-    The session is that of the latest landed delivery.  Stored posts are
-    counted in the existing documents together with the ingest's store.
+    The session is that of the latest landed delivery.  ``documents`` is the store as it stood before, and ``existing`` the
+    keys of its posts.  A report reads batch counts and ids, never the posts themselves.
     """
     counts = read_counts(spark, root)
     last = counts.agg(F.max(F.struct("latest", "run_id", "received")).alias("l"), F.coalesce(F.sum("received"), F.lit(0)).alias("total"))
     sessions = last.select(F.col("l.run_id").alias("run_id"), F.coalesce("l.received", F.lit(0)).alias("session_received"), "total")
-    documents = read_table(spark, folder, STORE)
-    incoming = read_store(spark, root).select(F.col("id").cast("string").alias("doc_key"), F.col("value").alias("body"))
-    row = side_by_side(sessions, prior_received(documents), stored_posts(merge_documents(documents.select("doc_key", "body"), incoming)))
+    row = side_by_side(sessions, prior_received(documents), stored_posts(existing, read_store(spark, root).select("id")))
     return row.select("run_id", "session_received", (F.col("prior_received") + F.col("total")).alias("lifetime_received"), "stored_posts")
 
 
@@ -99,10 +96,13 @@ def live_monitor_stream(spark: SparkSession, folder: str, work: str | None = Non
     """Land and ingest side by side, appending the counts to a table every 30 seconds; returns the final counts."""
     work = work or job_dir(spark, "monitor")
     root, done = f"{work}/ingest", threading.Event()
+    documents = read_table(spark, folder, STORE)
+    post_keys(documents).write.parquet(f"{work}/existing_posts")
+    existing = spark.read.parquet(f"{work}/existing_posts")
 
     def report() -> None:
         while not done.wait(report_every):
-            current_counts(spark, folder, root).withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(f"{work}/reports")
+            current_counts(spark, root, documents, existing).withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(f"{work}/reports")
 
     reporter = threading.Thread(target=report, daemon=True)
     reporter.start()
@@ -111,7 +111,7 @@ def live_monitor_stream(spark: SparkSession, folder: str, work: str | None = Non
     finally:
         done.set()
         reporter.join()
-    return current_counts(spark, folder, root)
+    return current_counts(spark, root, documents, existing)
 
 
 def land_in_slices(spark: SparkSession, folder: str, landing: str, slices: int = SLICES) -> Iterator[int]:

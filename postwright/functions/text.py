@@ -53,6 +53,14 @@ def contains_any(folded: Column, terms: Sequence[str]) -> Column:
     return cond
 
 
+def contains_any_word(folded: Column, terms: Sequence[str]) -> Column:
+    """Like ``contains_any``, but with no letter or decimal digit directly before or after the term: 'husband' has no 'band'."""
+    if not terms:
+        return F.lit(False)
+    literal = ["".join(c if c.isalnum() or c == "_" else f"\\x{{{ord(c):x}}}" for c in t) for t in terms]
+    return folded.rlike(rf"(?<![\p{{L}}\p{{Nd}}])(?:{'|'.join(literal)})(?![\p{{L}}\p{{Nd}}])")
+
+
 def matching_terms(folded: Column, terms: Sequence[str]) -> Column:
     """Sorted array of the distinct ``terms`` that the folded text contains."""
     if not terms:

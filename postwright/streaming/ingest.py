@@ -85,6 +85,10 @@ class IngestPaths:
     def counts(self) -> str:
         return f"{self.root}/counts"
 
+    @property
+    def outcomes(self) -> str:
+        return f"{self.root}/outcomes"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -177,8 +181,8 @@ def without_deleted(keep: Filter | Sequence[str], deletions: str) -> Filter:
     return filtered
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, keep: Filter) -> None:
-    """Judge one micro-batch and write its quarantine, store changes and counts.
+def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, keep: Filter, outcomes: bool = False) -> None:
+    """Judge one micro-batch and write its quarantine, store changes and counts, and with ``outcomes`` what it kept and excluded.
 
     Every output goes to the batch's own folder with overwrite, so replaying
     the batch after a crash rewrites the same files.
@@ -194,13 +198,19 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, keep: Filt
         (judged.groupBy("run_id").agg(F.count_distinct("delivery_id").alias("received"),
                                       F.max(F.struct(*ARRIVAL_ORDER)).alias("latest"))
          .write.mode("overwrite").parquet(f"{paths.counts}/{part}"))
+        if outcomes:
+            passed = kept.select("delivery_id", F.lit(True).alias("kept"))
+            (judged.where(F.col("reason").isNull()).select("delivery_id", "minute").join(passed, "delivery_id", "left")
+             .groupBy("minute").agg(F.count("kept").alias("kept"), F.count_if(F.col("kept").isNull()).alias("excluded"))
+             .write.mode("overwrite").parquet(f"{paths.outcomes}/{part}"))
     finally:
         judged.unpersist()
 
 
 def start_ingest(spark: SparkSession, landing_path: str, root: str, keep: Filter | Sequence[str],
                  trigger: str | None = POLL_INTERVAL, max_files_per_trigger: int | None = None,
-                 on_batch_written: Callable[[int], None] | None = None, fanout: int | None = FANOUT) -> StreamingQuery:
+                 on_batch_written: Callable[[int], None] | None = None, fanout: int | None = FANOUT,
+                 outcomes: bool = False) -> StreamingQuery:
     """Start the ingest of ``landing_path`` into the store under ``root``.
 
     ``keep`` chooses the deliveries to store: a list of excluded keywords, or
@@ -208,6 +218,7 @@ def start_ingest(spark: SparkSession, landing_path: str, root: str, keep: Filter
     None to process what is available and stop.  ``on_batch_written`` is called
     after a batch's files are written and before the batch is recorded as done.
     History is merged in levels behind every ``fanout`` batches, or only by the caller when that is None.
+    With ``outcomes`` each batch also records how many deliveries of each minute it kept and excluded, for ``read_outcomes``.
     """
     accept_repeated_members(spark)
     paths = IngestPaths(root)
@@ -219,7 +230,7 @@ def start_ingest(spark: SparkSession, landing_path: str, root: str, keep: Filter
             claim_store(spark, paths, checkpoint_query(spark, paths.checkpoint))
         if fanout and batch_id and batch_id % fanout == 0:  # all earlier batches are done by now
             merge_levels(spark, root, fanout)
-        ingest_batch(batch, batch_id, paths, chosen)
+        ingest_batch(batch, batch_id, paths, chosen, outcomes)
         if on_batch_written is not None:
             on_batch_written(batch_id)
 
@@ -236,6 +247,7 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 STORE_SCHEMA = ("id BIGINT, text STRING, user_id BIGINT, screen_name STRING, lang STRING, delivery_id BIGINT, "
                 "arrived_at TIMESTAMP, value STRING")
 QUARANTINE_SCHEMA = "delivery_id BIGINT, run_id BIGINT, arrived_at TIMESTAMP, value STRING, reason STRING"
+OUTCOMES_SCHEMA = "minute STRING, kept BIGINT, excluded BIGINT"
 COUNTS_SCHEMA = "run_id BIGINT, received BIGINT, latest STRUCT<arrived_at: TIMESTAMP, delivery_id: BIGINT>"
 
 
@@ -310,6 +322,12 @@ def read_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts.groupBy("run_id").agg(F.sum("received").alias("received"), F.max("latest").alias("latest"))
 
 
+def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """(minute, kept, excluded): the valid deliveries of each minute that the ingest kept and excluded so far."""
+    outcomes = _read_batches(spark, IngestPaths(root).outcomes, OUTCOMES_SCHEMA)
+    return outcomes.groupBy("minute").agg(F.sum("kept").alias("kept"), F.sum("excluded").alias("excluded"))
+
+
 def newest_batch(spark: SparkSession, paths: IngestPaths) -> int:
     """The last batch that the checkpoint has recorded as done, -1 before the first; one still being written is left alone."""
     commits = if_present(lambda: spark.read.text(f"{paths.checkpoint}/commits"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterator
+from itertools import count
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postwright.functions.json import accept_repeated_members, json_string, parse_variant, variant_type
-from postwright.functions.text import contains_any, fold_case
+from postwright.functions.text import contains_any, contains_any_word, fold_case
 from postwright.functions.time import bucket_start
 from postwright.operators.judge import judge_landed
 from postwright.operators.tracking import FOLDED, VARIANT, land_tracked
@@ -23,6 +24,7 @@ from postwright.session import job_dir
 from postwright.sources.landing import land_missing, read_landing, read_landing_stream, write_landing
 from postwright.sources.tables import BACKFILL, FEED, STORE, read_feed_stream, read_table, table_path
 from postwright.streaming import archive
+from postwright.streaming.checks import stage_counts, start_received
 from postwright.streaming.counts import read_keyed_counts, start_keyed_counts
 from postwright.streaming.history import read_history, start_history
 from postwright.streaming.ingest import (POLL_INTERVAL, Filter, checkpoint_query, compact_store, read_counts, read_quarantine,
@@ -228,6 +230,74 @@ def full_text_exclusion_ingest(spark: SparkSession, folder: str, work: str | Non
     return read_store(spark, f"{work}/ingest").select("id", "delivery_id", "arrived_at", F.coalesce(full, "text").alias("full_text"))
 
 
+def whole_word_filter(keywords: list[str]) -> Filter:
+    """Keeps deliveries without a keyword as a whole word, in their text or in the full text of a long post."""
+    def keep(valid: DataFrame) -> DataFrame:
+        full = fold_case(json_string(F.col(VARIANT), "$.extended_tweet.full_text"))
+        return valid.where(~contains_any_word(F.col(FOLDED), keywords) & ~F.coalesce(contains_any_word(full, keywords), F.lit(False)))
+
+    return keep
+
+
+def store_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """(id, change, old_delivery_id, new_delivery_id) of posts that two stores don't hold in the same version."""
+    sides = [store.select("id", F.col("delivery_id").alias(name)) for store, name in ((old, "old_delivery_id"), (new, "new_delivery_id"))]
+    before, after = F.col("old_delivery_id"), F.col("new_delivery_id")
+    change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("replaced")
+    return (sides[0].join(sides[1], "id", "full_outer").where(~before.eqNullSafe(after))
+            .select("id", change.alias("change"), "old_delivery_id", "new_delivery_id"))
+
+
+def replay_with_new_filter(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Replay all landed logs into a new store that excludes whole words only, and tell how it differs from the old one.
+
+    The old store stays as it is and readable.  The new one has a checkpoint of its own, so its ingest goes on from there.
+    """
+    work = work or job_dir(spark, "replay")
+    landing, keywords = f"{work}/landing", fd.keywords(spark, folder)
+    write_landing(fd.landed(spark, folder), landing)
+    for root, keep in ((f"{work}/ingest", keywords), (f"{work}/replayed", whole_word_filter(keywords))):
+        start_ingest(spark, landing, root, keep, trigger=None).awaitTermination()
+    return store_differences(read_store(spark, f"{work}/ingest"), read_store(spark, f"{work}/replayed"))
+
+
+def stage_checks_stream(spark: SparkSession, folder: str, work: str | None = None, check_every: float = 30) -> DataFrame:
+    """Stream the feed into the store and compare the stages' counts every 30 seconds; returns the last check.
+
+    Each check is a folder of the table ``checks``, numbered in order.
+    """
+    work = work or job_dir(spark, "stage_checks")
+    received, landing, root, done = f"{work}/received", f"{work}/landing", f"{work}/ingest", threading.Event()
+
+    def check(number: int) -> str:
+        path = f"{work}/checks/number={number}"
+        stage_counts(spark, received, landing, root).write.parquet(path)
+        return path
+
+    write_landing(fd.landed(spark, folder).limit(0), landing)  # the ingest needs a folder to watch
+    feed = read_feed_stream(spark, folder, FILES_PER_BATCH)
+    queries = [start_received(feed, received, POLL_INTERVAL),
+               start_landing(feed, fd.phrases(spark, folder), landing, f"{work}/_landing_checkpoint", POLL_INTERVAL),
+               start_ingest(spark, landing, root, fd.keywords(spark, folder), outcomes=True)]
+    numbers = count()
+
+    def check_often() -> None:
+        while not done.wait(check_every):
+            check(next(numbers))
+
+    checker = threading.Thread(target=check_often, daemon=True)
+    checker.start()
+    try:
+        for query in queries:  # the ingest comes last, when everything has landed
+            query.processAllAvailable()
+    finally:
+        done.set()
+        checker.join()
+        for query in queries:
+            query.stop()
+    return spark.read.parquet(check(next(numbers)))
+
+
 def recovered_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The backfill's deliveries that the feed never brings, ready to land."""
     known = fd.feed(spark, folder).select("delivery_id")

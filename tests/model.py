@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import decimal
 import json
+import unicodedata
+from collections import Counter
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -674,3 +676,27 @@ def q_trailing_uniques(f):
 
     ends = {d["minute"]: d["arrived_at"].floor("min") + pd.Timedelta(minutes=1) for d in ds}
     return {m: (unique(end, 10), unique(end, 60), unique(end, None)) for m, end in ends.items()}
+
+
+def has_word(text, keyword):
+    """The keyword occurs with no letter or decimal digit beside it."""
+    beside = [text[max(i - 1, 0):i] + text[i + len(keyword):i + len(keyword) + 1] for i in range(len(text)) if text.startswith(keyword, i)]
+    return any(not any(unicodedata.category(c)[0] == "L" or unicodedata.category(c) == "Nd" for c in sides) for sides in beside)
+
+
+def q_replay(f):
+    kw, new = terms(f, "exclude"), {}
+    for d in sorted((d for d in judged(f) if d["reason"] is None), key=order):
+        texts = [d["text"], at(d["obj"], "extended_tweet", "full_text")]
+        if not any(isinstance(t, str) and has_word(fold(t), k) for t in texts for k in kw):
+            new[d["id"]] = d["delivery_id"]
+    old = {i: d["delivery_id"] for i, d in store(f).items()}
+    return [{"id": i, "change": "added" if i not in old else "replaced" if i in new else "removed", "old_delivery_id": old.get(i),
+             "new_delivery_id": new.get(i)} for i in old.keys() | new.keys() if old.get(i) != new.get(i)]
+
+
+def q_stage_checks(f):
+    stages = {"received": deliveries(f), "landed": landed(f), "quarantined": [d for d in judged(f) if d["reason"]],
+              "excluded": [d for d in judged(f) if d["excluded"]], "kept": kept(f), "stored": list(store(f).values())}
+    counts = {name: Counter(d["arrived_at"].strftime("%Y-%m-%d-%H%M") for d in ds) for name, ds in stages.items()}
+    return [{"minute": minute, **{name: c[minute] for name, c in counts.items()}, "balanced": True} for minute in counts["received"]]

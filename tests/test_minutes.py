@@ -1,9 +1,11 @@
-"""Closed minutes while lines keep landing, and unique counts over chosen ranges.  The lines are made up for the tests."""
+"""Closed minutes while lines keep landing, checks between stages, and unique counts over chosen ranges.  The lines are made up for the tests."""
 
 import datetime as dt
 import json
 
 from postwright.sources.landing import write_landing
+from postwright.streaming.checks import stage_counts, start_received, stay_unbalanced
+from postwright.streaming.ingest import start_ingest
 from postwright.streaming.minutes import last_batch, read_closed, read_minutes, reopened_since, start_minutes
 from postwright.streaming.uniques import read_summaries, start_unique_summaries, trailing_uniques, unique_between
 
@@ -59,3 +61,18 @@ def test_ranges_over_midnight(spark, work):
     assert unique_between(summaries, first - 9, first - 2).first()[0] == 0
     rows = trailing_uniques(summaries, {"three": 3, "ten": 10}, "all").orderBy("minute").collect()
     assert [(round(r.three), round(r.ten), round(r["all"])) for r in rows] == [(exact(i - 2, i), exact(i - 9, i), exact(0, i)) for i in range(20)]
+
+
+def test_a_line_that_the_ingest_loses_shows(spark, work):
+    landing, root = f"{work}/landing", f"{work}/ingest"
+    land(spark, landing, "a", [(1, 1, 0, 1), (2, 1, 0, 2), (3, 1, 1, 3)])
+    start_ingest(spark, landing, root, [], trigger=None, outcomes=True).awaitTermination()
+    land(spark, landing, "b", [(4, 1, 1, 4)])  # no ingest takes it
+    raw = spark.createDataFrame([(i, 1, START + dt.timedelta(minutes=i // 3), "x") for i in (1, 2, 3, 4)],
+                                "delivery_id long, run_id long, arrived_at timestamp, value string")
+    raw.write.parquet(f"{work}/raw")
+    start_received(spark.readStream.schema(raw.schema).parquet(f"{work}/raw"), f"{work}/received").awaitTermination()
+    counts = stage_counts(spark, f"{work}/received", landing, root)
+    assert sorted((r.minute[-4:], r.received, r.landed, r.kept, r.stored, r.balanced) for r in counts.collect()) == [
+        ("2350", 2, 2, 2, 2, True), ("2351", 2, 2, 1, 1, False)]
+    assert [r.minute[-4:] for r in stay_unbalanced(counts, counts).collect()] == ["2351"]

@@ -49,6 +49,8 @@ CASES = {
     "landing_backfill": (jobs.landing_backfill, m.q_backfill),
     "store_version_history": (jobs.store_version_history, m.q_history),
     "close_landing_minutes": (jobs.close_landing_minutes, m.q_closed_minutes),
+    "replay_with_new_filter": (jobs.replay_with_new_filter, m.q_replay),
+    "stage_checks_stream": (jobs.stage_checks_stream, m.q_stage_checks),
     "typed_log_archive": (jobs.typed_log_archive, m.q_archive),
     "backfill_while_streaming": (jobs.backfill_while_streaming, m.q_backfilled_store),
     "full_text_exclusion": (jobs.full_text_exclusion_ingest, m.q_full_text),

@@ -226,7 +226,7 @@ def find_contamination(texts: DataFrame, items: DataFrame, phrase_words: int = P
     empty, and without items nothing is hit.  Phrases are searched in blocks of
     about ``BLOCK_PHRASES``, each against the whole index.
     """
-    index = staged(build_index(rename(texts, key=key, text=text)), "text-index")
+    index = staged(build_index(rename(texts, key=key, text=text)), "text-index", large_rows=True)
     phrases = staged(item_phrases(items.select(items[item].cast("string").alias("item"), items[item_text].alias("text")),
                                   phrase_words), "item-phrases")
     blocks = -(-phrases.count() // BLOCK_PHRASES) or 1

@@ -6,13 +6,17 @@ All texts and vectors are made up for the tests.
 import hashlib
 import re
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from postwright.llm import contamination, repeats, simhash, vectors
 from postwright.llm.components import connected_components
+from postwright.llm.tables import staged
 
 
 def smallest_reachable(ids, linked):
@@ -160,6 +164,19 @@ def test_phrases_of_empty_tables(spark):
     assert [(r.n_words, r.hits) for r in contamination.find_contamination(docs, items.limit(0)).collect()] == [(2, [])]
 
 
+def test_few_segments_of_the_text_index_are_read_at_once(spark, monkeypatch):
+    """Readers hold a row group in memory, however many texts a task indexed."""
+    folders = []
+    monkeypatch.setattr(contamination, "staged", lambda df, name, **kw: folders.append(staged(df, name, **kw)) or folders[-1])
+    words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(300_000)), lambda i: F.hex(i + F.col("id") * 1_000_000)), " ")
+    texts = spark.range(0, 6, 1, 1).select(F.col("id").alias("doc_id"), words.alias("text"))
+    items = spark.createDataFrame([(1, "f4241 f4242")], "item_id bigint, text string")
+    assert [r.doc_id for r in contamination.find_contamination(texts, items).where("size(hits) > 0").collect()] == [1]
+    groups = [file.metadata.row_group(i) for file in map(pq.ParquetFile, (urlparse(f).path for f in folders[0].inputFiles()))
+              for i in range(file.metadata.num_row_groups)]
+    assert max(g.total_byte_size for g in groups) < 25_000_000 < sum(g.total_byte_size for g in groups)
+
+
 @pytest.mark.parametrize("block", [1000, 20])
 def test_near_duplicate_vectors(spark, monkeypatch, block):
     monkeypatch.setattr(vectors, "BLOCK", block)

@@ -32,8 +32,6 @@ from postwright.streaming.ingest import (POLL_INTERVAL, Filter, checkpoint_query
 from postwright.streaming.minutes import read_minutes, start_minutes
 from postwright.streaming.uniques import read_summaries, start_unique_summaries, trailing_uniques
 
-# Feed files that one micro-batch takes, so that a backlog is worked off in batches of bounded size.
-FILES_PER_BATCH = 8
 # Parts, by arrival minute, in which landed deliveries appear where a job runs across several restarts.
 SLICES = 4
 
@@ -63,7 +61,7 @@ def quarantine_rejects(spark: SparkSession, folder: str, work: str | None = None
 
 
 def feed_to_store_stream(spark: SparkSession, folder: str, work: str | None = None,
-                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Raw feed to landing folders to store: landing and ingest run side by side until the feed has passed."""
     work = work or job_dir(spark, "feed_to_store")
     landing = f"{work}/landing"
@@ -275,7 +273,7 @@ def stage_checks_stream(spark: SparkSession, folder: str, work: str | None = Non
         return path
 
     write_landing(fd.landed(spark, folder).limit(0), landing)  # the ingest needs a folder to watch
-    feed = read_feed_stream(spark, folder, FILES_PER_BATCH)
+    feed = read_feed_stream(spark, folder)
     queries = [start_received(feed, received, POLL_INTERVAL),
                start_landing(feed, fd.phrases(spark, folder), landing, f"{work}/_landing_checkpoint", POLL_INTERVAL),
                start_ingest(spark, landing, root, fd.keywords(spark, folder), outcomes=True)]
@@ -403,7 +401,7 @@ def landing_backfill(spark: SparkSession, folder: str, work: str | None = None)
 def _judged_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The streamed feed, judged in one parse; copies of a delivery are still there."""
     accept_repeated_members(spark)
-    landed = land_tracked(read_feed_stream(spark, folder, FILES_PER_BATCH), fd.phrases(spark, folder), keep_variant=True)
+    landed = land_tracked(read_feed_stream(spark, folder), fd.phrases(spark, folder), keep_variant=True)
     return judge_landed(landed, fd.keywords(spark, folder))
 
 
@@ -433,7 +431,7 @@ def session_counts_stream(spark: SparkSession, folder: str, work: str | None = N
     work = work or job_dir(spark, "session_counts")
     accept_repeated_members(spark)
     for _ in range(2):
-        landed = (land_tracked(read_feed_stream(spark, folder, FILES_PER_BATCH), fd.phrases(spark, folder))
+        landed = (land_tracked(read_feed_stream(spark, folder), fd.phrases(spark, folder))
                   .select("delivery_id", "run_id", "arrived_at"))
         start_keyed_counts(landed, ["run_id"], [F.count(F.lit(1)).alias("received"), F.max("arrived_at").alias("last_arrival")],
                            f"{work}/counts", f"{work}/_checkpoint").awaitTermination()

@@ -279,3 +279,15 @@ def test_backfill_into_a_streamed_landing(spark, work):
     assert sorted(ids) == [*range(60), *range(1000, 1010)]
     assert _store(spark, root).keys() == {d[2] for d in ROWS if "band" not in d[3]} | set(range(100, 110))
     assert sum(r.received for r in read_counts(spark, root).collect()) == 70
+
+
+@pytest.mark.parametrize("query, checkpoint", [
+    ("kept_per_minute_stream", "_checkpoint"),
+])
+def test_small_feed_files_share_a_batch(spark, work, query, checkpoint):
+    """The state of every partition is opened once a batch, so batches follow the size of the feed, not its files."""
+    _feed(spark, work, ROWS, files=20)
+    spark.createDataFrame([("1", '{"id":1}', T0)], "doc_key string, body string, stored_at timestamp").write.parquet(f"{work}/post_store.parquet")
+    assert len(list(pathlib.Path(f"{work}/post_feed.parquet").glob("*.parquet"))) > 8
+    assert getattr(jobs, query)(spark, work, f"{work}/job").count() > 0
+    assert [p.name for p in pathlib.Path(f"{work}/job/{checkpoint}/commits").iterdir() if p.name.isdigit()] == ["0"]

@@ -284,6 +284,7 @@ def test_backfill_into_a_streamed_landing(spark, work):
 @pytest.mark.parametrize("query, checkpoint", [
     ("kept_per_minute_stream", "_checkpoint"),
     ("stage_checks_stream", "received/_checkpoint"),
+    ("live_monitor_stream", "_landing_checkpoint"),
 ])
 def test_small_feed_files_share_a_batch(spark, work, query, checkpoint):
     """The state of every partition is opened once a batch, so batches follow the size of the feed, not its files."""

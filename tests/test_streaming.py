@@ -287,6 +287,7 @@ def test_backfill_into_a_streamed_landing(spark, work):
     ("live_monitor_stream", "_landing_checkpoint"),
     ("author_window_counts_stream", "_checkpoint"),
     ("session_counts_stream", "_checkpoint"),
+    ("feed_to_store_stream", "_landing_checkpoint"),
 ])
 def test_small_feed_files_share_a_batch(spark, work, query, checkpoint):
     """The state of every partition is opened once a batch, so batches follow the size of the feed, not its files."""

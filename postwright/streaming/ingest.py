@@ -302,7 +302,10 @@ def read_store(spark: SparkSession, root: str, ids: Sequence[int] | None = None)
     """The store: the latest kept version of every id, or of those in ``ids``, from the runs and the batches since."""
     paths = IngestPaths(root)
     runs = current_runs(spark, paths)
-    return _latest(_changes(spark, paths, runs, runs[-1].through if runs else -1, ids=ids))
+    done = runs[-1].through if runs else -1
+    changes = _changes(spark, paths, runs, done, ids=ids)
+    newer = _read_batches(spark, paths.store, f"{STORE_SCHEMA}, batch_id BIGINT").where(F.col("batch_id") > done)
+    return changes if len(runs) == 1 and newer.isEmpty() else _latest(changes)  # a run alone has one row per id
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -335,17 +338,30 @@ def newest_batch(spark: SparkSession, paths: IngestPaths) -> int:
     return -1 if newest is None else newest
 
 
+def _compared(rows: DataFrame) -> DataFrame:
+    """Rows of the store with digests for their long columns, so that comparing them moves little data."""
+    return rows.withColumns({c: F.unhex(F.sha2(c, 256)) for c in ("text", "value")})
+
+
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables hold the same rows equally often, nulls being equal to nulls."""
+    both = one.withColumn("_side", F.lit(1)).unionByName(other.withColumn("_side", F.lit(-1)))
+    return both.groupBy(*one.columns).agg(F.sum("_side").alias("_more")).where("_more != 0").isEmpty()
+
+
 def _merge(spark: SparkSession, paths: IngestPaths, runs: Sequence[Run], after: int, through: int, buckets: int) -> bool:
     """Merge runs and the batches from behind ``after`` to ``through`` into one run; True if readers now use it.
 
     The run takes over by one appended record, and only if it equals what it replaces.
     """
     folder = f"through-{through}-{uuid.uuid4().hex[:12]}"
-    old = _latest(_changes(spark, paths, runs, after, through))
-    (old.withColumn("bucket", bucket_of(F.col("id"), buckets)).repartition("bucket").sortWithinPartitions("bucket", "id")
+    changes = _changes(spark, paths, runs, after, through)
+    # Few rows share an id by now, so they go to their buckets as they are and the latest is chosen there.
+    dealt = changes.withColumn("bucket", bucket_of(F.col("id"), buckets)).repartition("bucket")
+    (latest_by_key(dealt, ["bucket", "id"], ARRIVAL_ORDER, [c for c in STORE_COLUMNS if c != "id"]).sortWithinPartitions("bucket", "id")
      .write.partitionBy("bucket").parquet(f"{paths.compacted}/{folder}"))
     new = spark.read.schema(STORE_SCHEMA).parquet(f"{paths.compacted}/{folder}").select(*STORE_COLUMNS)
-    if not (old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()):
+    if not same_rows(_latest(_compared(changes)), _compared(new)):
         return False
     run = (folder, runs[0].first if runs else after + 1, through, max((r.level for r in runs), default=0) + 1, buckets)
     spark.createDataFrame([run], RUN_SCHEMA).coalesce(1).write.mode("append").json(paths.compactions)

@@ -296,3 +296,25 @@ def test_small_feed_files_share_a_batch(spark, work, query, checkpoint):
     assert len(list(pathlib.Path(f"{work}/post_feed.parquet").glob("*.parquet"))) > 8
     assert getattr(jobs, query)(spark, work, f"{work}/job").count() > 0
     assert [p.name for p in pathlib.Path(f"{work}/job/{checkpoint}/commits").iterdir() if p.name.isdigit()] == ["0"]
+
+
+def test_stores_are_compared_row_for_row(spark):
+    from postwright.streaming.ingest import same_rows
+
+    def rows(*values):
+        return spark.createDataFrame(values, "id bigint, text string")
+
+    assert same_rows(rows((1, "a"), (2, None), (2, None)), rows((2, None), (1, "a"), (2, None)))
+    for other in (rows((1, "a")), rows((1, "a"), (2, "")), rows((1, "a"), (2, None), (2, None)), rows((1, "b"), (2, None))):
+        assert not same_rows(rows((1, "a"), (2, None)), other) and not same_rows(other, rows((1, "a"), (2, None)))
+
+
+def test_the_merged_store_is_compared_by_digests(spark, work, monkeypatch):
+    from postwright.streaming import ingest
+
+    compared, same_rows = [], ingest.same_rows
+    monkeypatch.setattr(ingest, "same_rows", lambda *stores: compared.extend(stores) or same_rows(*stores))
+    _land(spark, f"{work}/landing", [(1, 1, 1, "a"), (2, 2, 2, "b" * 5000), (3, 3, 1, "c")])
+    _run(spark, f"{work}/landing", f"{work}/ingest")
+    assert compact_store(spark, f"{work}/ingest") and _store(spark, f"{work}/ingest") == {1: "c", 2: "b" * 5000}
+    assert [len(r.value) for store in compared for r in store.collect()] == [32] * 4

@@ -302,10 +302,14 @@ def recovered_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return land_tracked(read_table(spark, folder, BACKFILL).join(known, "delivery_id", "left_anti"), fd.phrases(spark, folder))
 
 
-def feed_in_files(spark: SparkSession, folder: str, work: str, files: int = SLICES) -> str:
-    """A folder with the feed in several files, as collectors write it, so that it streams in several batches."""
-    fd.feed(spark, folder).repartition(files, "delivery_id").write.parquet(table_path(f"{work}/feed", FEED))
-    return f"{work}/feed"
+def feed_in_batches(spark: SparkSession, folder: str, work: str, batches: int = SLICES) -> DataFrame:
+    """The feed as a stream of several batches, from files like those that collectors write.
+
+    A batch has several files where the cluster can write them at once.
+    """
+    each = max(1, spark.sparkContext.defaultParallelism // batches)
+    fd.feed(spark, folder).repartition(batches * each, "delivery_id").write.parquet(table_path(f"{work}/feed", FEED))
+    return read_feed_stream(spark, f"{work}/feed", max_files_per_trigger=each)
 
 
 def backfill_while_streaming(spark: SparkSession, folder: str, work: str | None = None, backfill_after: int = 0) -> DataFrame:
@@ -323,7 +327,7 @@ def backfill_while_streaming(spark: SparkSession, folder: str, work: str | None
         if batch_id == backfill_after:
             land_missing(late, landing)
 
-    feed = read_feed_stream(spark, feed_in_files(spark, folder, work), max_files_per_trigger=1)
+    feed = feed_in_batches(spark, folder, work)
     lander = start_landing(feed, fd.phrases(spark, folder), landing, f"{work}/_landing_checkpoint", POLL_INTERVAL, backfill)
     try:
         ingest = start_ingest(spark, landing, root, keywords)
@@ -343,7 +347,7 @@ def store_version_history(spark: SparkSession, folder: str, work: str | None = N
     """Keep every version of each stored post while the feed streams and its backfill comes late."""
     work = work or job_dir(spark, "history")
     landing, root, keywords = f"{work}/landing", f"{work}/history", fd.keywords(spark, folder)
-    feed = read_feed_stream(spark, feed_in_files(spark, folder, work), max_files_per_trigger=1)
+    feed = feed_in_batches(spark, folder, work)
     start_landing(feed, fd.phrases(spark, folder), landing, f"{work}/_landing_checkpoint").awaitTermination()
     start_history(spark, landing, root, keywords).awaitTermination()
     land_missing(recovered_deliveries(spark, folder), landing)
@@ -355,7 +359,7 @@ def close_landing_minutes(spark: SparkSession, folder: str, work: str | None = N
     """Tell for each session's landing minute what closed it, and how many lines came late or were recovered afterwards."""
     work = work or job_dir(spark, "minutes")
     landing, root, checkpoint = f"{work}/landing", f"{work}/minutes", f"{work}/_landing_checkpoint"
-    feed = read_feed_stream(spark, feed_in_files(spark, folder, work), max_files_per_trigger=1)
+    feed = feed_in_batches(spark, folder, work)
     start_landing(feed, fd.phrases(spark, folder), landing, checkpoint).awaitTermination()
     sessions = checkpoint_query(spark, checkpoint)
     start_minutes(spark, landing, root, sessions).awaitTermination()

@@ -318,3 +318,15 @@ def test_the_merged_store_is_compared_by_digests(spark, work, monkeypatch):
     _run(spark, f"{work}/landing", f"{work}/ingest")
     assert compact_store(spark, f"{work}/ingest") and _store(spark, f"{work}/ingest") == {1: "c", 2: "b" * 5000}
     assert [len(r.value) for store in compared for r in store.collect()] == [32] * 4
+
+
+def test_the_feed_streams_in_batches_of_files_written_at_once(spark, work, monkeypatch):
+    """A batch has as many files as the cluster can write at once, and the stream still comes in several batches."""
+    _feed(spark, work, ROWS)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    feed = jobs.feed_in_batches(spark, work, f"{work}/job")
+    query = feed.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start(f"{work}/copy")
+    query.awaitTermination()
+    assert len(list(pathlib.Path(f"{work}/job/feed/post_feed.parquet").glob("*.parquet"))) > jobs.SLICES
+    assert 2 <= len([p for p in pathlib.Path(f"{work}/checkpoint/commits").iterdir() if p.name.isdigit()]) <= jobs.SLICES
+    assert spark.read.parquet(f"{work}/copy").count() == len(ROWS)

@@ -40,7 +40,7 @@ def stage_counts(spark: SparkSession, received: str, landing: str, ingest: str)
     came = if_present(lambda: read_keyed_counts(spark, f"{received}/counts", ["minute"], ["received"]))
     parts = [per_minute(read_landing(spark, landing), "landed"), read_outcomes(spark, ingest),
              per_minute(read_quarantine(spark, ingest).select(arrival), "quarantined"),
-             per_minute(read_store(spark, ingest).select(arrival), "stored"), *([] if came is None else [came])]
+             per_minute(read_store(spark, ingest, columns=["id", "arrived_at"]).select(arrival), "stored"), *([] if came is None else [came])]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, spark.createDataFrame([], "minute STRING, received BIGINT"))
     counts = rows.groupBy("minute").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in STAGES])
     judged = F.col("quarantined") + F.col("excluded") + F.col("kept")

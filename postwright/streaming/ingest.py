@@ -58,6 +58,10 @@ Filter = Callable[[DataFrame], DataFrame]
 
 DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Partitions of a stream's state, or two a core on larger clusters.  Every batch opens and saves each of them, however little
+# it holds, and each task reports on all of them, so their number must not follow the size of the data as a shuffle's does.
+STATE_PARTITIONS = 32
+
 
 @dataclass(frozen=True)
 class IngestPaths:
@@ -100,14 +104,20 @@ class IngestPaths:
 
 @contextmanager
 def disk_state(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside keep their state on disk, not in each executor's memory."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, DISK_STATE)
+    """Queries started inside keep their state on disk, not in each executor's memory, and in few partitions.
+
+    A session with fewer shuffle partitions keeps its own number.  A query that has a checkpoint keeps the one it began with.
+    """
+    provider, shuffle = "spark.sql.streaming.stateStore.providerClass", "spark.sql.shuffle.partitions"
+    before = {name: spark.conf.get(name) for name in (provider, shuffle)}
+    most = max(STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    spark.conf.set(provider, DISK_STATE)
+    spark.conf.set(shuffle, str(min(int(before[shuffle]), most)))
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _trigger(writer, trigger: str | None):
@@ -280,8 +290,8 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def _latest(changes: DataFrame) -> DataFrame:
-    return latest_by_key(changes, "id", ARRIVAL_ORDER, [c for c in STORE_COLUMNS if c != "id"]).select(*STORE_COLUMNS)
+def _latest(changes: DataFrame, columns: Sequence[str] = STORE_COLUMNS) -> DataFrame:
+    return latest_by_key(changes, "id", ARRIVAL_ORDER, [c for c in columns if c != "id"]).select(*columns)
 
 
 def _changes(spark: SparkSession, paths: IngestPaths, runs: Sequence[Run], after: int, through: int | None = None,
@@ -298,14 +308,17 @@ def _changes(spark: SparkSession, paths: IngestPaths, runs: Sequence[Run], after
     return reduce(DataFrame.unionByName, parts if ids is None else [part.where(F.col("id").isin(list(ids))) for part in parts])
 
 
-def read_store(spark: SparkSession, root: str, ids: Sequence[int] | None = None) -> DataFrame:
-    """The store: the latest kept version of every id, or of those in ``ids``, from the runs and the batches since."""
+def read_store(spark: SparkSession, root: str, ids: Sequence[int] | None = None, columns: Sequence[str] = STORE_COLUMNS) -> DataFrame:
+    """The store: the latest kept version of every id, or of those in ``ids``, from the runs and the batches since.
+
+    Only ``columns`` are read and shuffled, so a report names those it needs.
+    """
     paths = IngestPaths(root)
     runs = current_runs(spark, paths)
     done = runs[-1].through if runs else -1
     changes = _changes(spark, paths, runs, done, ids=ids)
     newer = _read_batches(spark, paths.store, f"{STORE_SCHEMA}, batch_id BIGINT").where(F.col("batch_id") > done)
-    return changes if len(runs) == 1 and newer.isEmpty() else _latest(changes)  # a run alone has one row per id
+    return changes.select(*columns) if len(runs) == 1 and newer.isEmpty() else _latest(changes, columns)  # a run alone has one row per id
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import pathlib
 
 from postwright.sources.landing import write_landing
 from postwright.streaming.checks import stage_counts, start_received, stay_unbalanced
@@ -76,3 +77,11 @@ def test_a_line_that_the_ingest_loses_shows(spark, work):
     assert sorted((r.minute[-4:], r.received, r.landed, r.kept, r.stored, r.balanced) for r in counts.collect()) == [
         ("2350", 2, 2, 2, 2, True), ("2351", 2, 2, 1, 1, False)]
     assert [r.minute[-4:] for r in stay_unbalanced(counts, counts).collect()] == ["2351"]
+
+
+def test_stages_are_compared_before_the_first_count_is_written(spark, work):
+    """A stream makes the folder of its counts before the first file in it; a check at that moment must not fail."""
+    land(spark, f"{work}/landing", "a", [(1, 1, 0, 1), (2, 1, 0, 2)])
+    pathlib.Path(f"{work}/received/counts/batch_id=0/_temporary").mkdir(parents=True)
+    counts = stage_counts(spark, f"{work}/received", f"{work}/landing", f"{work}/ingest")
+    assert [(r.minute[-4:], r.received, r.landed, r.stored, r.balanced) for r in counts.collect()] == [("2350", 0, 2, 0, False)]

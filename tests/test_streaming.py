@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postwright.functions.time import utc_minute
 from postwright.sources.landing import read_landing, write_landing
-from postwright.streaming import jobs
+from postwright.streaming import ingest, jobs
 from postwright.streaming.history import read_history, read_store_at, start_history
 from postwright.streaming.ingest import (IngestPaths, compact_store, current_runs, merge_levels, read_counts, read_quarantine, read_store,
                                          start_ingest, without_deleted)
@@ -330,3 +330,21 @@ def test_the_feed_streams_in_batches_of_files_written_at_once(spark, work, monke
     assert len(list(pathlib.Path(f"{work}/job/feed/post_feed.parquet").glob("*.parquet"))) > jobs.SLICES
     assert 2 <= len([p for p in pathlib.Path(f"{work}/checkpoint/commits").iterdir() if p.name.isdigit()]) <= jobs.SLICES
     assert spark.read.parquet(f"{work}/copy").count() == len(ROWS)
+
+
+@pytest.mark.parametrize("query, checkpoint", [
+    ("stage_checks_stream", "received/_checkpoint"),
+])
+def test_state_has_few_partitions_whatever_the_shuffles_have(spark, work, monkeypatch, query, checkpoint):
+    """Each batch opens and reports on every partition of the state, so their number doesn't grow with the data."""
+    _feed(spark, work, ROWS)
+    spark.createDataFrame([("1", '{"id":1}', T0)], "doc_key string, body string, stored_at timestamp").write.parquet(f"{work}/post_store.parquet")
+    monkeypatch.setattr(ingest, "STATE_PARTITIONS", 2, raising=False)
+    before, few = spark.conf.get("spark.sql.shuffle.partitions"), 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(few + 4))
+    try:
+        assert getattr(jobs, query)(spark, work, f"{work}/job").count() > 0
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(few + 4)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in pathlib.Path(f"{work}/job/{checkpoint}/state/0").iterdir() if p.name.isdigit()]) == few

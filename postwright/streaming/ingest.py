@@ -40,7 +40,7 @@ from postwright.functions.json import accept_repeated_members
 from postwright.functions.text import contains_any
 from postwright.operators.judge import judge_landed
 from postwright.operators.latest import latest_by_key
-from postwright.operators.tracking import FOLDED, land_tracked
+from postwright.operators.tracking import FOLDED, VARIANT, land_tracked
 from postwright.plans.feed import ARRIVAL_ORDER, STORE_COLUMNS
 from postwright.sources.landing import if_present, land_missing, read_landing_stream
 
@@ -191,13 +191,16 @@ def without_deleted(keep: Filter | Sequence[str], deletions: str) -> Filter:
     return filtered
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, keep: Filter, outcomes: bool = False) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, keep: Filter | Sequence[str], outcomes: bool = False) -> None:
     """Judge one micro-batch and write its quarantine, store changes and counts, and with ``outcomes`` what it kept and excluded.
 
     Every output goes to the batch's own folder with overwrite, so replaying
     the batch after a crash rewrites the same files.
     """
-    judged = judge_landed(batch, []).persist()
+    judged = judge_landed(batch, [])
+    if not callable(keep):  # keywords are looked for in the text, so the parsed posts need not be held beside the lines
+        keep, judged = without_keywords(keep), judged.drop(VARIANT)
+    judged = judged.persist()
     try:
         part = f"batch_id={batch_id}"
         (judged.where(F.col("reason").isNotNull()).select("delivery_id", "run_id", "arrived_at", "value", "reason")
@@ -233,14 +236,13 @@ def start_ingest(spark: SparkSession, landing_path: str, root: str, keep: Filter
     accept_repeated_members(spark)
     paths = IngestPaths(root)
     claim_store(spark, paths, checkpoint_query(spark, paths.checkpoint))
-    chosen = keep if callable(keep) else without_keywords(keep)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:  # by now the checkpoint has its id
             claim_store(spark, paths, checkpoint_query(spark, paths.checkpoint))
         if fanout and batch_id and batch_id % fanout == 0:  # all earlier batches are done by now
             merge_levels(spark, root, fanout)
-        ingest_batch(batch, batch_id, paths, chosen, outcomes)
+        ingest_batch(batch, batch_id, paths, keep, outcomes)
         if on_batch_written is not None:
             on_batch_written(batch_id)
 

@@ -79,16 +79,35 @@ def feed_to_store_stream(spark: SparkSession, folder: str, work: str | None = No
     return read_store(spark, f"{work}/ingest")
 
 
-def current_counts(spark: SparkSession, root: str, documents: DataFrame, existing: DataFrame) -> DataFrame:
+def stored_counter(spark: SparkSession, root: str, existing: DataFrame) -> Callable[[], DataFrame]:
+    """Gives ``stored_posts`` of the ingest's store at this moment, as one row.
+
+    Posts are counted anew only when the store has other files than at the last call, so frequent reports cost no more as it grows.
+    """
+    last: dict[frozenset[str], int] = {}
+
+    def stored() -> DataFrame:
+        ids = read_store(spark, root).select("id")
+        files = frozenset(ids.inputFiles())
+        if files not in last:
+            found = stored_posts(existing, ids).first()["stored_posts"]
+            last.clear()
+            last[files] = found
+        return spark.range(0, 1, 1, 1).select(F.lit(last[files]).cast("bigint").alias("stored_posts"))
+
+    return stored
+
+
+def current_counts(spark: SparkSession, root: str, documents: DataFrame, stored: DataFrame) -> DataFrame:
     """The monitor's figures at this moment, while landing and ingest go on; one row.
 
-    The session is that of the latest landed delivery.  ``documents`` is the store as it stood before, and ``existing`` the
-    keys of its posts.  A report reads batch counts and ids, never the posts themselves.
+    The session is that of the latest landed delivery.  ``documents`` is the store as it stood before, and ``stored`` one row
+    with the number of stored posts.  A report reads batch counts and ids, never the posts themselves.
     """
     counts = read_counts(spark, root)
     last = counts.agg(F.max(F.struct("latest", "run_id", "received")).alias("l"), F.coalesce(F.sum("received"), F.lit(0)).alias("total"))
     sessions = last.select(F.col("l.run_id").alias("run_id"), F.coalesce("l.received", F.lit(0)).alias("session_received"), "total")
-    row = side_by_side(sessions, prior_received(documents), stored_posts(existing, read_store(spark, root).select("id")))
+    row = side_by_side(sessions, prior_received(documents), stored)
     return row.select("run_id", "session_received", (F.col("prior_received") + F.col("total")).alias("lifetime_received"), "stored_posts")
 
 
@@ -98,11 +117,11 @@ def live_monitor_stream(spark: SparkSession, folder: str, work: str | None = Non
     root, done = f"{work}/ingest", threading.Event()
     documents = read_table(spark, folder, STORE)
     post_keys(documents).write.parquet(f"{work}/existing_posts")
-    existing = spark.read.parquet(f"{work}/existing_posts")
+    stored = stored_counter(spark, root, spark.read.parquet(f"{work}/existing_posts"))
 
     def report() -> None:
         while not done.wait(report_every):
-            current_counts(spark, root, documents, existing).withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(f"{work}/reports")
+            current_counts(spark, root, documents, stored()).withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(f"{work}/reports")
 
     reporter = threading.Thread(target=report, daemon=True)
     reporter.start()
@@ -111,7 +130,7 @@ def live_monitor_stream(spark: SparkSession, folder: str, work: str | None = Non
     finally:
         done.set()
         reporter.join()
-    return current_counts(spark, root, documents, existing)
+    return current_counts(spark, root, documents, stored())
 
 
 def land_in_slices(spark: SparkSession, folder: str, landing: str, slices: int = SLICES) -> Iterator[int]:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postwright.functions.time import utc_minute
+from postwright.operators.tracking import VARIANT
 from postwright.sources.landing import read_landing, write_landing
 from postwright.streaming import ingest, jobs
 from postwright.streaming.history import read_history, read_store_at, start_history
@@ -352,3 +353,26 @@ def test_state_has_few_partitions_whatever_the_shuffles_have(spark, work, monkey
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len([p for p in pathlib.Path(f"{work}/job/{checkpoint}/state/0").iterdir() if p.name.isdigit()]) == few
+
+
+def test_stored_posts_are_counted_again_only_when_the_store_has_changed(spark, work, monkeypatch):
+    counts, stored_posts = [], jobs.stored_posts
+    monkeypatch.setattr(jobs, "stored_posts", lambda *args: counts.append(args) or stored_posts(*args))
+    landing, root = f"{work}/landing", f"{work}/ingest"
+    stored = jobs.stored_counter(spark, root, spark.createDataFrame([("1",), ("9",)], "doc_key string"))
+    for before, (delivery, post, expected) in enumerate([(None, None, 2), (1, 1, 2), (2, 2, 3)]):
+        if delivery:
+            _land(spark, landing, [(delivery, delivery, post, "a")])
+            _run(spark, landing, root)
+        assert [stored().first()["stored_posts"] for _ in range(3)] == [expected] * 3
+        assert len(counts) == before + 1
+
+
+@pytest.mark.parametrize("keep, parsed", [(KEYWORDS, False), (ingest.without_keywords(KEYWORDS), True)])
+def test_parsed_posts_are_held_only_for_filters_that_may_read_them(spark, work, monkeypatch, keep, parsed):
+    frame, held = type(spark.range(1)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *args: held.append(self.columns) or persist(self, *args))
+    _land(spark, f"{work}/landing", [(1, 1, 1, "a"), (2, 2, 2, "song")])
+    ingest.ingest_batch(read_landing(spark, f"{work}/landing"), 0, IngestPaths(f"{work}/ingest"), keep)
+    assert [VARIANT in columns for columns in held] == [parsed] and _store(spark, f"{work}/ingest") == {1: "a"}
